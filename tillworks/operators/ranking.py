@@ -26,7 +26,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
+def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Order, /, **amounts: Column) -> DataFrame:
     """Add, for each named amount, its sum over the earlier rows of the same group (0 for the first)."""
 
     def add(left: Column, right: Column) -> Column:

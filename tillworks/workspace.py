@@ -43,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate ``aggregates`` over all rows in the same pass.
 
     They are observed in the job's last stage, where Spark counts a retried task only once.

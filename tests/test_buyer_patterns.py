@@ -84,10 +84,10 @@ def test_a_ring_with_a_billion_links_is_counted_without_listing_them(spark):
 
 def test_co_occurrences_add_up_over_chunks(spark):
     draw = random.Random(6)
-    baskets = [draw.sample("abcdefghijkl", draw.choice([1, 1, 2, 3, 12])) for _ in range(300)]
+    baskets = [draw.sample(range(2**40, 2**40 + 12), draw.choice([1, 1, 2, 3, 12])) for _ in range(300)]
     pairs = Counter(pair for basket in baskets for pair in product(basket, repeat=2))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        found = co_occurrences(frame(spark, [(items,) for items in baskets], "items ARRAY<STRING>"), items_per_chunk=50)
+        found = co_occurrences(frame(spark, [(items,) for items in baskets], "items ARRAY<BIGINT>"), items_per_chunk=50)
         assert_rows(found, [(None, None, len(baskets)), *((*pair, count) for pair, count in pairs.items())])
 
 

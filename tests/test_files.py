@@ -1,5 +1,8 @@
 """Day folders, text files and the catalog tables over them."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,14 +73,16 @@ def test_compaction_survives_a_stop(small_files, renames):
 
 
 def test_the_compaction_query_accounts_for_every_dated_line(spark, odd_dir):
-    measured = compact_day_files(spark, odd_dir, small_file_bytes=5000)
+    measured = compact_day_files(spark, odd_dir)
     expected = f"""
-        SELECT folder, count(*) AS line_count, sum(strlen(line) + 1)::BIGINT AS byte_count,
-               1::BIGINT AS file_count, byte_count + if(min(line) ^@ '\ufeff', 3, 0) AS largest_file_bytes
+        SELECT folder, count(*) AS line_count, sum(strlen(line) + 1)::BIGINT AS byte_count, 1::BIGINT AS file_count
         FROM ({equivalent_sql(ingest_lines_by_event_date)})
         WHERE folder <> 'quarantine'
         GROUP BY folder"""
-    assert_matches_sql(measured, expected, odd_dir)
+    assert_matches_sql(measured.drop("largest_file_bytes"), expected, odd_dir)
+    files = [Path(urlsplit(uri).path) for uri in measured.inputFiles()]
+    sizes = [("/".join(file.parts[-4:-1]), file.stat().st_size) for file in files]
+    assert_rows(measured.select("folder", "largest_file_bytes"), sizes)
 
 
 def test_lines_are_numbered_across_splits(spark, tmp_path, as_if_large):

@@ -22,7 +22,8 @@ def results(spark, function, texts) -> dict:
 def test_ipv4_numbers(spark):
     valid = {"0.0.0.0": 0, "255.255.255.255": 2**32 - 1, "192.0.2.1": 3221225985, "010.000.00.08": 167772168}
     invalid = ["1.2.3", "1.2.3.4.5", "256.1.1.1", "0001.1.1.1", "+5.1.1.1", "1.1.1.1\n", "1..1.1", "::1", "", None]
-    assert results(spark, addresses.ipv4_number, [*valid, *invalid]) == {**valid, **dict.fromkeys(invalid)}
+    numbers = lines_of(spark, [*valid, *invalid]).select("line", addresses.ipv4_number("line"))
+    assert dict(numbers.collect()) == {**valid, **dict.fromkeys(invalid)}
 
 
 def test_ipv6_agrees_with_the_standard_library(spark):
@@ -53,10 +54,12 @@ def test_network_bounds_agree_with_the_standard_library(spark):
 
 def test_times_agree_with_the_standard_library(spark):
     texts = ["2024-02-29 23:59:59-0330", "1969-12-31 23:59:59+0000", "1500-01-01 00:00:00+1800"]
-    texts += ["2024-03-10 02:30:00-0000", "9999-12-30 10:00:00-1800"]
+    texts += ["2024-03-10 02:30:00-0000", "2024-03-10 02:30:00-0030", "9999-12-30 10:00:00-1800"]
     instants = {text: datetime.strptime(text, "%Y-%m-%d %H:%M:%S%z") for text in texts}
     seconds = {text: int(instant.timestamp()) for text, instant in instants.items()}
     assert results(spark, times.epoch_seconds, texts + BAD_TIMES) == {**seconds, **dict.fromkeys(BAD_TIMES)}
+    offsets = {text: instant.utcoffset().total_seconds() / 60 for text, instant in instants.items()}
+    assert results(spark, times.offset_minutes, texts + BAD_TIMES) == {**offsets, **dict.fromkeys(BAD_TIMES)}
     assert results(spark, lambda text: times.utc_text(times.epoch_seconds(text)), texts) == {
         text: f"{instant.astimezone(timezone.utc):%Y-%m-%d %H:%M:%S%z}" for text, instant in instants.items()
     }

@@ -99,11 +99,16 @@ def test_expiry_survives_a_stop_and_adds_late_purchases_to_the_archive(spark, ta
     assert data_files(tmp_path / "purchases/dt=2024-03-02") == kept
 
 
-def test_replaced_files_are_set_aside_and_not_deleted(table, tmp_path):
+def test_a_run_deletes_replaced_files_only_if_it_wrote_them_all(spark, table, tmp_path):
+    table.drop_days(["2024-03-03"])
+    assert data_files(tmp_path / "purchases/_replaced") == {}
+
+    later_run = DayTable(spark, table.location, PURCHASES)
+    later_run.append(purchases_of(spark, [MISFILED]))
     dropped = data_files(tmp_path / "purchases/dt=2024-01-01")
-    table.drop_days(["2024-01-01"])
+    later_run.drop_days(["2024-01-01"])
     (aside,) = (tmp_path / "purchases/_replaced").glob("*/dt=2024-01-01")
-    assert data_files(aside) == dropped
+    assert len(dropped) == 2 and data_files(aside) == dropped
 
 
 @pytest.mark.parametrize("renames", [1, 4, 6])

@@ -12,29 +12,28 @@ _IPV4 = "[.]".join([_OCTET] * 4)
 _GROUP = "[0-9A-Fa-f]{1,4}"
 _SOME_GROUPS = f"(?:{_GROUP}(?::{_GROUP}){{0,6}})?"
 _UNDER_EIGHT_GROUPS = "(?!(?::*+[^:]++){8})"
-IPV4_PATTERN = rf"\A{_IPV4}\z"
+_DOTTED_PATTERN = r"\A\d{1,3}+\.\d{1,3}+\.\d{1,3}+\.\d{1,3}+\z"
 NETWORK_PATTERN = rf"\A{_IPV4}/(?:3[0-2]|[0-2]?[0-9])\z"
 IPV6_PATTERN = rf"\A(?:{_GROUP}(?::{_GROUP}){{7}}|{_UNDER_EIGHT_GROUPS}{_SOME_GROUPS}::{_SOME_GROUPS})\z"
 
 
-def is_ipv4(text: Column) -> Column:
-    """Whether the text is four dot-separated numbers up to 255."""
-    return F.coalesce(text.rlike(IPV4_PATTERN), F.lit(False))
-
-
 def is_ipv6(text: Column) -> Column:
     """Whether the text is an IPv6 address; IPv4 text may stand for its last two groups."""
     groups_only = F.regexp_replace(text, rf":{_IPV4}\z", ":0:0")
     return F.when(text.contains(":"), groups_only.rlike(IPV6_PATTERN)).otherwise(False)
 
 
-def ipv4_number(text: Column) -> Column:
-    """The address read in base 256, or null unless it is IPv4 text."""
-    number = F.lit(0)
-    for place in range(1, 5):
-        octet = F.substring_index(F.substring_index(text, ".", place), ".", -1)
-        number = number * 256 + octet.cast("bigint")
-    return F.when(text.rlike(IPV4_PATTERN), number)
+def ipv4_number_sql(text: str) -> str:
+    """`ipv4_number` as SQL text, so that SQL functions and DataFrame jobs share one definition."""
+    octets = [f"try_cast(substring_index(substring_index({text}, '.', {n}), '.', -1) AS INT)" for n in (1, 2, 3, 4)]
+    # Only 0 to 255, less 128, fit a signed byte. That is several times faster than a range in the pattern.
+    terms = [f"(try_cast({octet} - 128 AS TINYINT) + 128L) * {256 ** (3 - n)}" for n, octet in enumerate(octets)]
+    return f"CASE WHEN {text} RLIKE r'{_DOTTED_PATTERN}' THEN {' + '.join(terms)} END"
+
+
+def ipv4_number(text: str) -> Column:
+    """The address in a column or SQL expression, read in base 256; null unless it is IPv4 text."""
+    return F.expr(ipv4_number_sql(text))
 
 
 def prefix_length(network: Column) -> Column:

@@ -1,7 +1,6 @@
 """Purchase times (``yyyy-MM-dd HH:mm:ss+hhmm``) and calendar days (``yyyy-MM-dd``).
 
-Everything is computed from day numbers and seconds, so neither the session's time zone nor its
-parser policy can change a result. Malformed text gives null.
+No result depends on the session's time zone or parser policy. Malformed text gives null.
 """
 
 from pyspark.sql import Column
@@ -14,42 +13,34 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
-# A clock up to 23:59:59 and an offset up to 18 hours. The cast to a date checks the calendar.
-TIME_PATTERN = (
-    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    r"[+-](?:(?:0[0-9]|1[0-7])[0-5][0-9]|1800)\z"
-)
+# The layout alone. Casting to a timestamp checks the calendar, the clock and that the offset is
+# within 18 hours, but would accept many other layouts.
+TIME_PATTERN = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d\d\d\z"
 
 
-def _two_digits(text: Column, position: int) -> Column:
-    return text.substr(position, 2).try_cast("int")
+def epoch_seconds(text: Column) -> Column:
+    """The instant, as seconds since 1970 UTC."""
+    return F.when(text.rlike(TIME_PATTERN), F.unix_seconds(text.try_cast("timestamp")))
 
 
-def _offset_minutes(text: Column) -> Column:
-    sign = F.when(text.substr(20, 1) == "-", -1).otherwise(1)
-    return sign * (_two_digits(text, 21) * 60 + _two_digits(text, 23))
+def _if_well_formed(text: Column, value: Column) -> Column:
+    return F.when(epoch_seconds(text).isNotNull(), value)
 
 
-def written_date(text: Column) -> Column:
-    """The date as it is written, with no shift for the offset."""
-    return F.when(text.rlike(TIME_PATTERN), text.substr(1, 10).try_cast("date"))
+def written_day(text: Column) -> Column:
+    """The day as it is written, with no shift for the offset."""
+    return _if_well_formed(text, text.substr(1, 10))
 
 
 def written_hour(text: Column) -> Column:
     """The hour on the buyer's own clock."""
-    return F.when(written_date(text).isNotNull(), _two_digits(text, 12))
+    return _if_well_formed(text, text.substr(12, 2).cast("int"))
 
 
 def offset_minutes(text: Column) -> Column:
     """The signed offset from UTC: ``-0330`` gives -210."""
-    return F.when(written_date(text).isNotNull(), _offset_minutes(text))
-
-
-def epoch_seconds(text: Column) -> Column:
-    """The instant, as seconds since 1970 UTC."""
-    midnight = F.unix_date(text.substr(1, 10).try_cast("date")).cast("bigint") * DAY
-    clock = _two_digits(text, 12) * HOUR + _two_digits(text, 15) * MINUTE + _two_digits(text, 18)
-    return F.when(text.rlike(TIME_PATTERN), midnight + clock - _offset_minutes(text) * MINUTE)
+    hours, hours_and_minutes = text.substr(20, 3).cast("int"), text.substr(20, 5).cast("int")
+    return _if_well_formed(text, hours * 60 + hours_and_minutes % 100)
 
 
 def utc_text(seconds: Column) -> Column:

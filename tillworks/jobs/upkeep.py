@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import count_and_spend, summed
-from tillworks.functions.times import utc_day, written_date
+from tillworks.functions.times import utc_day, written_day
 from tillworks.operators.feed import complete_lines, with_event_day
 from tillworks.sources.tables import DayTable
 from tillworks.workspace import materialize_and_measure, unique_name
@@ -25,7 +25,7 @@ def refile_misfiled(table: DayTable) -> DataFrame:
     went from each ``dt`` to each ``right_day``.
     """
     table.recover()
-    right_day = F.coalesce(written_date(F.col("purchase_dt")).cast("string"), F.col("dt"))
+    right_day = F.coalesce(written_day(F.col("purchase_dt")), F.col("dt"))
     moves, days = materialize_and_measure(
         table.read()
         .groupBy("dt", right_day.alias("right_day"))

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.columns import record
 from tillworks.operators.joins import Lookup
+from tillworks.operators.products import ProductIds
 from tillworks.operators.purchases import with_buyer
 from tillworks.operators.ranking import top_per_group
 from tillworks.workspace import materialize_and_measure
 
 # A buyer's taste starts from the shop's average, worth this many products of its own.
 PRIOR_PRODUCTS = 3.0
+_WHOLE_SHOP = -1
 
 
 def recommend(history: DataFrame, catalog: DataFrame, limit: int = 5) -> DataFrame:
@@ -21,50 +22,44 @@ def recommend(history: DataFrame, catalog: DataFrame, limit: int = 5) -> DataFra
     popularity on one shelf per category and on one shelf for the whole shop, and the best can only
     be among the first few not yet bought on the shop's shelf or on one the buyer has bought from.
     """
-    products = Lookup.of(catalog.groupBy("product_name").agg(F.min("category").alias("category")))
+    ids = ProductIds(catalog)
     bought, size = materialize_and_measure(
-        products.join_to(with_buyer(history).select("ip_address", "product_name"), ["product_name"]).distinct(),
-        pairs=F.count("*"),
+        ids.encode(with_buyer(history).select("ip_address", "product_name")).distinct(), pairs=F.count("*")
     )
-    shelves = Lookup.of(_shelves(bought, max(size["pairs"], 1)))
+    shelves = Lookup.of(_shelves(bought, ids, max(size["pairs"], 1)))
 
     # All later steps are per buyer, who has at most two rows for each catalog product.
-    by_buyer = bought.select("ip_address", "product_name").repartition("ip_address")
     taken = F.size("taken")
     first_free = F.slice(F.array_except(F.sequence(F.lit(1), taken + limit), "taken"), 1, limit)
     candidates = (
-        shelves.join_to(by_buyer, ["product_name"])
+        shelves.join_to(bought.repartition("ip_address"), ["product"])
         .groupBy("ip_address", "shelf")
         .agg(F.collect_list("position").alias("taken"))
-        .withColumn("products_bought", F.max(taken).over(Window.partitionBy("ip_address")))
+        .withColumns({"bought_here": taken, "bought": F.max(taken).over(Window.partitionBy("ip_address"))})
         .withColumn("position", F.explode(first_free))
     )
-    taste = F.when(F.col("shelf.whole_shop"), 0).otherwise(taken * F.col("shelf_share"))
-    score = (taste + PRIOR_PRODUCTS * F.col("shop_share")) / (F.col("products_bought") + PRIOR_PRODUCTS)
+    taste = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(F.col("bought_here") * F.col("shelf_share"))
+    score = (taste + PRIOR_PRODUCTS * F.col("shop_share")) / (F.col("bought") + PRIOR_PRODUCTS)
     scored = (
         shelves.join_to(candidates, ["shelf", "position"])
-        .groupBy("ip_address", "product_name")
+        .groupBy("ip_address", "product")
         .agg(F.max(score).alias("score"))
     )
-    best = top_per_group(scored, ["ip_address"], [F.desc("score"), "product_name"], limit)
-    return best.select("ip_address", "place", "product_name", "score")
+    best = top_per_group(scored, ["ip_address"], [F.desc("score"), "product"], limit)
+    return ids.decode(best, "product", "product_name").select("ip_address", "place", "product_name", "score")
 
 
-def _shelves(bought: DataFrame, pair_count: int) -> DataFrame:
+def _shelves(bought: DataFrame, ids: ProductIds, pair_count: int) -> DataFrame:
     """Each product's ``position`` on its two shelves, and its share of the shelf's and the shop's buyers."""
-    both_shelves = F.array(
-        record(whole_shop=F.lit(False), category=F.col("category")),
-        record(whole_shop=F.lit(True), category=F.lit("")),
-    )
     on_shelf, buyers = Window.partitionBy("shelf"), F.col("count")
     return (
-        bought.groupBy("product_name", "category")
-        .count()
-        .withColumn("shelf", F.explode(both_shelves))
+        ids.products.join_to(bought.groupBy("product").count(), ["product"])
+        .withColumn("category_shelf", F.min("product").over(Window.partitionBy("first_category")))
+        .withColumn("shelf", F.explode(F.array("category_shelf", F.lit(_WHOLE_SHOP))))
         .select(
             "shelf",
-            "product_name",
-            F.row_number().over(on_shelf.orderBy(buyers.desc(), "product_name")).alias("position"),
+            "product",
+            F.row_number().over(on_shelf.orderBy(buyers.desc(), "product")).alias("position"),
             (buyers / F.sum(buyers).over(on_shelf)).alias("shelf_share"),
             (buyers / pair_count).alias("shop_share"),
         )

@@ -15,7 +15,8 @@ from tillworks.operators.columns import record, with_column_once
 from tillworks.operators.joins import Lookup
 from tillworks.operators.ranking import with_previous
 
-BUCKET_BITS = 16
+# A bucket is a /18. Smaller ones shorten the search within a bucket, but cut wide blocks more often.
+BUCKET_BITS = 14
 _BUCKET_SIZE = 2**BUCKET_BITS
 
 
@@ -29,9 +30,9 @@ def with_network_bounds(blocks: DataFrame) -> DataFrame:
 
     Both bounds are included; they are null if the network is malformed.
     """
-    network, length = F.col("network"), F.col("prefix_length")
-    blocks = with_column_once(blocks, "prefix_length", prefix_length(network))
-    blocks = with_column_once(blocks, "written_address", ipv4_number(F.substring_index(network, "/", 1)))
+    length = F.col("prefix_length")
+    blocks = with_column_once(blocks, "prefix_length", prefix_length(F.col("network")))
+    blocks = with_column_once(blocks, "written_address", ipv4_number("substring_index(network, '/', 1)"))
     start = network_start(F.col("written_address"), length)
     return blocks.withColumns({"ip_start": start, "ip_end": start + network_size(length) - 1})
 

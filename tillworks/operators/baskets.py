@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import Lookup
+from tillworks.operators.products import ProductIds
 from tillworks.operators.purchases import listed_in, with_buyer
 from tillworks.operators.ranking import top_per_group
 from tillworks.sources.tables import no_rows
@@ -18,31 +18,33 @@ from tillworks.workspace import materialize_and_measure
 _ITEMS_PER_CHUNK = 4_000_000
 
 
-def baskets_of(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row of ``items`` per basket. A set is never larger than the catalog, however busy its buyer."""
-    listed = listed_in(with_buyer(purchases), catalog, "product_name")
-    return listed.groupBy("ip_address", "dt").agg(F.collect_set("product_name").alias("items")).select("items")
+def baskets_of(purchases: DataFrame, item: str) -> DataFrame:
+    """One row of ``items`` per basket, from purchases of listed products.
+
+    A set is never larger than the catalog, however busy its buyer.
+    """
+    return with_buyer(purchases).groupBy("ip_address", "dt").agg(F.collect_set(item).alias("items")).select("items")
 
 
 def co_occurrences(baskets: DataFrame, items_per_chunk: int = _ITEMS_PER_CHUNK) -> DataFrame:
-    """The ``basket_count`` of each ``product_name`` and ``partner_name`` that share a basket.
+    """The ``basket_count`` of each ``product`` and ``partner``, both numbers, that share a basket.
 
     A product is its own partner in all its baskets, and one row with two nulls counts all baskets.
     This is the product of the sparse basket matrix with its transpose. Each task multiplies its
     baskets one matrix row at a time and emits the sums, so the pairs of a basket never become rows.
     """
-    schema = pa.schema([("product_name", pa.string()), ("partner_name", pa.string()), ("basket_count", pa.int64())])
+    schema = pa.schema([(name, pa.int64()) for name in ("product", "partner", "basket_count")])
 
     def multiply(chunk: list[pa.ListArray]) -> Iterator[pa.RecordBatch]:
-        named = pa.concat_arrays(chunk)
-        items = pc.dictionary_encode(named.flatten())
-        names, codes = items.dictionary, items.indices.to_numpy()
-        coded = pa.ListArray.from_arrays(named.offsets, codes)
-        baskets_by_product = pc.list_parent_indices(coded).to_numpy()[np.argsort(codes, kind="stable")]
-        yield pa.record_batch([[None], [None], [len(coded)]], schema=schema)
-        for name, holders in zip(names, np.split(baskets_by_product, np.cumsum(np.bincount(codes)))):
-            partners, counts = pc.value_counts(coded.take(holders).flatten()).flatten()
-            yield pa.record_batch([pa.repeat(name, len(counts)), names.take(partners), counts], schema=schema)
+        lists = pa.concat_arrays(chunk)
+        items = lists.flatten().to_numpy()
+        by_product = np.argsort(items, kind="stable")
+        products, firsts = np.unique(items[by_product], return_index=True)
+        holders = np.split(pc.list_parent_indices(lists).to_numpy()[by_product], firsts[1:])
+        yield pa.record_batch([[None], [None], [len(lists)]], schema=schema)
+        for product, its_baskets in zip(products, holders):
+            partners, counts = pc.value_counts(lists.take(its_baskets).flatten()).flatten()
+            yield pa.record_batch([np.full(len(counts), product), partners, counts], schema=schema)
 
     def multiply_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, items = [], 0
@@ -55,22 +57,24 @@ def co_occurrences(baskets: DataFrame, items_per_chunk: int = _ITEMS_PER_CHUNK)
         if items:
             yield from multiply(chunk)
 
-    sums = baskets.mapInArrow(multiply_in_chunks, "product_name STRING, partner_name STRING, basket_count BIGINT")
-    return sums.groupBy("product_name", "partner_name").agg(F.sum("basket_count").alias("basket_count"))
+    sums = baskets.mapInArrow(multiply_in_chunks, "product BIGINT, partner BIGINT, basket_count BIGINT")
+    return sums.groupBy("product", "partner").agg(F.sum("basket_count").alias("basket_count"))
 
 
 def bought_together(purchases: DataFrame, catalog: DataFrame, limit: int = 5) -> DataFrame:
     """Each product's most frequent partners, with ``confidence`` and ``lift``."""
-    product, partner, together = F.col("product_name"), F.col("partner_name"), F.col("basket_count")
-    counts, totals = materialize_and_measure(co_occurrences(baskets_of(purchases, catalog)), baskets=F.max(together))
-    alone = counts.where(product == partner)
+    ids = ProductIds(catalog)
+    product, partner, together = F.col("product"), F.col("partner"), F.col("basket_count")
+    baskets = baskets_of(ids.encode(purchases), "product")
+    counts, totals = materialize_and_measure(co_occurrences(baskets), baskets=F.max(together))
+    alone = ids.decode(counts.where(product == partner), "product", "name")
     confidence = together / F.col("product_baskets")
     lift = confidence / (F.col("partner_baskets") / F.lit(totals["baskets"]))
-    return (
-        top_per_group(counts.where(product != partner), ["product_name"], [together.desc(), partner], limit)
-        .join(alone.select(product, together.alias("product_baskets")), "product_name")
-        .join(alone.select(partner, together.alias("partner_baskets")), "partner_name")
-        .select(product, "place", partner, together, confidence.alias("confidence"), lift.alias("lift"))
+    best = top_per_group(counts.where(product != partner), ["product"], [together.desc(), partner], limit)
+    for role in ("product", "partner"):
+        best = best.join(alone.select(role, "name", together).toDF(role, f"{role}_name", f"{role}_baskets"), role)
+    return best.select(
+        "product_name", "place", "partner_name", together, confidence.alias("confidence"), lift.alias("lift")
     )
 
 
@@ -82,7 +86,8 @@ def frequent_sets(
     Uses parallel FP-growth, which merges baskets into prefix trees before the shuffle and does not
     enumerate the subsets of a basket.
     """
-    baskets, size = materialize_and_measure(baskets_of(purchases, catalog), baskets=F.count("*"))
+    listed = listed_in(purchases, catalog, "product_name")
+    baskets, size = materialize_and_measure(baskets_of(listed, "product_name"), baskets=F.count("*"))
     total = size["baskets"]
     needed = max(least_baskets, -(-total // one_basket_in))
     if needed > total:

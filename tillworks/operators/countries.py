@@ -5,7 +5,7 @@ from ipaddress import IPv4Address
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.addresses import IPV4_PATTERN, ipv4_number
+from tillworks.functions.addresses import ipv4_number, ipv4_number_sql
 from tillworks.operators.address_ranges import BUCKET_BITS, country_pieces, join_ranges
 from tillworks.operators.columns import with_column_once
 from tillworks.operators.joins import Lookup
@@ -13,7 +13,7 @@ from tillworks.operators.joins import Lookup
 
 def with_ip_number(facts: DataFrame) -> DataFrame:
     """Add ``ip_number``; null unless ``ip_address`` is IPv4 text."""
-    return with_column_once(facts, "ip_number", ipv4_number(F.col("ip_address")))
+    return with_column_once(facts, "ip_number", ipv4_number("ip_address"))
 
 
 def named_pieces(blocks: DataFrame, locations: DataFrame) -> DataFrame:
@@ -70,8 +70,7 @@ def register_find_country(blocks: DataFrame, locations: DataFrame, name: str = "
                 number)""",
         f"""{name}(address STRING)
             RETURNS STRING
-            RETURN {name}_of_number(CASE WHEN address RLIKE r'{IPV4_PATTERN}' THEN
-                aggregate(split(address, r'\\.'), 0L, (high, octet) -> high * 256 + bigint(octet)) END)""",
+            RETURN {name}_of_number({ipv4_number_sql("address")})""",
     ]
     for definition in definitions:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.addresses import is_ipv6
 from tillworks.functions.numbers import count_and_spend, summed
-from tillworks.functions.times import written_date, written_hour
+from tillworks.functions.times import written_hour
 from tillworks.operators.address_ranges import (
     country_pieces,
     cut_at_buckets,
@@ -89,14 +89,11 @@ def top_networks_per_country(
 def local_hour_profile(purchases: DataFrame, countries: CountryLookup) -> DataFrame:
     """Each country's purchases by the weekday (1 is Monday) and hour on the buyer's own clock."""
     time = F.col("purchase_dt")
-    dated = with_column_once(purchases, "local_date", written_date(time)).where(F.col("local_date").isNotNull())
+    timed = with_column_once(purchases, "local_hour", written_hour(time)).where(F.col("local_hour").isNotNull())
+    weekday = F.weekday(time.substr(1, 10).try_cast("date")) + 1
     hours = (
-        countries.located(dated)
-        .groupBy(
-            "country",
-            (F.weekday("local_date") + 1).alias("local_weekday"),
-            written_hour(time).alias("local_hour"),
-        )
+        countries.located(timed)
+        .groupBy("country", weekday.alias("local_weekday"), "local_hour")
         .agg(*count_and_spend())
     )
     of_country = F.sum("purchase_count").over(Window.partitionBy("country"))

@@ -21,6 +21,23 @@ def summarize_catalog(catalog: DataFrame) -> DataFrame:
     return products.withColumn("category_count", F.count("*").over(Window.partitionBy("product_name")))
 
 
+class ProductIds:
+    """Numbers that stand in for the catalog's names in large shuffles, and sort as the names do."""
+
+    def __init__(self, catalog: DataFrame):
+        names = catalog.groupBy("product_name").agg(F.min("category").alias("first_category"))
+        self.products = Lookup.of(names.orderBy("product_name").withColumn("product", F.monotonically_increasing_id()))
+
+    def encode(self, purchases: DataFrame) -> DataFrame:
+        """The purchases of listed names, with the number ``product`` in place of ``product_name``."""
+        return self.products.join_to(purchases, ["product_name"]).drop("product_name", "first_category")
+
+    def decode(self, rows: DataFrame, number: str, name: str) -> DataFrame:
+        """Add the column ``name`` for the numbers in the column ``number``."""
+        named = self.products.join_to(rows.select(F.struct("*").alias("row"), F.col(number).alias("product")), ["product"])
+        return named.select("row.*", F.col("product_name").alias(name))
+
+
 def best_sellers(purchases: DataFrame, limit: int = 10) -> DataFrame:
     """The most frequently purchased products over all categories."""
     totals = purchases.groupBy(*PRODUCT).agg(*count_and_spend())

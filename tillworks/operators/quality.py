@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.addresses import is_ipv4, is_ipv6
+from tillworks.functions.addresses import ipv4_number, is_ipv6
 from tillworks.functions.numbers import summed
 from tillworks.functions.times import MICROS_PER_SECOND
 from tillworks.operators.feed import (
@@ -32,7 +32,7 @@ def check_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         "time_ok": F.col("purchase_seconds").isNotNull(),
         "recent_ok": F.coalesce(is_recent, F.lit(False)),
         "category_ok": F.col("category_ok").isNotNull(),
-        "ip_ok": is_ipv4(F.col("ip_address")) | is_ipv6(F.col("ip_address")),
+        "ip_ok": ipv4_number("ip_address").isNotNull() | is_ipv6(F.col("ip_address")),
     }
     return parsed.withColumns(flags).withColumn("is_valid", reduce(and_, map(F.col, RULES)))
 

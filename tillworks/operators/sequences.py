@@ -8,7 +8,8 @@ from tillworks.functions.times import HOUR
 from tillworks.operators.columns import record
 from tillworks.operators.graphs import page_rank
 from tillworks.operators.joins import Lookup
-from tillworks.operators.purchases import listed_in, with_buyer_and_time
+from tillworks.operators.products import ProductIds
+from tillworks.operators.purchases import with_buyer_and_time
 from tillworks.workspace import materialize
 
 
@@ -59,9 +60,11 @@ def category_transitions(purchases: DataFrame) -> DataFrame:
 
 def product_flow_rank(purchases: DataFrame, catalog: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of the catalog's sold products, linked by how often buyers go from one to the next."""
-    successions = materialize(count_successions(listed_in(purchases, catalog, "product_name"), "product_name"))
+    ids = ProductIds(catalog)
+    successions = materialize(count_successions(ids.encode(purchases), "product"))
     is_link = F.col("source") != F.col("target")
     products = successions.groupBy(F.col("target").alias("node")).agg(F.count_if(is_link).alias("incoming_links"))
     links = successions.where(is_link).select("source", "target", F.col("times").alias("weight"))
     scores = page_rank(products.select("node"), links, iterations)
-    return scores.join(products, "node").withColumnRenamed("node", "product_name")
+    named = ids.decode(scores.join(products, "node"), "node", "product_name")
+    return named.select("product_name", "score", "incoming_links")

@@ -7,6 +7,7 @@ from tillworks.operators import feed, quality
 from tillworks.plans.rehearsal import new_day_folders, new_warehouse, replay_of
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.day_folders import ROLL_BYTES, DayFolders
+from tillworks.sources.storage import Folder
 from tillworks.streaming.ingest import ingest_landed_lines
 from tillworks.workspace import scratch_folder
 
@@ -27,10 +28,12 @@ def register_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_warehouse(spark).register_purchases(folders)
 
 
-def compact_day_files(spark: SparkSession, data_dir: str, small_file_bytes: int = ROLL_BYTES // 40) -> DataFrame:
+def compact_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite day folders of small files into files of about ten megabytes, and measure each folder."""
-    folders = new_day_folders(spark)
-    DayFolders(spark, folders.location, small_file_bytes).append(Dataset(spark, data_dir).purchase_lines)
+    data, folders = Dataset(spark, data_dir), new_day_folders(spark)
+    # Small enough that a busy day has many files, whatever the size of the feed.
+    small_file_bytes = min(ROLL_BYTES, Folder(spark, data.location("purchase_lines")).total_bytes()) // 10
+    DayFolders(spark, folders.location, small_file_bytes).append(data.purchase_lines)
     folders.compact()
     return folders.measure()
 
@@ -51,6 +54,12 @@ def validate_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_feed(data.purchase_lines, data.product_catalog, scratch_folder(spark, "validation"))
 
 
+def feed_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count all lines and those that fail each rule, as an acceptance test of the feed that stores nothing."""
+    data = Dataset(spark, data_dir)
+    return quality.failures_per_rule(quality.check_lines(data.purchase_lines, data.product_catalog))
+
+
 def sender_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rule failures per sending shop, to show who delivers bad lines."""
     data = Dataset(spark, data_dir)

@@ -41,7 +41,8 @@ def audit_blocks_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivered blocks and locations files into a stored table of named address ranges."""
     data = Dataset(spark, data_dir)
-    return deliveries.build_lookup(data.block_file_lines, data.location_file_lines, scratch_folder(spark, "release"))
+    target = scratch_folder(spark, "release")
+    return deliveries.build_lookup(data.block_file_lines, data.location_file_lines, target).drop("network")
 
 
 def find_overlapping_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

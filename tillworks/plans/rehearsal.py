@@ -43,6 +43,6 @@ def replay_of(data: Dataset, table: str) -> Replay:
 def replayed_feed(data: Dataset) -> tuple[StreamRunner, DataFrame]:
     """A runner for a new job, with state sized to the feed, and the feed as a stream in order of arrival."""
     replay = replay_of(data, "purchase_lines")
-    state_partitions = min(replay.file_count, int(data.spark.conf.get("spark.sql.shuffle.partitions")))
+    state_partitions = min(replay.files_per_batch, int(data.spark.conf.get("spark.sql.shuffle.partitions")))
     runner = StreamRunner(scratch_folder(data.spark, "stream"), state_partitions=state_partitions)
     return runner, replay.stream_records(data.purchase_lines, "received_at", "line_id")

@@ -1,35 +1,35 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. No result depends on them."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these, and spark-submit or spark-defaults.conf override them.
-TUNING = {
+# Settings that must be made before the session starts.
+STARTUP = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Let Spark clear away its own checkpoints once they are out of use; a stream makes some every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Defaults that give way to spark-submit and spark-defaults.conf.
+TUNING = {
     # Split a skewed join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per country or per category and day: too few to be worth a sort.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Streaming state per line or per address outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_STATIC = ("spark.ui.enabled", "spark.python.sql.dataFrameDebugging.enabled")
 
 
 def build_session(name: str = "tillworks", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; ``settings`` win over the launcher's, and those over ``TUNING``."""
-    conf = SparkConf().setAppName(name)
-    conf.setAll([*((key, TUNING[key]) for key in _STATIC), *(settings or {}).items()])
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    launched_with = spark.sparkContext.getConf()
-    for key, value in TUNING.items():
-        if key not in _STATIC and not launched_with.contains(key):
-            spark.conf.set(key, value)
+    """Start or join a session; ``settings`` win over all others."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP, **(settings or {})}).getOrCreate()
+    given = {*dict(spark.sparkContext.getConf().getAll()), *(settings or {})}
+    for key in TUNING.keys() - given:
+        spark.conf.set(key, TUNING[key])
     return spark

@@ -11,7 +11,8 @@ from tillworks.sources.storage import Folder
 from tillworks.sources.text_files import write_lines
 
 MAX_FILES_PER_BATCH = 1000
-_REPLAY_FILE_BYTES = 64 * 1024 * 1024
+_SMALLEST_REPLAY_FILE = 512 * 1024
+_LARGEST_REPLAY_FILE = 64 * 1024 * 1024
 _LEAST_REPLAY_BATCHES = 3
 
 
@@ -36,9 +37,11 @@ class Replay:
 
     @classmethod
     def of_table(cls, spark: SparkSession, table_location: str, landing: str) -> "Replay":
-        """A replay with as many files as the size of the stored table calls for."""
-        files = ceil(Folder(spark, table_location).total_bytes() / _REPLAY_FILE_BYTES)
-        return cls(landing, max(files, _LEAST_REPLAY_BATCHES))
+        """A replay whose batches have a file for every core, as far as the table's size allows."""
+        size = Folder(spark, table_location).total_bytes()
+        one_per_core = _LEAST_REPLAY_BATCHES * spark.sparkContext.defaultParallelism
+        files = max(min(one_per_core, size // _SMALLEST_REPLAY_FILE), ceil(size / _LARGEST_REPLAY_FILE))
+        return cls(landing, _LEAST_REPLAY_BATCHES * max(1, ceil(files / _LEAST_REPLAY_BATCHES)))
 
     @property
     def files_per_batch(self) -> int:

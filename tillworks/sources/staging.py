@@ -5,8 +5,8 @@ files are written to a staging folder first. Then the renames that put them in p
 down, and only then carried out. A run that stops earlier has changed nothing; one that stops later
 is completed by the next. This takes atomic renames and one writer at a time.
 
-Files that a change replaces are kept under ``_replaced``. Nothing reads them there and the library
-never deletes them: how long they stay is for the owner of the storage to decide.
+A run deletes only what it wrote itself. Any other file that a change replaces is kept under
+``_replaced``, where nothing reads it: how long it stays is for the owner of the storage to decide.
 """
 
 import json
@@ -15,6 +15,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark.sql import SparkSession
+
 from tillworks.sources.storage import Folder
 from tillworks.workspace import unique_name
 
@@ -36,7 +38,15 @@ class Change:
 
 
 class StagedFolder(Folder):
-    """A folder that is changed through `change` and remembers the labels of its changes."""
+    """A folder that is changed through `change` and remembers the labels of its changes.
+
+    ``own_prefix`` is unique to this object. Data files that are given a name starting with it are
+    known to be of its own making, and need not be kept when it replaces them.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self.own_prefix = unique_name("part")
 
     @contextmanager
     def change(self, label: str | None = None) -> Iterator[Change]:
@@ -48,11 +58,11 @@ class StagedFolder(Folder):
         if label and self.has_applied(label):
             raise ValueError(f"{self.location} already has the change {label}")
         name = unique_name("change")
-        stage = f"{_STAGING}/{name}"
+        stage, aside = f"{_STAGING}/{name}", f"{REPLACED}/{name}"
         change = Change(Folder(self.spark, self.path(stage)))
         yield change
         plan = {
-            "retire": {path: f"{REPLACED}/{name}/{path}" for path in change.retire},
+            "retire": {path: f"{aside}/{path}" for path in change.retire},
             "install": {f"{stage}/{staged}": live for staged, live in change.install.items()},
             "sources": change.sources,
         }
@@ -60,8 +70,10 @@ class StagedFolder(Folder):
         self.write_text(f"{stage}/{record}", json.dumps(plan))
         self.move(f"{stage}/{record}", f"{_PENDING}/{record}")
         self._carry_out(record, plan)
-        # The staging folder was made by this very call, and all its data has been moved out.
+        # Both folders were made by this very call, under a name of its own.
         self._files.delete(self._hadoop_path(stage), True)
+        if change.retire and self._holds_only_own_files(aside):
+            self._files.delete(self._hadoop_path(aside), True)
 
     def recover(self) -> None:
         """Complete the change of a run that stopped midway. Writers call this before they read."""
@@ -79,6 +91,10 @@ class StagedFolder(Folder):
         records = self.glob(f"{_APPLIED}/{label_prefix}*.json")
         return {source for record in records for source in json.loads(self.read_text(record.path))["sources"]}
 
+    def _holds_only_own_files(self, folder: str) -> bool:
+        own = sum(self.count_matches(f"{folder}/{partition}{self.own_prefix}-*") for partition in ("", "*/"))
+        return own == self.count_files(folder)
+
     def _carry_out(self, record: str, plan: dict) -> None:
         with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
             for moves in (plan["retire"], plan["install"]):

@@ -37,7 +37,7 @@ class Folder:
     def _hadoop_path(self, relative: str):
         return self._path_class(self.path(relative))
 
-    def exists(self, relative: str = "") -> bool:
+    def exists(self, relative: str) -> bool:
         return self._files.exists(self._hadoop_path(relative))
 
     def glob(self, pattern: str) -> list[Entry]:
@@ -49,12 +49,18 @@ class Folder:
             for status in statuses
         )
 
+    def count_matches(self, pattern: str) -> int:
+        """How many entries match a glob pattern; much cheaper than listing them."""
+        return len(self._files.globStatus(self._hadoop_path(pattern)) or [])
+
+    def count_files(self, relative: str) -> int:
+        """How many files lie in a folder, at any depth."""
+        return self._files.getContentSummary(self._hadoop_path(relative)).getFileCount()
+
     def total_bytes(self) -> int:
+        """The size of everything at this location."""
         return self._files.getContentSummary(self._hadoop_path("")).getLength()
 
-    def make_folder(self, relative: str = "") -> None:
-        self._files.mkdirs(self._hadoop_path(relative))
-
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Does nothing if the target is there, so it can be repeated."""
         target_path = self._hadoop_path(target)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,31 +32,43 @@ class _ParquetFolder(StagedFolder):
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
-        if not self.glob("[^_.]*"):
+        if not self.count_matches("[^_.]*"):
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.location).select(*self.schema.names)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("mapreduce.output.basename", self.own_prefix)
+
     def _upserted(self, stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         kept = join_null_safe(stored, rows.select(*keys), keys, "anti")
         return kept.unionByName(rows.select(*self.schema.names))
 
 
 class Table(_ParquetFolder):
-    """A table without partitions, for results that are small enough to rewrite whole."""
+    """A table without partitions. `replace` and `upsert` rewrite it whole, so they suit small results."""
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files."""
+        self.recover()
+        with self.change() as change:
+            self._stage(rows, change)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the table's content; they may be derived from the table itself."""
         self.recover()
         with self.change(label) as change:
-            rows.select(*self.schema.names).write.parquet(change.stage.path(_ROWS))
             change.retire = [file.path for file in self.glob("*.parquet")]
-            change.install = {file.path: file.name for file in change.stage.glob(f"{_ROWS}/*.parquet")}
+            self._stage(rows, change)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
         """Replace or add one row per key."""
         self.recover()
         self.replace(self._upserted(self.read(), materialize(rows), keys), label)
 
+    def _stage(self, rows: DataFrame, change: Change) -> None:
+        self._writer(rows.select(*self.schema.names)).parquet(change.stage.path(_ROWS))
+        change.install = {file.path: file.name for file in change.stage.glob(f"{_ROWS}/*.parquet")}
+
 
 class DayTable(_ParquetFolder):
     """A table partitioned by ``dt``. A change touches only the folders of the days it names."""
@@ -128,5 +140,5 @@ class DayTable(_ParquetFolder):
     def _stage(self, rows: DataFrame, change: Change) -> list[str]:
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         balanced = rows.select(*self.schema.names).hint("rebalance", "dt")
-        balanced.write.partitionBy("dt").parquet(change.stage.path(_ROWS))
+        self._writer(balanced).partitionBy("dt").parquet(change.stage.path(_ROWS))
         return [folder.name.removeprefix("dt=") for folder in change.stage.glob(f"{_ROWS}/dt=*")]

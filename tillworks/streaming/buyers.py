@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import utc_day
 from tillworks.operators.feed import complete_lines
+from tillworks.operators.joins import Lookup
 from tillworks.operators.purchases import with_buyer, with_buyer_and_time
 from tillworks.operators.sessions import SESSION_GAP_SECONDS, join_fragments, session_fragments
 from tillworks.sources.tables import DayTable
 from tillworks.streaming.ingest import timely_purchases
 from tillworks.streaming.runner import StreamRunner
-from tillworks.workspace import materialize, materialize_and_measure
+from tillworks.workspace import materialize_and_measure
 
 SESSIONS = (
     "ip_address STRING, start_seconds BIGINT, end_seconds BIGINT, purchase_count BIGINT, spend DOUBLE, dt STRING"
@@ -61,10 +62,13 @@ def track_first_purchases(runner: StreamRunner, lines: DataFrame, history: DataF
     )
     table = DayTable(lines.sparkSession, runner.path("first_purchases"), earliest.schema)
 
-    def upsert(touched: DataFrame, label: str) -> None:
+    def upsert(batch: DataFrame, label: str) -> None:
+        touched = Lookup.of(batch)
         stored = table.read().select("ip_address", F.col("line_id").alias("stored_id"), F.col("dt").alias("stored_dt"))
+        if touched.fits_in_memory:
+            stored = touched.join_to(stored, ["ip_address"], "semi")
         is_news = ~F.col("line_id").eqNullSafe(F.col("stored_id"))
-        changed = stored.join(materialize(touched), "ip_address", "right").where(is_news)
+        changed = touched.rows.join(stored, "ip_address", "left").where(is_news)
         table.upsert(changed, ["ip_address"], label, stored_day="stored_dt")
 
     runner.apply_batches(earliest, "first_purchases", table, upsert, "update")

@@ -53,9 +53,9 @@ class StreamRunner:
         first_batch = seed.spark.readStream.schema(seed.schema).parquet(seed.location)
         return live.unionByName(first_batch, allowMissingColumns=True)
 
-    def append(self, rows: DataFrame, name: str) -> Table:
+    def append(self, rows: DataFrame, name: str, *partition_by: str) -> Table:
         """Append a stream to the job's table ``name``; Spark's file sink takes each batch once."""
-        writer = rows.writeStream.format("parquet").option("path", self.path(name))
+        writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.path(name))
         self._start(rows.sparkSession, writer, name)
         return Table(rows.sparkSession, self.path(name), rows.schema)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import utc_day
+from tillworks.functions.times import day_number, utc_day
 from tillworks.operators.joins import Lookup
 from tillworks.operators.ranking import with_totals_before
 from tillworks.sources.feed import MAX_FILES_PER_BATCH, read_record_stream
@@ -21,13 +21,15 @@ def track_run_completion(
     """Keep ``completed_runs``: each complete run with the line that closed it, by the day it started.
 
     Lines and announcements may come in any order. The state holds one row of fixed size per run,
-    however many lines it has: its announcement, its count and the span of its arrivals. The lines
-    themselves are logged in ``arrivals``, where the closing line is looked up within that span, and
+    however many lines it has: its announcement, its count and its first and last day. The lines
+    themselves are logged in ``arrivals``, where the closing line is looked up within those days, and
     looked up again should an earlier line turn up later.
     """
     spark = lines.sparkSession
-    received = F.unix_micros("received_at").alias("received_micros")
-    arrivals = runner.append(lines.where(F.col("run_id").isNotNull()).select("run_id", "line_id", received), "arrivals")
+    entries = lines.where(F.col("run_id").isNotNull()).select(
+        "run_id", "line_id", "received_at", utc_day(F.unix_seconds("received_at")).alias("arrival_day")
+    )
+    arrivals = runner.append(entries, "arrivals", "arrival_day")
     runner.catch_up()
 
     logged = read_record_stream(spark, arrivals.location, arrivals.schema, files_per_batch)
@@ -37,8 +39,8 @@ def track_run_completion(
         .agg(
             *(F.max(name).alias(name) for name in ("sender", "started_at", "expected_lines")),
             F.count("line_id").alias("line_count"),
-            F.min("received_micros").alias("first_micros"),
-            F.max("received_micros").alias("last_micros"),
+            F.min("arrival_day").alias("first_day"),
+            F.max("arrival_day").alias("last_day"),
         )
         .where(F.col("expected_lines").between(1, F.col("line_count")))
     )
@@ -52,16 +54,17 @@ def track_run_completion(
 
 
 def _with_closing_lines(complete_runs: DataFrame, arrivals: Table) -> DataFrame:
-    runs = Lookup.of(complete_runs, matches="line_count", first=F.min("first_micros"), last=F.max("last_micros"))
-    in_span = arrivals.read().where(F.col("received_micros").between(runs.measures["first"], runs.measures["last"]))
+    days = F.sequence(day_number(F.col("first_day")), day_number(F.col("last_day")))
+    runs = Lookup.of(complete_runs, matches="line_count", days=F.array_distinct(F.flatten(F.collect_set(days))))
+    on_those_days = arrivals.read().where(day_number(F.col("arrival_day")).isin(list(runs.measures["days"])))
     numbered = with_totals_before(
-        runs.join_to(in_span, ["run_id"]), ["run_id"], ["received_micros", "line_id"], earlier=F.lit(1)
+        runs.join_to(on_those_days, ["run_id"]), ["run_id"], ["received_at", "line_id"], earlier=F.lit(1)
     )
     return numbered.where(F.col("earlier") + 1 == F.col("expected_lines")).select(
         "run_id",
         "sender",
         "expected_lines",
         F.col("line_id").alias("closing_line_id"),
-        (F.col("received_micros") - F.unix_micros("started_at")).alias("elapsed_micros"),
+        (F.unix_micros("received_at") - F.unix_micros("started_at")).alias("elapsed_micros"),
         utc_day(F.unix_seconds("started_at")).alias("dt"),
     )

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,12 +18,14 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only local mode may leave it unset."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    in_use = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tillworks-")
-    if spark.sparkContext.getCheckpointDir() is None:
+    # Spark follows the setting by itself only if it was made before the session started.
+    if in_use is None or urlsplit(folder).path.strip("./") not in in_use:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.helpers import catalog_of, frame, lines_of, purchase, purchases_of, settings
-from tillworks.operators.baskets import co_occurrences
+from tillworks.operators.baskets import co_occurrences, frequent_sets
 from tillworks.operators.graphs import connected_components, page_rank
 from tillworks.operators.name_matching import nearest_catalog_names
 from tillworks.operators.rings import address_rings
@@ -91,6 +91,16 @@ def test_co_occurrences_add_up_over_chunks(spark):
         assert_rows(found, [(None, None, len(baskets)), *((*pair, count) for pair, count in pairs.items())])
 
 
+def test_frequent_sets_count_a_basket_that_holds_the_whole_catalog(spark):
+    names = [f"p{number:04}" for number in range(1500)]
+    bundle = names[::300]
+    baskets = [names, *[bundle] * 9, *([name] for name in names for _ in range(9))]
+    rows = [purchase(name, ip=f"buyer {number}") for number, basket in enumerate(baskets) for name in basket]
+    found = frequent_sets(purchases_of(spark, rows), catalog_of(spark, dict.fromkeys(names, "HOME")), 10, 10_000)
+    subsets = [subset for size in range(2, 6) for subset in combinations(bundle, size)]
+    assert_rows(found, [(",".join(subset), len(subset), 10, 10 / len(baskets)) for subset in subsets])
+
+
 @pytest.mark.parametrize("max_distance", [1, 2, 3])
 def test_no_name_within_the_distance_is_missed(spark, max_distance):
     draw = random.Random(8)

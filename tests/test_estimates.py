@@ -51,7 +51,8 @@ def test_rolling_buyers(spark, data_dir):
 
 
 def test_price_quantiles(spark, data_dir):
-    prices = dict(exact(data_dir, "SELECT category, list(price ORDER BY price) FROM purchases WHERE price NOT NULL GROUP BY 1"))
+    in_order = "SELECT category, list(price ORDER BY price) FROM purchases WHERE price IS NOT NULL GROUP BY 1"
+    prices = dict(exact(data_dir, in_order))
     found = queries.approx_price_quantiles(spark, data_dir).collect()
     assert Counter(row.category for row in found) == dict.fromkeys(prices, 5)
     for category, percent, count, estimate in found:
@@ -88,7 +89,8 @@ def test_sketches_stay_small_and_accurate_far_beyond_their_size(spark):
         F.lit("2024-03-01").alias("dt"),
     )
     catalog = catalog_of(spark, {"a": "A", "b": "B"})
-    assert tuple(sketches.audience_overlap(purchases, catalog).first()) == ("A", "B", about(500_000), about(100_000, 500_000))
+    (pair,) = sketches.audience_overlap(purchases, catalog).collect()
+    assert tuple(pair) == ("A", "B", about(500_000), about(100_000, 500_000))
     daily = sketches.daily_buyer_sketches(purchases, catalog)
     assert all(len(row.buyers) < 17_000 for row in daily.collect())
     assert [row.buyers_7d for row in sketches.rolling_buyers(daily).collect()] == [about(300_000)] * 2

@@ -56,6 +56,13 @@ def test_compaction_keeps_the_lines_and_a_second_one_does_nothing(small_files, t
     assert data_files(tmp_path) == compacted
 
 
+def test_compaction_sets_empty_files_aside(small_files, tmp_path):
+    small_files.compact()
+    (tmp_path / "2024/03/02/Log empty.csv").touch()
+    assert small_files.compact() == ["2024/03/02"]
+    assert all(data_files(tmp_path).values())
+
+
 def test_compaction_spreads_a_large_day_of_one_repeated_line(spark, tmp_path):
     DayFolders(spark, tmp_path).append(lines_of(spark, ["2024-03-01 resent.."] * 4000))
     folders = DayFolders(spark, tmp_path, ROLL)

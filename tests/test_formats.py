@@ -42,14 +42,13 @@ def test_ipv6_agrees_with_the_standard_library(spark):
 
 
 def test_network_bounds_agree_with_the_standard_library(spark):
-    networks = {f"203.0.113.77/{length}": length for length in range(33)}
+    networks = [f"203.0.113.77/{length}" for length in range(33)]
     malformed = ["10.0.0.0/33", "10.0.0.0/008", "10.0.0.0/", "10.0.0.0", "10.0.0/8", "10.0.0.0/8/8", None]
     bounds = with_network_bounds(lines_of(spark, [*networks, *malformed]).toDF("network"))
     parsed = {text: ipaddress.ip_network(text, strict=False) for text in networks}
-    assert_rows(
-        bounds.select("network", "ip_start", "ip_end"),
-        [(text, int(net[0]), int(net[-1])) for text, net in parsed.items()] + [(text, None, None) for text in malformed],
-    )
+    expected = [(text, int(network[0]), int(network[-1])) for text, network in parsed.items()]
+    expected += [(text, None, None) for text in malformed]
+    assert_rows(bounds.select("network", "ip_start", "ip_end"), expected)
 
 
 def test_times_agree_with_the_standard_library(spark):

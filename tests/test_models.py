@@ -43,9 +43,10 @@ def test_the_forecast_beats_the_four_week_mean(spark, medium_dir):
     mean = purchases[purchases.dt.between("2024-02-19", "2024-03-17")].groupby("category").size() / 28
     week = queries.forecast_category_demand(spark, medium_dir).toPandas()
     actual = Counter(zip(purchases.category, purchases.dt))
-    assert len(week) == 7 * len(mean) and list(week.actual_count) == [actual[key] for key in zip(week.category, week.dt)]
-    error, baseline = ((week.actual_count - guess).abs().sum() for guess in (week.forecast_count, week.category.map(mean)))
-    assert error <= 0.9 * baseline
+    assert len(week) == 7 * len(mean)
+    assert list(week.actual_count) == [actual[key] for key in zip(week.category, week.dt)]
+    baseline_error = (week.actual_count - week.category.map(mean)).abs().sum()
+    assert (week.actual_count - week.forecast_count).abs().sum() <= 0.9 * baseline_error
 
 
 @pytest.mark.parametrize("last_known_day", ["2020-01-01", "2024-02-17", "2024-03-17"])
@@ -138,16 +139,17 @@ def test_propensity_covers_every_buyer_and_is_blind_to_the_future(spark, odd_dir
 
 def test_planted_robots_are_among_the_most_suspicious_addresses(spark, medium_dir):
     data = Dataset(spark, medium_dir)
-    usual = listed_purchases(medium_dir, "product_name").dropna().sample(40, random_state=0)
+    listed = listed_purchases(medium_dir, "product_name")
+    usual = listed.dropna().sample(40, random_state=0)
     # These four buyers are made up for the test; each departs from the usual in one way.
     robots = {
         "pace": usual.assign(purchase_dt=[f"2024-03-01 19:00:{second:02}+0000" for second in range(40)]),
         "prices": usual.assign(price=1.0),
         "hours": usual.assign(purchase_dt=[f"2024-03-01 03:{minute:02}:00+0000" for minute in range(40)]),
-        "products": usual.assign(product_name=listed_purchases(medium_dir, "product_name").product_name.value_counts().index[-1], price=0.0),
+        "products": usual.assign(product_name=listed.product_name.value_counts().index[-1], price=None),
     }
     rows = [row for trait, rows in robots.items() for row in rows.assign(ip_address=trait).itertuples(index=False)]
-    planted = purchases_of(spark, rows).withColumn("price", F.nullif("price", F.lit(0.0)))
+    planted = purchases_of(spark, rows)
     scores = suspicion.score_addresses(data.purchases.union(planted), data.product_catalog).toPandas()
     top = scores.nlargest(len(scores) // 100, "score").set_index("ip_address")
     assert top.main_reason.reindex(list(robots)).to_dict() == {trait: trait for trait in robots}

@@ -104,11 +104,11 @@ def test_ingest_resumes_without_losing_or_doubling_a_line(spark, tmp_path, renam
 
 
 def test_runs_complete_whether_announced_before_or_after_their_lines(feed, odd_dir):
-    shop = odd_shop()
-    random.Random(5).shuffle(shop["purchase_lines"])
-    for lines, announcements in ((slice(0, 700), slice(0, 2)), (slice(700, None), slice(0, 0)), (slice(0, 0), slice(2, None))):
-        feed.deliver(shop["purchase_lines"][lines])
-        feed.deliver(shop["feed_runs"][announcements], "feed_runs")
+    lines, announced = odd_shop()["purchase_lines"], odd_shop()["feed_runs"]
+    random.Random(5).shuffle(lines)
+    for new_lines, new_runs in ((lines[:700], announced[:2]), (lines[700:], []), ([], announced[2:])):
+        feed.deliver(new_lines)
+        feed.deliver(new_runs, "feed_runs")
         table = feed.run(runs.track_run_completion, feed.stream("feed_runs", FEED_RUNS))
     assert_final_result(table, queries.stream_run_completion, odd_dir)
 
@@ -141,14 +141,16 @@ def test_a_late_purchase_joins_two_stored_sessions(feed):
     feed.deliver([line_row(1, WEEK / 2, -half_hour), line_row(2, WEEK / 2, half_hour)])
     assert feed.run(buyers.track_sessions).read().count() == 2
     feed.deliver([line_row(3, WEEK, timedelta(0))])
-    assert_rows(feed.run(buyers.track_sessions).read(), [("10.0.0.1", start - 1800, start + 1800, 3, 3.0, "2024-03-25")])
+    joined = ("10.0.0.1", start - 1800, start + 1800, 3, 3.0, "2024-03-25")
+    assert_rows(feed.run(buyers.track_sessions).read(), [joined])
 
 
 def test_a_job_with_an_interval_publishes_as_lines_arrive(spark, feed, odd_dir, tmp_path):
     with StreamRunner(str(tmp_path / "job"), interval="100 milliseconds", state_partitions=1) as runner:
         table = totals.monitor_quality(runner, feed.stream(), Dataset(spark, odd_dir).product_catalog)
         valid = [line_row(number, timedelta(0), timedelta(0)) for number in range(9)]
-        for rows, figures in (([*valid, (9, 1, FEED_START, "")], (10, 1, False)), ([(10, 1, FEED_START, "")], (11, 2, True))):
+        empty = [(number, 1, FEED_START, "") for number in (9, 10)]
+        for rows, figures in ((valid + empty[:1], (10, 1, False)), (empty[1:], (11, 2, True))):
             feed.deliver(rows)
             runner.queries[-1].processAllAvailable()
             assert_rows(table.read().drop("start_seconds"), [figures])

@@ -144,7 +144,8 @@ def test_validation_stores_good_lines_bad_lines_and_a_summary(spark, odd_dir, tm
     good = "Kettle,20,2024-03-09 12:00:00+0000,HOME,::1"
     lines = feed_of(spark, [good, good.replace("20,", "x,").replace("HOME", "home"), ""])
     deliveries.validate_feed(lines, Dataset(spark, odd_dir).product_catalog, str(tmp_path))
-    valid, quarantine, summary = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("valid", "quarantine", "summary"))
+    tables = ("valid", "quarantine", "summary")
+    valid, quarantine, summary = (spark.read.parquet(f"{tmp_path}/{name}") for name in tables)
     assert_rows(valid, [(0, "Kettle", 20.0, "2024-03-09 12:00:00+0000", "HOME", "::1")])
     assert quarantine.where("line_id = 1").first().failed_rules == ["price_ok", "category_ok"]
     failures = dict(fields_ok=1, price_ok=2, time_ok=1, recent_ok=1, category_ok=2, ip_ok=1, is_valid=2)

@@ -24,10 +24,10 @@ _LEAST_SPREAD = 0.1
 def score_addresses(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per buyer with a score for each trait, their combined ``score`` and its ``main_reason``.
 
-    The traits are the purchases in the busiest minute, the distance of prices from the list price,
-    and the rarity of the local hours and of the products. A trait's score is how far the address
-    lies above the median address, in units of the distance from the median to the 95th percentile;
-    quantiles are used so that the robots themselves do not shift what counts as normal.
+    The traits are how many of its purchases fall into one minute, how far its prices are from the
+    list price, and how rare its local hours and its products are. A trait's score is how far the
+    address lies above the median address, in units of the distance from the median to the 95th
+    percentile; quantiles are used so that the robots themselves do not shift what counts as normal.
     """
     addresses = materialize(_traits(with_buyer(purchases), catalog))
     usual = addresses.agg(*(F.percentile_approx(trait, [0.5, 0.95]).alias(trait) for trait in TRAITS)).first()
@@ -57,10 +57,11 @@ def _traits(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     counts = materialize(facts.groupBy("hour", "product").count())
     facts = _with_excess_surprise(facts, counts, "hour", "hours")
     facts = _with_excess_surprise(facts, counts, "product", "products")
-    log_gap = F.abs(F.log(F.try_divide("price", "list_price")))
-    price_oddity = F.when(listed & (F.col("price") != F.col("list_price")), F.least(log_gap, F.lit(_MAX_LOG_PRICE_GAP)))
+    log_gap = F.least(F.abs(F.log(F.try_divide("price", "list_price"))), F.lit(_MAX_LOG_PRICE_GAP))
+    price_oddity = F.when(F.col("price") != F.col("list_price"), log_gap)
     minute = floor_div(F.col("purchase_seconds"), MINUTE).alias("minute")
-    peak = F.max(F.when(F.col("minute").isNotNull(), F.col("purchase_count")).otherwise(1))
+    in_same_minute = F.when(F.col("minute").isNotNull(), F.col("purchase_count")).otherwise(1.0)
+    pace = F.sum(F.col("purchase_count") * in_same_minute) / F.sum("purchase_count")
     averages = [
         (F.coalesce(F.sum(trait), F.lit(0.0)) / (F.sum("purchase_count") + _PRIOR_PURCHASES)).alias(trait)
         for trait in _AVERAGED_TRAITS
@@ -71,7 +72,7 @@ def _traits(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("ip_address", minute)
         .agg(F.count("*").alias("purchase_count"), *summed(*_AVERAGED_TRAITS))
         .groupBy("ip_address")
-        .agg(*summed("purchase_count"), F.log(peak).alias("pace"), *averages)
+        .agg(*summed("purchase_count"), pace.alias("pace"), *averages)
     )
 
 

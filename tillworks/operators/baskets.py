@@ -1,29 +1,28 @@
 """Products that are bought together. A basket is the set of catalog products of one buyer and day."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import Lookup
 from tillworks.operators.products import ProductIds
-from tillworks.operators.purchases import listed_in, with_buyer
+from tillworks.operators.purchases import with_buyer
 from tillworks.operators.ranking import top_per_group
-from tillworks.sources.tables import no_rows
-from tillworks.workspace import materialize_and_measure
+from tillworks.sources.tables import store
+from tillworks.workspace import materialize_and_measure, scratch_folder
 
 _ITEMS_PER_CHUNK = 4_000_000
 
 
-def baskets_of(purchases: DataFrame, item: str) -> DataFrame:
-    """One row of ``items`` per basket, from purchases of listed products.
-
-    A set is never larger than the catalog, however busy its buyer.
-    """
-    return with_buyer(purchases).groupBy("ip_address", "dt").agg(F.collect_set(item).alias("items")).select("items")
+def baskets_of(purchases: DataFrame, ids: ProductIds) -> DataFrame:
+    """One row per basket: its ``items``, as sorted numbers. None is larger than the catalog."""
+    items = F.sort_array(F.collect_set("product")).alias("items")
+    return ids.encode(with_buyer(purchases)).groupBy("ip_address", "dt").agg(items).select("items")
 
 
 def co_occurrences(baskets: DataFrame, items_per_chunk: int = _ITEMS_PER_CHUNK) -> DataFrame:
@@ -65,8 +64,7 @@ def bought_together(purchases: DataFrame, catalog: DataFrame, limit: int = 5) ->
     """Each product's most frequent partners, with ``confidence`` and ``lift``."""
     ids = ProductIds(catalog)
     product, partner, together = F.col("product"), F.col("partner"), F.col("basket_count")
-    baskets = baskets_of(ids.encode(purchases), "product")
-    counts, totals = materialize_and_measure(co_occurrences(baskets), baskets=F.max(together))
+    counts, totals = materialize_and_measure(co_occurrences(baskets_of(purchases, ids)), baskets=F.max(together))
     alone = ids.decode(counts.where(product == partner), "product", "name")
     confidence = together / F.col("product_baskets")
     lift = confidence / (F.col("partner_baskets") / F.lit(totals["baskets"]))
@@ -81,24 +79,69 @@ def bought_together(purchases: DataFrame, catalog: DataFrame, limit: int = 5) ->
 def frequent_sets(
     purchases: DataFrame, catalog: DataFrame, least_baskets: int = 10, one_basket_in: int = 1000
 ) -> DataFrame:
-    """All sets of two or more products in ``least_baskets`` baskets and in one of ``one_basket_in``.
+    """All sets of two or more products that are in ``least_baskets`` baskets and in one of ``one_basket_in``."""
+    ids = ProductIds(catalog)
+    baskets, size = materialize_and_measure(baskets_of(purchases, ids), baskets=F.count("*"))
+    needed = max(least_baskets, -(-size["baskets"] // one_basket_in))
+    members = _grow_sets(baskets.where(F.size("items") > 1), needed).withColumn("product", F.explode("items"))
+    return (
+        ids.decode(members, "product", "name")
+        .groupBy("items", "basket_count")
+        .agg(F.array_join(F.sort_array(F.collect_list("name")), ",").alias("products"))
+        .select(
+            "products",
+            F.size("items").alias("set_size"),
+            "basket_count",
+            (F.col("basket_count") / size["baskets"]).alias("support"),
+        )
+    )
+
+
+def _grow_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """``items`` and ``basket_count`` of the frequent sets, grown from the frequent pairs one item at a time.
 
-    Uses parallel FP-growth, which merges baskets into prefix trees before the shuffle and does not
-    enumerate the subsets of a basket.
+    A *holder* stands for ``weight`` baskets that hold a frequent ``prefix``, and keeps only those of
+    their later ``items`` that extend it to a frequent set. Equal holders are merged, so the work
+    shrinks with every step. Spark's FP-growth does not serve here: it serialises its trees
+    recursively, and a gateway's basket of a thousand products overflows the executor's stack.
     """
-    listed = listed_in(purchases, catalog, "product_name")
-    baskets, size = materialize_and_measure(baskets_of(listed, "product_name"), baskets=F.count("*"))
-    total = size["baskets"]
-    needed = max(least_baskets, -(-total // one_basket_in))
-    if needed > total:
-        sets = no_rows(purchases.sparkSession, "items ARRAY<STRING>, freq BIGINT")
-    else:
-        # The miner takes a fraction and goes up to a whole count; half a basket less is safe to convert.
-        tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sets = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=tasks).fit(baskets).freqItemsets
-    return sets.where(F.size("items") > 1).select(
-        F.array_join(F.sort_array("items"), ",").alias("products"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        (F.col("freq") / total).alias("support"),
+    folder = scratch_folder(baskets.sparkSession, "frequent_sets")
+    is_frequent = F.col("basket_count") >= needed
+    pairs = co_occurrences(baskets).where(F.col("product") < F.col("partner"))
+    counts = pairs.select(F.array("product").alias("prefix"), F.col("partner").alias("item"), "basket_count")
+    holders = baskets.select(F.array().cast("array<bigint>").alias("prefix"), "items", F.lit(1).alias("weight"))
+    extensions = F.collect_list(F.struct("item", "basket_count")).alias("next")
+    levels = []
+    while True:
+        frequent = Lookup.of(
+            counts.where(is_frequent).groupBy("prefix").agg(extensions), most_extensions=F.max(F.size("next"))
+        )
+        levels.append(frequent.rows)
+        # A larger set needs two frequent sets that differ in their last item only.
+        if (frequent.measures["most_extensions"] or 0) < 2:
+            break
+        holders = store(
+            frequent.join_to(_extend_prefixes(holders), ["prefix"])
+            .withColumn("items", F.array_intersect("items", "next.item"))
+            .groupBy("prefix", "items")
+            .agg(F.sum("weight").alias("weight"))
+            .where(F.size("items") > 1),
+            f"{folder}/level_{len(levels)}",
+        )
+        counts = (
+            _extend_prefixes(holders)
+            .withColumn("item", F.explode("items"))
+            .groupBy("prefix", "item")
+            .agg(F.sum("weight").alias("basket_count"))
+        )
+    sets = reduce(DataFrame.union, levels).select("prefix", F.inline("next"))
+    return sets.select(F.array_append("prefix", F.col("item")).alias("items"), "basket_count")
+
+
+def _extend_prefixes(holders: DataFrame) -> DataFrame:
+    """For each of a holder's items, a holder with that item added to the prefix and the later ones left."""
+    return holders.select("*", F.posexplode("items").alias("place", "item")).select(
+        F.array_append("prefix", F.col("item")).alias("prefix"),
+        F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
+        "weight",
     )

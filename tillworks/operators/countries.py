@@ -55,7 +55,8 @@ def register_find_country(blocks: DataFrame, locations: DataFrame, name: str = "
     """
     spark = blocks.sparkSession
     pieces = F.collect_list(F.struct("ip_start", "ip_end", "country")).alias("pieces")
-    buckets = Lookup.of(named_pieces(blocks, locations).groupBy("bucket").agg(pieces), probe=F.min(F.array_min("pieces")))
+    by_bucket = named_pieces(blocks, locations).groupBy("bucket").agg(pieces)
+    buckets = Lookup.of(by_bucket, probe=F.min(F.array_min("pieces")))
     buckets.rows.createOrReplaceTempView(f"{name}_buckets")
     hint = "/*+ BROADCAST */" if buckets.fits_in_memory else ""
     # A subquery may not stand inside filter(), so fetching and searching are separate functions.

@@ -34,8 +34,8 @@ class ProductIds:
 
     def decode(self, rows: DataFrame, number: str, name: str) -> DataFrame:
         """Add the column ``name`` for the numbers in the column ``number``."""
-        named = self.products.join_to(rows.select(F.struct("*").alias("row"), F.col(number).alias("product")), ["product"])
-        return named.select("row.*", F.col("product_name").alias(name))
+        keyed = rows.select(F.struct("*").alias("row"), F.col(number).alias("product"))
+        return self.products.join_to(keyed, ["product"]).select("row.*", F.col("product_name").alias(name))
 
 
 def best_sellers(purchases: DataFrame, limit: int = 10) -> DataFrame:

@@ -25,13 +25,12 @@ def address_rings(purchases: DataFrame, least_moments: int = 3, crowd_size: int
 
     A moment with more than ``crowd_size`` buyers is crowded; that changes the plan, not the result.
     """
-    all_visits = materialize(
-        with_buyer_and_time(purchases.where(F.col("product_name").isNotNull()))
-        .select(F.col("ip_address").alias("visitor"), *_MOMENT)
-        .distinct()
-    )
-    attendance = _shared_moments(all_visits)
-    visits = materialize(attendance.join_to(all_visits, _MOMENT))
+    timed = with_buyer_and_time(purchases.where(F.col("product_name").isNotNull()))
+    all_visits = timed.select(F.col("ip_address").alias("visitor"), *_MOMENT)
+    attendance = _shared_moments(all_visits.distinct())
+    # Most visits are alone at their moment. Repeats must go before the join only if it is a shuffle.
+    candidates = all_visits if attendance.fits_in_memory else all_visits.distinct()
+    visits = materialize(attendance.join_to(candidates, _MOMENT).distinct())
     is_crowded = F.col("visitors") > crowd_size
     quiet_pairs = _meetings(visits.where(~is_crowded))
     if (attendance.measures["most_visitors"] or 0) > crowd_size:

@@ -94,7 +94,8 @@ stretches AS (
 flat_ranges AS (
     SELECT min(ip_start) AS ip_start, max(ip_end) AS ip_end, old_id AS country_id
     FROM (
-        SELECT *, row_number() OVER (ORDER BY ip_start) - row_number() OVER (PARTITION BY old_id ORDER BY ip_start) AS run
+        SELECT *, row_number() OVER (ORDER BY ip_start)
+                  - row_number() OVER (PARTITION BY old_id ORDER BY ip_start) AS run
         FROM stretches
     )
     GROUP BY old_id, run

@@ -7,7 +7,8 @@ WITH unlisted AS (
 ),
 listed AS (SELECT DISTINCT product_name AS catalog_name, lower(trim(product_name, ' ')) AS b FROM product_catalog),
 distances AS (
-    SELECT product_name, catalog_name, levenshtein(translate(a, used, bytes), translate(b, used, bytes))::INT AS distance
+    SELECT product_name, catalog_name,
+           levenshtein(translate(a, used, bytes), translate(b, used, bytes))::INT AS distance
     FROM (
         SELECT *, array_to_string(list_distinct(string_split(a || b, '')), '') AS used,
                (SELECT string_agg(chr(code::INT), '') FROM range(1, 128) codes (code)) AS bytes

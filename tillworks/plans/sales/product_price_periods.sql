@@ -5,7 +5,8 @@ WITH days AS (
     GROUP BY product_name, dt
 )
 SELECT product_name, min(dt) AS first_dt, max(dt) AS last_dt,
-       lead(min(dt)) OVER (PARTITION BY product_name ORDER BY min(dt)) AS next_dt, price, sum(n)::BIGINT AS purchase_count
+       lead(min(dt)) OVER (PARTITION BY product_name ORDER BY min(dt)) AS next_dt,
+       price, sum(n)::BIGINT AS purchase_count
 FROM (
     SELECT *, row_number() OVER (PARTITION BY product_name ORDER BY dt)
               - row_number() OVER (PARTITION BY product_name, price ORDER BY dt) AS run

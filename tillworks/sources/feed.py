@@ -59,5 +59,5 @@ class Replay:
         files = sorted(folder.glob("part-*"), key=lambda file: int(file.name.split("-")[1]))
         now = time.time_ns() // 1_000_000
         for age, file in enumerate(reversed(files)):
-            folder.set_modified(file.path, now - age)
+            folder.set_modified(str(file), now - age)
         return read_record_stream(rows.sparkSession, self.landing, rows.schema, self.files_per_batch)

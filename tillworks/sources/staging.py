@@ -11,7 +11,6 @@ A run deletes only what it wrote itself. Any other file that a change replaces i
 
 import json
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -24,7 +23,6 @@ REPLACED = "_replaced"
 _STAGING = "_changes/staging"
 _PENDING = "_changes/pending"
 _APPLIED = "_changes/applied"
-_PARALLEL_RENAMES = 8
 
 
 @dataclass
@@ -68,7 +66,7 @@ class StagedFolder(Folder):
         }
         record = f"{label or name}.json"
         self.write_text(f"{stage}/{record}", json.dumps(plan))
-        self.move(f"{stage}/{record}", f"{_PENDING}/{record}")
+        self.move_all({f"{stage}/{record}": f"{_PENDING}/{record}"})
         self._carry_out(record, plan)
         # Both folders were made by this very call, under a name of its own.
         self._files.delete(self._hadoop_path(stage), True)
@@ -78,7 +76,7 @@ class StagedFolder(Folder):
     def recover(self) -> None:
         """Complete the change of a run that stopped midway. Writers call this before they read."""
         for record in self.glob(f"{_PENDING}/*.json"):
-            self._carry_out(record.name, json.loads(self.read_text(record.path)))
+            self._carry_out(record.name, json.loads(self.read_text(str(record))))
 
     def has_applied(self, label: str) -> bool:
         """Whether, after `recover`, the change with this label is part of the folder."""
@@ -89,14 +87,13 @@ class StagedFolder(Folder):
         """The ``sources`` of all applied changes whose label starts with the prefix."""
         self.recover()
         records = self.glob(f"{_APPLIED}/{label_prefix}*.json")
-        return {source for record in records for source in json.loads(self.read_text(record.path))["sources"]}
+        return {source for record in records for source in json.loads(self.read_text(str(record)))["sources"]}
 
     def _holds_only_own_files(self, folder: str) -> bool:
         own = sum(self.count_matches(f"{folder}/{partition}{self.own_prefix}-*") for partition in ("", "*/"))
         return own == self.count_files(folder)
 
     def _carry_out(self, record: str, plan: dict) -> None:
-        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            for moves in (plan["retire"], plan["install"]):
-                list(pool.map(self.move, moves.keys(), moves.values()))
-        self.move(f"{_PENDING}/{record}", f"{_APPLIED}/{record}")
+        self.move_all(plan["retire"])
+        self.move_all(plan["install"])
+        self.move_all({f"{_PENDING}/{record}": f"{_APPLIED}/{record}"})

@@ -1,23 +1,14 @@
 """File operations on any file system that Spark can read. No rows pass through here."""
 
-from typing import NamedTuple
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import PurePosixPath
+from posixpath import dirname
 
 from pyspark.sql import SparkSession
 
-
-class Entry(NamedTuple):
-    """A file or folder, by its path below the listed `Folder`."""
-
-    path: str
-    size: int
-
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
-    @property
-    def parent(self) -> str:
-        return self.path.rpartition("/")[0]
+_RENAMES_PER_THREAD = 100
+_MAX_THREADS = 16
 
 
 class Folder:
@@ -25,7 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = self._java_class("org.apache.hadoop.fs.Path")
         root = self._path_class(str(location))
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location = self._files.makeQualified(root).toString()
@@ -34,23 +25,22 @@ class Folder:
         """The full location, as Spark's readers and writers take it."""
         return f"{self.location}/{relative}"
 
-    def _hadoop_path(self, relative: str):
-        return self._path_class(self.path(relative))
-
     def exists(self, relative: str) -> bool:
         return self._files.exists(self._hadoop_path(relative))
 
-    def glob(self, pattern: str) -> list[Entry]:
-        """The entries that match a glob pattern, in path order."""
-        statuses = self._files.globStatus(self._hadoop_path(pattern)) or []
+    def glob(self, pattern: str) -> list[PurePosixPath]:
+        """The files and folders that match a glob pattern, in order."""
+        statuses = self._files.globStatus(self._hadoop_path(pattern))
+        if not statuses:
+            return []
+        # Joined inside the JVM, since asking it for each entry would take several calls per file.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java_class("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
         depth = pattern.count("/") + 1
-        return sorted(
-            Entry("/".join(status.getPath().toString().split("/")[-depth:]), status.getLen())
-            for status in statuses
-        )
+        return sorted(PurePosixPath(*path.split("/")[-depth:]) for path in listing.split("\n"))
 
     def count_matches(self, pattern: str) -> int:
-        """How many entries match a glob pattern; much cheaper than listing them."""
+        """How many entries match a glob pattern."""
         return len(self._files.globStatus(self._hadoop_path(pattern)) or [])
 
     def count_files(self, relative: str) -> int:
@@ -62,14 +52,23 @@ class Folder:
         return self._files.getContentSummary(self._hadoop_path("")).getLength()
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder. Does nothing if the target is there, so it can be repeated."""
+        """Rename a file or folder into an existing folder. Does nothing if the target is there already."""
         target_path = self._hadoop_path(target)
-        if self._files.exists(target_path):
-            return
-        self._files.mkdirs(target_path.getParent())
-        if not self._files.rename(self._hadoop_path(source), target_path):
+        if not self._files.exists(target_path) and not self._files.rename(self._hadoop_path(source), target_path):
             raise OSError(f"cannot move {self.path(source)} to {self.path(target)}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move each source to its target, making folders as needed. After a stop it can be repeated."""
+        for folder in {dirname(target) for target in targets.values()}:
+            self._files.mkdirs(self._hadoop_path(folder))
+        threads = min(len(targets) // _RENAMES_PER_THREAD, _MAX_THREADS)
+        if threads > 1:
+            with ThreadPoolExecutor(threads) as pool:
+                list(pool.map(self.move, targets.keys(), targets.values()))
+        else:
+            for source, target in targets.items():
+                self.move(source, target)
+
     def set_modified(self, relative: str, epoch_millis: int) -> None:
         """Set a file's modification time; fails on stores that would silently ignore it."""
         path = self._hadoop_path(relative)
@@ -91,3 +90,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def _hadoop_path(self, relative: str):
+        return self._path_class(self.path(relative))
+
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)

@@ -57,7 +57,7 @@ class Table(_ParquetFolder):
         """Make ``rows`` the table's content; they may be derived from the table itself."""
         self.recover()
         with self.change(label) as change:
-            change.retire = [file.path for file in self.glob("*.parquet")]
+            change.retire = [str(file) for file in self.glob("*.parquet")]
             self._stage(rows, change)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
@@ -67,7 +67,7 @@ class Table(_ParquetFolder):
 
     def _stage(self, rows: DataFrame, change: Change) -> None:
         self._writer(rows.select(*self.schema.names)).parquet(change.stage.path(_ROWS))
-        change.install = {file.path: file.name for file in change.stage.glob(f"{_ROWS}/*.parquet")}
+        change.install = {str(file): file.name for file in change.stage.glob(f"{_ROWS}/*.parquet")}
 
 
 class DayTable(_ParquetFolder):
@@ -98,7 +98,7 @@ class DayTable(_ParquetFolder):
             for day in self._stage(rows, change):
                 if day in present:
                     files = change.stage.glob(f"{_ROWS}/dt={day}/*.parquet")
-                    change.install |= {file.path: f"dt={day}/{file.name}" for file in files}
+                    change.install |= {str(file): f"dt={day}/{file.name}" for file in files}
                 else:
                     change.install[f"{_ROWS}/dt={day}"] = f"dt={day}"
 

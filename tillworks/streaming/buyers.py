@@ -48,7 +48,8 @@ def track_first_purchases(runner: StreamRunner, lines: DataFrame, history: DataF
     The state holds one small row per address. The table is partitioned by the UTC day of the
     purchase, and a row moves when an earlier purchase arrives late.
     """
-    purchase = F.struct(F.col("purchase_seconds").alias("first_seconds"), "line_id", "product_name", "category", "price")
+    instant = F.col("purchase_seconds").alias("first_seconds")
+    purchase = F.struct(instant, "line_id", "product_name", "category", "price")
     live = with_buyer_and_time(complete_lines(lines)).select(
         "ip_address", F.lit(False).alias("is_known"), purchase.alias("purchase")
     )

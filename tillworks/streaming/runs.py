@@ -9,6 +9,7 @@ from tillworks.operators.ranking import with_totals_before
 from tillworks.sources.feed import MAX_FILES_PER_BATCH, read_record_stream
 from tillworks.sources.tables import DayTable, Table
 from tillworks.streaming.runner import StreamRunner
+from tillworks.workspace import materialize_and_measure
 
 COMPLETED_RUNS = (
     "run_id BIGINT, sender STRING, expected_lines INT, closing_line_id BIGINT, elapsed_micros BIGINT, dt STRING"
@@ -47,24 +48,32 @@ def track_run_completion(
     table = DayTable(spark, runner.path("completed_runs"), COMPLETED_RUNS)
 
     def upsert(runs: DataFrame, label: str) -> None:
-        table.upsert(_with_closing_lines(runs, arrivals), ["run_id"], label)
+        table.upsert(_with_closing_lines(runs, arrivals, table), ["run_id"], label)
 
     runner.apply_batches(complete, "completed_runs", table, upsert, "update")
     return table
 
 
-def _with_closing_lines(complete_runs: DataFrame, arrivals: Table) -> DataFrame:
-    days = F.sequence(day_number(F.col("first_day")), day_number(F.col("last_day")))
-    runs = Lookup.of(complete_runs, matches="line_count", days=F.array_distinct(F.flatten(F.collect_set(days))))
-    on_those_days = arrivals.read().where(day_number(F.col("arrival_day")).isin(list(runs.measures["days"])))
-    numbered = with_totals_before(
-        runs.join_to(on_those_days, ["run_id"]), ["run_id"], ["received_at", "line_id"], earlier=F.lit(1)
+def _with_closing_lines(complete_runs: DataFrame, arrivals: Table, table: DayTable) -> DataFrame:
+    """More lines can only close a run earlier, so those after a stored closing line are not looked at."""
+    start_day = utc_day(F.unix_seconds("started_at"))
+    complete_runs, started = materialize_and_measure(complete_runs, days=F.collect_set(start_day))
+    closed_at = F.timestamp_micros(F.unix_micros("started_at") + F.col("elapsed_micros"))
+    last_day = F.coalesce(utc_day(F.unix_seconds(closed_at)), "last_day")
+    days = F.sequence(day_number(F.col("first_day")), day_number(last_day))
+    runs = Lookup.of(
+        complete_runs.join(table.read_days(started["days"]).select("run_id", "elapsed_micros"), "run_id", "left"),
+        matches="line_count",
+        days=F.array_distinct(F.flatten(F.collect_set(days))),
     )
+    on_those_days = arrivals.read().where(day_number(F.col("arrival_day")).isin(list(runs.measures["days"])))
+    contenders = runs.join_to(on_those_days, ["run_id"], where=closed_at.isNull() | (F.col("received_at") <= closed_at))
+    numbered = with_totals_before(contenders, ["run_id"], ["received_at", "line_id"], earlier=F.lit(1))
     return numbered.where(F.col("earlier") + 1 == F.col("expected_lines")).select(
         "run_id",
         "sender",
         "expected_lines",
         F.col("line_id").alias("closing_line_id"),
         (F.unix_micros("received_at") - F.unix_micros("started_at")).alias("elapsed_micros"),
-        utc_day(F.unix_seconds("started_at")).alias("dt"),
+        start_day.alias("dt"),
     )

@@ -75,7 +75,7 @@ def stop_after_renames(allowed: int):
     def failing_move(folder, source, target):
         if next(calls) >= allowed:
             raise OSError("stopped for the test")
-        move(folder, source, target)
+        return move(folder, source, target)
 
     with patch.object(Folder, "move", failing_move), pytest.raises(Exception, match="stopped for the test"):
         yield

@@ -98,6 +98,7 @@ def test_ingest_resumes_without_losing_or_doubling_a_line(spark, tmp_path, renam
     with stop_after_renames(renames):
         ingest.ingest_landed_lines(spark, str(landing), target, files_per_batch=1)
     (landing / "3.txt").write_text("years late 2019-1-1\n")
+    os.utime(landing / "3.txt", (1_546_300_800, 1_546_300_800))
     stored = ingest.ingest_landed_lines(spark, str(landing), target, files_per_batch=1).read_with_quarantine()
     expected = [("2024/03/02", "b 2024-03-02"), ("2019/01/01", "years late 2019-1-1"), ("quarantine", "")]
     assert_rows(stored, [("2024/03/01", "a 2024-03-01")] * 2 + expected)

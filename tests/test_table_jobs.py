@@ -9,7 +9,7 @@ from tests.comparing import assert_rows
 from tests.helpers import data_files, frame, purchase, purchases_of, stop_after_renames
 from tillworks.functions.lines import purchase_as_line
 from tillworks.jobs import deliveries, loading, upkeep
-from tillworks.schemas import GEO_LOCATIONS, PURCHASE_LINES, PURCHASES
+from tillworks.schemas import GEO_LOCATIONS, LINE_FIELDS, PURCHASE_LINES, PURCHASES
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.day_folders import DayFolders
 from tillworks.sources.tables import DayTable, Table
@@ -111,6 +111,13 @@ def test_a_run_deletes_replaced_files_only_if_it_wrote_them_all(spark, table, tm
     assert len(dropped) == 2 and data_files(aside) == dropped
 
 
+def test_rows_are_not_lost_silently_when_a_second_writer_gets_in_the_way(spark, table):
+    with pytest.raises(OSError, match="another writer"), table.change() as change:
+        purchases_of(spark, [FIRST]).write.parquet(change.stage.path("rows"))
+        change.install["rows"] = "dt=2024-03-01"
+    assert change.stage.exists("rows")
+
+
 @pytest.mark.parametrize("renames", [1, 4, 6])
 def test_each_arrival_day_is_added_to_the_totals_once(spark, tmp_path, renames):
     totals = DayTable(spark, tmp_path, upkeep.PRODUCT_TOTALS)
@@ -144,9 +151,9 @@ def test_validation_stores_good_lines_bad_lines_and_a_summary(spark, odd_dir, tm
     good = "Kettle,20,2024-03-09 12:00:00+0000,HOME,::1"
     lines = feed_of(spark, [good, good.replace("20,", "x,").replace("HOME", "home"), ""])
     deliveries.validate_feed(lines, Dataset(spark, odd_dir).product_catalog, str(tmp_path))
-    tables = ("valid", "quarantine", "summary")
+    tables = ("lines/verdict=valid", "lines/verdict=quarantine", "summary")
     valid, quarantine, summary = (spark.read.parquet(f"{tmp_path}/{name}") for name in tables)
-    assert_rows(valid, [(0, "Kettle", 20.0, "2024-03-09 12:00:00+0000", "HOME", "::1")])
+    assert_rows(valid.select("line_id", *LINE_FIELDS), [(0, "Kettle", 20.0, "2024-03-09 12:00:00+0000", "HOME", "::1")])
     assert quarantine.where("line_id = 1").first().failed_rules == ["price_ok", "category_ok"]
     failures = dict(fields_ok=1, price_ok=2, time_ok=1, recent_ok=1, category_ok=2, ip_ok=1, is_valid=2)
     assert_rows(summary, [(rule, 3, failed) for rule, failed in failures.items()])

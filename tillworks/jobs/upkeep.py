@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import count_and_spend, summed
 from tillworks.functions.times import utc_day, written_day
+from tillworks.operators.columns import with_column_once
 from tillworks.operators.feed import complete_lines, with_event_day
-from tillworks.sources.tables import DayTable
+from tillworks.sources.tables import DayTable, spread_by_day
 from tillworks.workspace import materialize_and_measure, unique_name
 
 ARCHIVED_TOTALS = "dt STRING, category STRING, purchase_count BIGINT, spend DOUBLE"
@@ -21,23 +22,21 @@ _PRODUCT_DAY = ("dt", "category", "product_name")
 def refile_misfiled(table: DayTable) -> DataFrame:
     """Move purchases into the partition of the date written in their well-formed ``purchase_dt``.
 
-    Only days that lose or gain rows are rewritten, all in one change. Returns how many ``rows``
-    went from each ``dt`` to each ``right_day``.
+    Only days that lose or gain rows are rewritten, all in one change, and only the rows that move are
+    shuffled. Returns how many ``rows`` went from each ``dt`` to each ``right_day``.
     """
     table.recover()
     right_day = F.coalesce(written_day(F.col("purchase_dt")), F.col("dt"))
-    moves, days = materialize_and_measure(
-        table.read()
-        .groupBy("dt", right_day.alias("right_day"))
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("dt") != F.col("right_day")),
-        losing=F.collect_set("dt"),
-        gaining=F.collect_set("right_day"),
+    rows = with_column_once(table.read(), "right_day", right_day)
+    is_misfiled = F.col("dt") != F.col("right_day")
+    misfiled, days = materialize_and_measure(
+        rows.where(is_misfiled), losing=F.collect_set("dt"), gaining=F.collect_set("right_day")
     )
-    touched = {*days["losing"], *days["gaining"]}
-    if touched:
-        table.replace_days(table.read_days(touched).withColumn("dt", right_day), touched)
-    return moves
+    if touched := {*days["losing"], *days["gaining"]}:
+        staying = rows.where(F.col("dt").isin(touched) & ~is_misfiled)
+        moving = spread_by_day(misfiled.withColumn("dt", F.col("right_day")))
+        table.replace_days(staying.unionByName(moving), touched, shuffle=False)
+    return misfiled.groupBy("dt", "right_day").agg(F.count("*").alias("rows"))
 
 
 def expire_days(table: DayTable, archive: DayTable, first_day_kept: str) -> list[str]:

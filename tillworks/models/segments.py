@@ -11,7 +11,7 @@ from tillworks.operators.purchases import with_buyer
 from tillworks.operators.ranking import top_overall
 from tillworks.workspace import materialize, materialize_and_measure
 
-_PROFILES_PER_TASK = 500_000
+_PROFILES_PER_TASK = 50_000
 _ATTEMPTS = 10
 
 

@@ -39,7 +39,7 @@ def check_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def failed_rules() -> Column:
     """The names of the rules that a checked line breaks."""
-    return F.array_compact(F.array(*(F.when(~F.col(rule), rule) for rule in RULES)))
+    return F.array_remove(F.array(*(F.when(F.col(rule), "").otherwise(rule) for rule in RULES)), "")
 
 
 def failures_per_rule(checked: DataFrame) -> DataFrame:

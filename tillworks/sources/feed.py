@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillworks.sources.storage import Folder
@@ -16,16 +17,21 @@ _LARGEST_REPLAY_FILE = 64 * 1024 * 1024
 _LEAST_REPLAY_BATCHES = 3
 
 
+def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark passes over a file whose modification time is a week behind the newest.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_line_stream(spark: SparkSession, landing: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The lines of the text files that appear in a folder, in the column ``line``."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(landing).toDF("line")
+    return _file_stream(spark, files_per_batch).text(landing).toDF("line")
 
 
 def read_record_stream(
     spark: SparkSession, landing: str, schema: StructType | str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, oldest file first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return _file_stream(spark, files_per_batch).schema(schema).parquet(landing)
 
 
 @dataclass(frozen=True)

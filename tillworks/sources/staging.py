@@ -95,5 +95,8 @@ class StagedFolder(Folder):
 
     def _carry_out(self, record: str, plan: dict) -> None:
         self.move_all(plan["retire"])
-        self.move_all(plan["install"])
+        for staged in self.move_all(plan["install"]):
+            # After a stop the target is there because the move was made, and then the source is gone.
+            if self.exists(staged):
+                raise OSError(f"another writer has made {self.path(plan['install'][staged])}")
         self.move_all({f"{_PENDING}/{record}": f"{_APPLIED}/{record}"})

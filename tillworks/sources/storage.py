@@ -51,23 +51,26 @@ class Folder:
         """The size of everything at this location."""
         return self._files.getContentSummary(self._hadoop_path("")).getLength()
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or folder into an existing folder. Does nothing if the target is there already."""
+    def move(self, source: str, target: str) -> bool:
+        """Rename a file or folder into an existing folder; false, and no change, if the target is there."""
         target_path = self._hadoop_path(target)
-        if not self._files.exists(target_path) and not self._files.rename(self._hadoop_path(source), target_path):
+        if self._files.exists(target_path):
+            return False
+        if not self._files.rename(self._hadoop_path(source), target_path):
             raise OSError(f"cannot move {self.path(source)} to {self.path(target)}")
+        return True
 
-    def move_all(self, targets: Mapping[str, str]) -> None:
-        """Move each source to its target, making folders as needed. After a stop it can be repeated."""
+    def move_all(self, targets: Mapping[str, str]) -> list[str]:
+        """Move each source to its target, making folders as needed; return those whose target was there."""
         for folder in {dirname(target) for target in targets.values()}:
             self._files.mkdirs(self._hadoop_path(folder))
         threads = min(len(targets) // _RENAMES_PER_THREAD, _MAX_THREADS)
         if threads > 1:
             with ThreadPoolExecutor(threads) as pool:
-                list(pool.map(self.move, targets.keys(), targets.values()))
+                moved = list(pool.map(self.move, targets.keys(), targets.values()))
         else:
-            for source, target in targets.items():
-                self.move(source, target)
+            moved = [self.move(source, target) for source, target in targets.items()]
+        return [source for source, was_moved in zip(targets, moved) if not was_moved]
 
     def set_modified(self, relative: str, epoch_millis: int) -> None:
         """Set a file's modification time; fails on stores that would silently ignore it."""

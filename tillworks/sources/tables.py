@@ -14,9 +14,9 @@ from tillworks.workspace import materialize, materialize_and_measure
 _ROWS = "rows"
 
 
-def store(rows: DataFrame, location: str) -> DataFrame:
+def store(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
     """Write a new table that is never changed, and read it back; fails if the location exists."""
-    rows.write.parquet(location)
+    rows.write.partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -25,6 +25,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def spread_by_day(rows: DataFrame) -> DataFrame:
+    """Shuffle rows for writing: a small day gets one file, and a large one is split over many tasks."""
+    return rows.hint("rebalance", "dt")
+
+
 class _ParquetFolder(StagedFolder):
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
         super().__init__(spark, location)
@@ -71,7 +76,10 @@ class Table(_ParquetFolder):
 
 
 class DayTable(_ParquetFolder):
-    """A table partitioned by ``dt``. A change touches only the folders of the days it names."""
+    """A table partitioned by ``dt``. A change touches only the folders of the days it names.
+
+    Rows are written through `spread_by_day`. Pass ``shuffle=False`` for rows that lie by day already.
+    """
 
     def days(self) -> list[str]:
         """The days that have a partition, in order."""
@@ -89,13 +97,15 @@ class DayTable(_ParquetFolder):
         """The rows from the first to the last day, both included."""
         return self.read_days(day for day in self.days() if first_day <= day <= last_day)
 
-    def append(self, rows: DataFrame, label: str | None = None, sources: Iterable[str] = ()) -> None:
+    def append(
+        self, rows: DataFrame, label: str | None = None, sources: Iterable[str] = (), shuffle: bool = True
+    ) -> None:
         """Add ``rows`` to their days as new files; existing files stay as they are."""
         self.recover()
         present = set(self.days())
         with self.change(label) as change:
             change.sources = sorted(sources)
-            for day in self._stage(rows, change):
+            for day in self._stage(rows, change, shuffle):
                 if day in present:
                     files = change.stage.glob(f"{_ROWS}/dt={day}/*.parquet")
                     change.install |= {str(file): f"dt={day}/{file.name}" for file in files}
@@ -103,13 +113,18 @@ class DayTable(_ParquetFolder):
                     change.install[f"{_ROWS}/dt={day}"] = f"dt={day}"
 
     def replace_days(
-        self, rows: DataFrame, days: Iterable[str] = (), label: str | None = None, sources: Iterable[str] = ()
+        self,
+        rows: DataFrame,
+        days: Iterable[str] = (),
+        label: str | None = None,
+        sources: Iterable[str] = (),
+        shuffle: bool = True,
     ) -> None:
         """Replace the days that ``rows`` have, and drop those of ``days`` that get no row."""
         self.recover()
         with self.change(label) as change:
             change.sources = sorted(sources)
-            written = self._stage(rows, change)
+            written = self._stage(rows, change, shuffle)
             change.retire = [f"dt={day}" for day in sorted({*written, *days} & set(self.days()))]
             change.install = {f"{_ROWS}/dt={day}": f"dt={day}" for day in written}
 
@@ -128,8 +143,8 @@ class DayTable(_ParquetFolder):
         """
         self.recover()
         rows, seen = materialize_and_measure(rows, new=F.collect_set("dt"), old=F.collect_set(stored_day))
-        days = {*seen["new"], *seen["old"]}
-        self.replace_days(self._upserted(self.read_days(days), rows, keys), days, label)
+        if days := {*seen["new"], *seen["old"]}:
+            self.replace_days(self._upserted(self.read_days(days), rows, keys), days, label)
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -137,8 +152,7 @@ class DayTable(_ParquetFolder):
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def _stage(self, rows: DataFrame, change: Change) -> list[str]:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", "dt")
-        self._writer(balanced).partitionBy("dt").parquet(change.stage.path(_ROWS))
+    def _stage(self, rows: DataFrame, change: Change, shuffle: bool) -> list[str]:
+        rows = rows.select(*self.schema.names)
+        self._writer(spread_by_day(rows) if shuffle else rows).partitionBy("dt").parquet(change.stage.path(_ROWS))
         return [folder.name.removeprefix("dt=") for folder in change.stage.glob(f"{_ROWS}/dt=*")]

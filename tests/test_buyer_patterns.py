@@ -52,22 +52,22 @@ def test_page_rank_equals_the_matrix_form(spark):
     assert_rows(found, enumerate(map(float, scores)))
 
 
-@pytest.mark.parametrize("crowd_size", [1, 4, 100])
-def test_rings_are_the_same_however_many_moments_count_as_crowded(spark, crowd_size):
+@pytest.mark.parametrize(("least_moments", "crowd_size"), [(3, 1), (3, 4), (3, 100), (1, 4), (4, 3)])
+def test_rings_are_the_same_however_many_moments_count_as_crowded(spark, least_moments, crowd_size):
     draw = random.Random(4)
     moments = defaultdict(set)
     for group in range(6):
         buyers = [f"10.0.{group}.{host}" for host in range(12)]
-        for moment in range(group + 3):
+        for moment in range(group + 5):
             for buyer in draw.sample(buyers, draw.choice([2, 3, 4, 4, 9, 11])) + ["gateway"] * (group > 3):
                 moments[buyer].add((f"Product {group}", f"2024-03-01 10:00:0{moment}+0000"))
-    links = [(a, b) for a, b in combinations(moments, 2) if len(moments[a] & moments[b]) >= 3]
+    links = [(a, b) for a, b in combinations(moments, 2) if len(moments[a] & moments[b]) >= least_moments]
     ring_of, degree = smallest_reachable(links), Counter(buyer for link in links for buyer in link)
     sizes = Counter(ring_of.values())
     assert len(sizes) > 1
 
     rows = [purchase(name, time=time, ip=buyer) for buyer in moments for name, time in moments[buyer]]
-    found = address_rings(purchases_of(spark, rows * 2), crowd_size=crowd_size)
+    found = address_rings(purchases_of(spark, rows * 2), least_moments, crowd_size)
     assert_rows(found, [(buyer, ring, sizes[ring], degree[buyer]) for buyer, ring in ring_of.items()])
 
 

@@ -40,6 +40,12 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     return scored.select("node", score(base).alias("score"))
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge between ``a`` and ``b`` once in either direction."""
+    a, b = F.col("a"), F.col("b")
+    return edges.select(F.inline(F.array(record(a=a, b=b), record(a=b, b=a))))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between ``a`` and ``b``: each ``node`` with the smallest node of its ``component``.
 
@@ -52,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         # A written table, unlike a checkpoint, also resets the size estimate that each join squares.
         edges = store(edges.distinct(), f"{folder}/step_{step}")
-        ends = edges.select(F.inline(F.array(record(node=high, other=low), record(node=low, other=high))))
+        ends = both_ways(edges.toDF("a", "b")).toDF("node", "other")
         neighbourhoods = Lookup.of(
             ends.groupBy("node").agg(F.min(F.least("node", "other")).alias("least"), F.count("*").alias("degree")),
             matches="degree",

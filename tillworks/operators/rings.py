@@ -3,21 +3,22 @@
 A *moment* is one product at one instant, and two buyers are linked if they share enough moments.
 Buyers are paired only at *quiet* moments, which have a bounded number of them. At *crowded* moments,
 such as a flash sale, buyers who attended exactly the same crowded moments act as one *party*, and
-links within and between parties are counted by multiplying, never listed. The result is exact.
+the links of a party's members are counted by multiplying, never listed. The result is exact.
+
+Both kinds of link end up as *ties*. A tie puts buyer ``a`` into the ring of buyer ``b``, and stands
+for as many of a's links as its column ``links`` says.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.columns import record
-from tillworks.operators.graphs import connected_components
+from tillworks.operators.graphs import both_ways, connected_components
 from tillworks.operators.joins import Lookup
 from tillworks.operators.purchases import with_buyer_and_time
 from tillworks.operators.ranking import top_per_group
 from tillworks.workspace import materialize
 
-_MOMENT = ["product_name", "purchase_seconds"]
-_VISITORS_PER_TILE = 1000
+_VISITORS_PER_TILE = 250
 
 
 def address_rings(purchases: DataFrame, least_moments: int = 3, crowd_size: int = 16) -> DataFrame:
@@ -25,18 +26,19 @@ def address_rings(purchases: DataFrame, least_moments: int = 3, crowd_size: int
 
     A moment with more than ``crowd_size`` buyers is crowded; that changes the plan, not the result.
     """
-    timed = with_buyer_and_time(purchases.where(F.col("product_name").isNotNull()))
-    all_visits = timed.select(F.col("ip_address").alias("visitor"), *_MOMENT)
-    attendance = _shared_moments(all_visits.distinct())
-    # Most visits are alone at their moment. Repeats must go before the join only if it is a shuffle.
-    candidates = all_visits if attendance.fits_in_memory else all_visits.distinct()
-    visits = materialize(attendance.join_to(candidates, _MOMENT).distinct())
+    visits, most_visitors = _shared_visits(purchases)
     is_crowded = F.col("visitors") > crowd_size
-    quiet_pairs = _meetings(visits.where(~is_crowded))
-    if (attendance.measures["most_visitors"] or 0) > crowd_size:
-        ties = _ties_with_crowds(quiet_pairs, visits.where(is_crowded), least_moments)
+    quiet = visits.where(~is_crowded)
+    quiet_pairs = (
+        _meetings(quiet, quiet)
+        .where(F.col("host.visitor") < F.col("guest.visitor"))
+        .groupBy(F.col("host.visitor").alias("a"), F.col("guest.visitor").alias("b"))
+        .agg(F.count("*").alias("quiet_moments"))
+    )
+    if most_visitors > crowd_size:
+        ties = _Parties(visits.where(is_crowded), least_moments).ties(quiet_pairs)
     else:
-        ties = _ties_of_pairs(quiet_pairs.where(F.col("meetings") >= least_moments))
+        ties = _ties_of_pairs(quiet_pairs.where(F.col("quiet_moments") >= least_moments))
     ties = materialize(ties)
 
     members = connected_components(ties).toDF("ip_address", "ring_id")
@@ -45,110 +47,118 @@ def address_rings(purchases: DataFrame, least_moments: int = 3, crowd_size: int
     return sizes.join_to(members, ["ring_id"]).join(link_counts, "ip_address")
 
 
-def _shared_moments(visits: DataFrame) -> Lookup:
-    """The number of ``visitors`` of each moment that has more than one."""
-    counts = visits.groupBy(*_MOMENT).agg(F.count("*").alias("visitors")).where(F.col("visitors") > 1)
-    return Lookup.of(counts, matches="visitors", most_visitors=F.max("visitors"))
-
-
-def _meetings(visits: DataFrame) -> DataFrame:
-    """How often visitors ``a`` < ``b`` meet. A large moment is joined in tiles, by many tasks."""
-    tiles = F.ceil(F.col("visitors") / _VISITORS_PER_TILE)
-    left = visits.select(*_MOMENT, F.col("visitor").alias("a"), F.pmod(F.xxhash64("visitor"), tiles).alias("tile"))
-    right = visits.select(
-        *_MOMENT, F.col("visitor").alias("b"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    )
-    pairs = left.join(right, [*_MOMENT, "tile"]).where(F.col("a") < F.col("b"))
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("meetings"))
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    return pairs.select(F.inline(F.array(record(a=a, b=b), record(a=b, b=a))))
-
-
-def _ties_of_pairs(pairs: DataFrame) -> DataFrame:
-    """A *tie* puts buyer ``a`` in the ring of buyer ``b``, and stands for ``links`` of a's links."""
-    return _both_ways(pairs).withColumn("links", F.lit(1).cast("bigint"))
-
-
-def _ties_with_crowds(quiet_pairs: DataFrame, crowd_visits: DataFrame, least_moments: int) -> DataFrame:
-    """The ties of all links, given the meetings at quiet moments and the visits to crowded ones."""
-    parties = Lookup.of(_parties(crowd_visits))
-    leaders = parties.rows.where(F.col("visitor") == F.col("party.leader"))
-    party_visits = materialize(crowd_visits.join(leaders, "visitor").select(F.col("party").alias("visitor"), *_MOMENT))
-
-    pairs = quiet_pairs
-    for end in ("a", "b"):
-        pairs = parties.join_to(pairs.withColumn("visitor", F.col(end)), ["visitor"], "left")
-        pairs = pairs.withColumnRenamed("party", f"party_{end}")
-    both_attend = F.col("party_a").isNotNull() & F.col("party_b").isNotNull()
-    pairs = materialize(
-        pairs.select(
-            *quiet_pairs.columns,
-            F.when(both_attend, F.least("party_a", "party_b")).alias("fewer"),
-            F.when(both_attend, F.greatest("party_a", "party_b")).alias("more"),
-        )
+def _shared_visits(purchases: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``visitor`` of a numbered ``moment`` with several ``visitors``, and the most that one has."""
+    product_and_instant = ["product_name", "purchase_seconds"]
+    timed = with_buyer_and_time(purchases.where(F.col("product_name").isNotNull()))
+    visits = timed.select(F.col("ip_address").alias("visitor"), *product_and_instant)
+    moments = Lookup.of(
+        visits.distinct()
+        .groupBy(*product_and_instant)
+        .agg(F.count("*").alias("visitors"))
+        .where(F.col("visitors") > 1)
+        .withColumn("moment", F.monotonically_increasing_id()),
+        matches="visitors",
+        most=F.max("visitors"),
     )
-    candidates = _likely_party_pairs(party_visits, least_moments).union(pairs.select("fewer", "more").dropna())
-    in_common = Lookup.of(_moments_in_common(candidates.distinct(), party_visits))
-
-    crowded = F.coalesce("in_common", F.lit(0))
-    needs_quiet_moments = (crowded < least_moments) & (crowded + F.col("meetings") >= least_moments)
-    single_links = in_common.join_to(pairs, ["fewer", "more"], "left").where(needs_quiet_moments)
-    linked_parties = in_common.rows.where((crowded >= least_moments) & (F.col("fewer") != F.col("more")))
-    party_links = _both_ways(linked_parties.select(F.col("fewer").alias("a"), F.col("more").alias("b")))
-    return _ties_of_pairs(single_links).unionByName(_ties_of_parties(parties.rows, party_links, least_moments))
-
-
-def _parties(crowd_visits: DataFrame) -> DataFrame:
-    """Each ``visitor`` with its ``party``: the number of ``moments``, a ``leader`` and the ``size``.
-
-    Sets of moments are told apart by a 128-bit fingerprint, so that none has to be collected.
-    """
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *_MOMENT)).alias(f"half_{seed}") for seed in (0, 1)]
-    attended = materialize(crowd_visits.groupBy("visitor").agg(F.count("*").alias("moments"), *halves))
-    fingerprint = attended.columns[1:]
-    groups = attended.groupBy(*fingerprint).agg(F.min("visitor").alias("leader"), F.count("*").alias("size"))
-    members = Lookup.of(groups, matches="size").join_to(attended, fingerprint)
-    return members.select("visitor", F.struct("moments", "leader", "size").alias("party"))
+    # Most visits are alone at their moment. Repeats must go before the join only if it is a shuffle.
+    shared = moments.join_to(visits if moments.fits_in_memory else visits.distinct(), product_and_instant)
+    return materialize(shared.select("visitor", "moment", "visitors").distinct()), moments.measures["most"] or 0
 
 
-def _likely_party_pairs(party_visits: DataFrame, least_moments: int) -> DataFrame:
-    """Pairs of parties, ``fewer`` < ``more``, among which are all that share ``least_moments``.
+def _meetings(hosts: DataFrame, guests: DataFrame) -> DataFrame:
+    """Visits to one moment side by side, as the structs ``host`` and ``guest``.
 
-    This is prefix filtering: such parties still meet after each has given up its busiest
-    ``least_moments - 1`` moments, so the busiest moments of all produce no pairs.
+    A large moment is joined in tiles. The number of tasks is fixed, because adaptive execution would
+    size them by the join's input, which is far smaller than its output.
     """
-    frequent = party_visits.where(F.col("visitor.moments") >= least_moments)
-    visits = _shared_moments(frequent).join_to(frequent, _MOMENT)
-    busiest = top_per_group(visits, ["visitor"], [F.desc("visitors"), *_MOMENT], least_moments - 1)
-    meetings = _meetings(materialize(visits.join(busiest, ["visitor", *_MOMENT], "anti")))
-    return meetings.select(F.col("a").alias("fewer"), F.col("b").alias("more"))
-
-
-def _moments_in_common(party_pairs: DataFrame, party_visits: DataFrame) -> DataFrame:
-    """Count each pair's common moments, going through those of the party that has ``fewer``."""
-    return (
-        materialize(party_pairs)
-        .join(party_visits.withColumnRenamed("visitor", "fewer"), "fewer")
-        .join(party_visits.withColumnRenamed("visitor", "more"), ["more", *_MOMENT], "semi")
-        .groupBy("fewer", "more")
-        .agg(F.count("*").alias("in_common"))
-    )
+    tasks = int(hosts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles, keys = F.ceil(F.col("visitors") / _VISITORS_PER_TILE), ["moment", "tile"]
+    own_tile, every_tile = F.pmod(F.xxhash64("visitor"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    left = hosts.select("moment", F.struct("*").alias("host"), own_tile.alias("tile"))
+    right = guests.select("moment", F.struct("*").alias("guest"), every_tile.alias("tile"))
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
 
 
-def _ties_of_parties(members: DataFrame, party_links: DataFrame, least_moments: int) -> DataFrame:
-    """Ties of the members of linked parties to their leaders, and between those leaders."""
+def _ties_of_pairs(pairs: DataFrame) -> DataFrame:
+    return both_ways(pairs).withColumn("links", F.lit(1).cast("bigint"))
+
+
+class _Parties:
+    """The visitors of crowded moments, grouped by the set of those that they attended."""
+
+    def __init__(self, crowd_visits: DataFrame, least_moments: int):
+        self._least = least_moments
+        # Sets of moments are told apart by a 128-bit fingerprint, so that none has to be collected.
+        halves = [F.bit_xor(F.xxhash64("moment", F.lit(seed))).alias(f"half_{seed}") for seed in (0, 1)]
+        attended = materialize(crowd_visits.groupBy("visitor").agg(F.count("*").alias("moments"), *halves))
+        fingerprint = attended.columns[1:]
+        groups = attended.groupBy(*fingerprint).agg(F.min("visitor").alias("leader"), F.count("*").alias("size"))
+        self._parties = Lookup.of(groups.withColumn("party", F.monotonically_increasing_id()), matches="size")
+        members = self._parties.join_to(attended, fingerprint).select("visitor", "party", "moments", "leader", "size")
+        self._members = Lookup.of(members, matches="moments")
+        self._visits = materialize(
+            self._members.join_to(crowd_visits, ["visitor"])
+            .where(F.col("visitor") == F.col("leader"))
+            .select(F.col("party").alias("visitor"), "moment", "moments")
+        )
 
-    def tie(a: str, b: str, links: Column) -> list[Column]:
-        return [F.col(a).alias("a"), F.col(b).alias("b"), links.cast("bigint").alias("links")]
+    def ties(self, quiet_pairs: DataFrame) -> DataFrame:
+        """The ties of all links: those that need quiet moments, and those that crowded ones make alone."""
+        links = self._parties.join_to(both_ways(materialize(self._linked_parties())).toDF("a", "party"), ["party"])
+        outside = Lookup.of(links.groupBy(F.col("a").alias("party")).agg(F.sum("size").alias("outside")))
+        inside = F.when(F.col("moments") >= self._least, F.col("size") - 1).otherwise(0)
+        members_to_leaders = (
+            outside.join_to(self._members.rows, ["party"], "left")
+            .select("visitor", "leader", (inside + F.coalesce("outside", F.lit(0))).alias("links"))
+            .where(F.col("links") > 0)
+        )
+        to_other_leader = links.select(F.col("a").alias("party"), F.col("leader").alias("other_leader"))
+        between_leaders = self._parties.join_to(to_other_leader, ["party"]).select("leader", "other_leader", F.lit(0))
+        between_leaders = between_leaders.where(F.col("leader") < F.col("other_leader"))
+        return _ties_of_pairs(self._linked_by_quiet(quiet_pairs)).union(members_to_leaders).union(between_leaders)
+
+    def _linked_parties(self) -> DataFrame:
+        """The parties ``a`` and ``b`` that share enough crowded moments.
+
+        Each party sets aside its busiest moments, one fewer than a link needs. Linked parties still
+        meet at a moment that one of them has kept, so the busiest moments of all make no pairs; what
+        both have set aside is counted on top.
+        """
+        frequent = self._visits.where(F.col("moments") >= self._least).drop("moments")
+        attendance = Lookup.of(frequent.groupBy("moment").agg(F.count("*").alias("visitors")), matches="visitors")
+        visits = attendance.join_to(frequent, ["moment"])
+        busiest = top_per_group(visits, ["visitor"], [F.desc("visitors"), "moment"], self._least - 1)
+        aside = Lookup.of(busiest.groupBy("visitor").agg(F.collect_list("moment").alias("aside")))
+        is_kept = F.col("aside").isNull() | ~F.array_contains("aside", F.col("moment"))
+        visits = aside.join_to(visits, ["visitor"], "left").withColumn("is_kept", is_kept)
+
+        host, guest = F.col("host.visitor"), F.col("guest.visitor")
+        in_both = [F.array_contains("guest.aside", F.col("host.aside")[n]).cast("int") for n in range(self._least - 1)]
+        return (
+            _meetings(visits.where("is_kept"), visits)
+            .where((host < guest) | ~F.col("guest.is_kept"))
+            .groupBy(F.least(host, guest).alias("a"), F.greatest(host, guest).alias("b"))
+            .agg((F.count("*") + F.max(sum(in_both, F.lit(0)))).alias("shared"))
+            .where(F.col("shared") >= self._least)
+        )
 
-    outside = Lookup.of(party_links.groupBy(F.col("a").alias("party")).agg(F.sum("b.size").alias("outside")))
-    inside = F.when(F.col("party.moments") >= least_moments, F.col("party.size") - 1).otherwise(0)
-    to_leaders = (
-        outside.join_to(members, ["party"], "left")
-        .select(*tie("visitor", "party.leader", inside + F.coalesce("outside", F.lit(0))))
-        .where(F.col("links") > 0)
-    )
-    return to_leaders.unionByName(party_links.select(*tie("a.leader", "b.leader", F.lit(0))))
+    def _linked_by_quiet(self, quiet_pairs: DataFrame) -> DataFrame:
+        """The pairs of buyers that share enough moments only if their quiet ones are counted."""
+        pairs = quiet_pairs
+        for end in ("a", "b"):
+            with_party = self._members.join_to(pairs.withColumn("visitor", F.col(end)), ["visitor"], "left")
+            pairs = with_party.select(*pairs.columns, F.struct("moments", "party").alias(f"party_{end}"))
+        # Common moments are looked up from the party that has fewer, so a gateway's are never gone through.
+        fewer, more = F.least("party_a", "party_b")["party"], F.greatest("party_a", "party_b")["party"]
+        pairs = materialize(pairs.select(*quiet_pairs.columns, fewer.alias("fewer"), more.alias("more")))
+        in_common = Lookup.of(
+            materialize(pairs.select("fewer", "more").dropna().distinct())
+            .join(self._visits.withColumnRenamed("visitor", "fewer"), "fewer")
+            .join(self._visits.withColumnRenamed("visitor", "more"), ["more", "moment"], "semi")
+            .groupBy("fewer", "more")
+            .agg(F.count("*").alias("crowded_moments"))
+        )
+        crowded = F.coalesce("crowded_moments", F.lit(0))
+        needs_quiet = (crowded < self._least) & (crowded + F.col("quiet_moments") >= self._least)
+        return in_common.join_to(pairs, ["fewer", "more"], "left").where(needs_quiet)

@@ -4,11 +4,11 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import schemas
-from tillworks.jobs import loading, upkeep
+from tillworks.jobs import deliveries, loading, upkeep
 from tillworks.jobs.reporting import ReportingSettings, run_reporting
 from tillworks.operators.countries import CountryLookup
 from tillworks.operators.release_files import blocks_of_file, parse_location_lines
@@ -30,7 +30,7 @@ def _countries(data: Dataset) -> CountryLookup:
     return CountryLookup(data.ip_blocks, data.geo_locations)
 
 
-def _announcements(data: Dataset):
+def _announcements(data: Dataset) -> DataFrame:
     return read_record_stream(data.spark, data.location("feed_runs"), schemas.FEED_RUNS)
 
 
@@ -83,9 +83,34 @@ def compact(spark: SparkSession, folders: str) -> None:
     print(f"compacted {len(DayFolders(spark, folders).compact())} folders")
 
 
+def validate(spark: SparkSession, data: str, target: str) -> None:
+    """Sort the feed in DATA into valid and quarantined lines in TARGET, and show the failures per rule."""
+    inputs = Dataset(spark, data)
+    deliveries.validate_feed(inputs.purchase_lines, inputs.product_catalog, target)
+    spark.read.parquet(f"{target}/summary").show()
+
+
+def load_catalog(spark: SparkSession, catalog: str, target: str) -> None:
+    """Store the products and categories of the CSV file CATALOG in TARGET."""
+    print(f"stored {deliveries.load_catalog(spark, catalog, target).count()} products")
+
+
+def build_lookup(spark: SparkSession, blocks: str, locations: str, target: str) -> None:
+    """Store the delivered text files BLOCKS and LOCATIONS as a lookup table in TARGET."""
+    ranges = deliveries.build_lookup(read_numbered_lines(spark, blocks), read_numbered_lines(spark, locations), target)
+    print(f"stored {ranges.count()} ranges")
+
+
+def update_locations(spark: SparkSession, table: str, locations: str, target: str) -> None:
+    """Merge the delivered text file LOCATIONS into the country TABLE; keep the release in TARGET."""
+    countries = Table(spark, table, schemas.GEO_LOCATIONS)
+    merged = deliveries.upsert_locations(countries, read_numbered_lines(spark, locations), target)
+    merged.groupBy("change_kind").count().show()
+
+
 def migrate(spark: SparkSession, folders: str, table: str) -> None:
     """Convert day FOLDERS of dumped purchases into a Parquet TABLE partitioned by day."""
-    loading.migrate_day_folders(DayFolders(spark, folders), DayTable(spark, table, loading.MIGRATED_PURCHASES))
+    loading.migrate_day_folders(DayFolders(spark, folders), DayTable(spark, table, schemas.PURCHASES))
 
 
 def load_day(spark: SparkSession, table: str, day: str, arrivals: str) -> None:
@@ -112,7 +137,7 @@ def expire(spark: SparkSession, table: str, archive: str, keep_from: str) -> Non
     """Total the days of the purchases TABLE before KEEP_FROM into ARCHIVE, and drop them."""
     purchases = DayTable(spark, table, schemas.PURCHASES)
     days = upkeep.expire_days(purchases, DayTable(spark, archive, upkeep.ARCHIVED_TOTALS), keep_from)
-    print(f"dropped {len(days)} days; their files are kept in {purchases.path(REPLACED)}")
+    print(f"dropped {len(days)} days; to erase their files, empty {purchases.path(REPLACED)}")
 
 
 def update_totals(spark: SparkSession, table: str, data: str) -> None:
@@ -134,7 +159,11 @@ def stream(spark: SparkSession, job: str, data: str, target: str, interval: str
         print(f"keeping {start(runner, lines, *needs(inputs)).location}")
 
 
-COMMANDS = (query, report, ingest, compact, migrate, load_day, merge, refile, expire, update_totals, stream)
+COMMANDS = (
+    *(query, report, ingest, compact, stream),
+    *(validate, load_catalog, build_lookup, update_locations),
+    *(migrate, load_day, merge, refile, expire, update_totals),
+)
 
 
 def _add_command(commands, command: Callable) -> None:

@@ -3,6 +3,8 @@
 No result depends on the session's time zone or parser policy. Malformed text gives null.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,5 +63,9 @@ def day_number(day: Column) -> Column:
 
 def week_start(day: Column) -> Column:
     """The Monday on or before a day, as a date."""
-    date = day.cast("date")
-    return F.date_sub(date, F.weekday(date))
+    return F.date_sub(day.cast("date"), F.weekday(day.cast("date")))
+
+
+def checked_day(day: str) -> str:
+    """A day that a caller gave, as ``yyyy-MM-dd``. Days are compared as text, so any other form is an error."""
+    return date.fromisoformat(day).isoformat()

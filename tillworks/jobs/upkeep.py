@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import count_and_spend, summed
-from tillworks.functions.times import utc_day, written_day
+from tillworks.functions.times import checked_day, utc_day, written_day
 from tillworks.operators.columns import with_column_once
 from tillworks.operators.feed import complete_lines, with_event_day
 from tillworks.sources.tables import DayTable, spread_by_day
@@ -46,7 +46,7 @@ def expire_days(table: DayTable, archive: DayTable, first_day_kept: str) -> list
     the two steps counts nothing twice, and late purchases of an expired day add to its totals.
     """
     table.recover()
-    expired = [day for day in table.days() if day < first_day_kept]
+    expired = [day for day in table.days() if day < checked_day(first_day_kept)]
     if not expired:
         return []
     rows = table.read_days(expired)

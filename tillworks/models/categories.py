@@ -30,9 +30,8 @@ def _terms(name: Column | str) -> Column:
     return F.array_distinct(F.concat(words, shapes, runs))
 
 
-def train_category_model(catalog: DataFrame) -> PipelineModel:
-    """Naive Bayes from the ``terms`` of a name to its ``predicted_category``."""
-    names = category_names(catalog)
+def _train(catalog: DataFrame, names: list[str]) -> PipelineModel:
+    """Naive Bayes from the ``terms`` of a product name to its ``predicted_category``, one of ``names``."""
     stages = [
         StringIndexerModel.from_labels(names, inputCol="category", outputCol="label"),
         CountVectorizer(inputCol="terms", outputCol="features"),
@@ -44,10 +43,11 @@ def train_category_model(catalog: DataFrame) -> PipelineModel:
 
 def classify_unlisted(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each sold name that the catalog lacks, with the model's category and the one most often recorded."""
+    names = category_names(catalog)
     listed_names = Lookup.of(catalog.select("product_name").distinct())
     counts = listed_names.join_to(purchases.where(F.col("product_name") != ""), ["product_name"], "anti")
     counts = counts.groupBy("product_name", "category").count()
-    rank = F.when(F.col("category").isin(category_names(catalog)), F.struct(-F.col("count"), "category"))
+    rank = F.when(F.col("category").isin(names), F.struct(-F.col("count"), "category"))
     unlisted = materialize(counts.groupBy("product_name").agg(F.min_by("category", rank).alias("recorded_category")))
-    predicted = train_category_model(catalog).transform(unlisted.withColumn("terms", _terms("product_name")))
+    predicted = _train(catalog, names).transform(unlisted.withColumn("terms", _terms("product_name")))
     return predicted.select("product_name", "predicted_category", "recorded_category")

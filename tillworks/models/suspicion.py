@@ -1,18 +1,16 @@
 """Score addresses by how far their behaviour departs from that of the typical buyer, without labels."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import floor_div, summed
-from tillworks.functions.times import MINUTE, written_hour
-from tillworks.operators.columns import record
-from tillworks.operators.feed import with_purchase_seconds
+from tillworks.functions.times import MINUTE, epoch_seconds, written_hour
+from tillworks.operators.columns import record, with_column_once
 from tillworks.operators.joins import Lookup
 from tillworks.operators.purchases import with_buyer
 from tillworks.workspace import materialize, materialize_and_measure
 
 TRAITS = ("pace", "prices", "hours", "products")
-_AVERAGED_TRAITS = TRAITS[1:]
 # An address's averages start from this many ordinary purchases, so one odd purchase is no alarm.
 _PRIOR_PURCHASES = 10
 # A price of zero, or twenty times off the list price, is as odd as a price gets.
@@ -25,11 +23,12 @@ def score_addresses(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per buyer with a score for each trait, their combined ``score`` and its ``main_reason``.
 
     The traits are how many of its purchases fall into one minute, how far its prices are from the
-    list price, and how rare its local hours and its products are. A trait's score is how far the
-    address lies above the median address, in units of the distance from the median to the 95th
-    percentile; quantiles are used so that the robots themselves do not shift what counts as normal.
+    list price, how rare its local hours are, and how rare or repetitive its products. A trait's score
+    is how far the address lies above the median address, in units of the distance from the median to
+    the 95th percentile; quantiles keep the robots themselves from shifting what counts as normal.
     """
-    addresses = materialize(_traits(with_buyer(purchases), catalog))
+    purchases = with_buyer(purchases)
+    addresses = materialize(_time_traits(purchases).join(_product_traits(purchases, catalog), "ip_address"))
     usual = addresses.agg(*(F.percentile_approx(trait, [0.5, 0.95]).alias(trait) for trait in TRAITS)).first()
 
     def trait_score(trait: str) -> Column:
@@ -48,40 +47,55 @@ def score_addresses(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _traits(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
-    list_prices = Lookup.of(catalog.groupBy("product_name").agg(F.min("price").alias("list_price")))
-    listed = F.col("list_price").isNotNull()
-    facts = list_prices.join_to(purchases, ["product_name"], "left").withColumns(
-        {"hour": written_hour(F.col("purchase_dt")), "product": F.when(listed, F.col("product_name")).otherwise("")}
+def _average(total: Column) -> Column:
+    return F.coalesce(F.sum(total), F.lit(0.0)) / (F.sum("count") + _PRIOR_PURCHASES)
+
+
+def _rarities(facts: DataFrame, key: str) -> Lookup:
+    """Each key's ``shop_share``, and its ``rarity``: how much rarer it is than the average purchase's, as a log."""
+    count = F.col("count")
+    counts, shop = materialize_and_measure(
+        facts.groupBy(key).count().dropna(),
+        purchases=F.sum(count),
+        usual_log_count=F.sum(count * F.log(count)) / F.sum(count),
     )
-    counts = materialize(facts.groupBy("hour", "product").count())
-    facts = _with_excess_surprise(facts, counts, "hour", "hours")
-    facts = _with_excess_surprise(facts, counts, "product", "products")
-    log_gap = F.least(F.abs(F.log(F.try_divide("price", "list_price"))), F.lit(_MAX_LOG_PRICE_GAP))
-    price_oddity = F.when(F.col("price") != F.col("list_price"), log_gap)
-    minute = floor_div(F.col("purchase_seconds"), MINUTE).alias("minute")
-    in_same_minute = F.when(F.col("minute").isNotNull(), F.col("purchase_count")).otherwise(1.0)
-    pace = F.sum(F.col("purchase_count") * in_same_minute) / F.sum("purchase_count")
-    averages = [
-        (F.coalesce(F.sum(trait), F.lit(0.0)) / (F.sum("purchase_count") + _PRIOR_PURCHASES)).alias(trait)
-        for trait in _AVERAGED_TRAITS
-    ]
+    share, rarity = count / F.lit(shop["purchases"]), F.lit(shop["usual_log_count"]) - F.log(count)
+    return Lookup.of(counts.select(key, share.alias("shop_share"), rarity.alias("rarity")))
+
+
+def _time_traits(purchases: DataFrame) -> DataFrame:
+    time, count = F.col("purchase_dt"), F.col("count")
+    facts = with_column_once(purchases, "hour", written_hour(time))
+    in_same_minute = F.when(F.col("minute").isNotNull(), count).otherwise(1.0)
     return (
-        with_purchase_seconds(facts)
-        .withColumn("prices", price_oddity)
-        .groupBy("ip_address", minute)
-        .agg(F.count("*").alias("purchase_count"), *summed(*_AVERAGED_TRAITS))
+        _rarities(facts, "hour")
+        .join_to(facts, ["hour"], "left")
+        .groupBy("ip_address", floor_div(epoch_seconds(time), MINUTE).alias("minute"))
+        .agg(F.count("*").alias("count"), *summed("rarity"))
         .groupBy("ip_address")
-        .agg(*summed("purchase_count"), pace.alias("pace"), *averages)
+        .agg(
+            F.sum(count).alias("purchase_count"),
+            (F.sum(count * in_same_minute) / F.sum(count)).alias("pace"),
+            _average(F.col("rarity")).alias("hours"),
+        )
     )
 
 
-def _with_excess_surprise(facts: DataFrame, counts: DataFrame, key: str, name: str) -> DataFrame:
-    """Add how much rarer a fact's ``key`` is than that of the average purchase, on a log scale."""
-    count = F.col("count")
-    frequencies, typical = materialize_and_measure(
-        counts.where(F.col(key).isNotNull()).groupBy(key).agg(*summed("count")),
-        log_count=F.sum(count * F.log(count)) / F.sum(count),
+def _product_traits(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All unlisted names count as one product, so an address has at most one row per catalog entry."""
+    price, list_price, count = F.col("price"), F.col("list_price"), F.col("count")
+    list_prices = Lookup.of(catalog.groupBy("product_name").agg(F.min("price").alias("list_price")))
+    facts = list_prices.join_to(purchases, ["product_name"], "left")
+    facts = facts.withColumn("product", F.when(list_price.isNotNull(), F.col("product_name")).otherwise(""))
+    log_gap = F.least(F.abs(F.log(F.try_divide(price, list_price))), F.lit(_MAX_LOG_PRICE_GAP))
+    count_by_chance = 1 + F.sum(count).over(Window.partitionBy("ip_address")) * F.col("shop_share")
+    bought = facts.groupBy("ip_address", "product").agg(
+        F.count("*").alias("count"), F.sum(F.when(price != list_price, log_gap)).alias("price_gaps")
+    )
+    return (
+        _rarities(facts, "product")
+        .join_to(bought, ["product"])
+        .withColumn("oddity", F.col("rarity") + F.log(count / count_by_chance))
+        .groupBy("ip_address")
+        .agg(_average(F.col("price_gaps")).alias("prices"), _average(count * F.col("oddity")).alias("products"))
     )
-    surprise = frequencies.select(key, (F.lit(typical["log_count"]) - F.log(count)).alias(name))
-    return Lookup.of(surprise).join_to(facts, [key], "left")

@@ -9,6 +9,8 @@ STARTUP = {
     "spark.ui.enabled": "false",
     # Let Spark clear away its own checkpoints once they are out of use; a stream makes some every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches and iterations build the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.functions.times import checked_day
 from tillworks.operators.joins import join_null_safe
 from tillworks.sources.staging import Change, StagedFolder
 from tillworks.workspace import materialize, materialize_and_measure
@@ -95,7 +96,8 @@ class DayTable(_ParquetFolder):
 
     def read_between(self, first_day: str, last_day: str) -> DataFrame:
         """The rows from the first to the last day, both included."""
-        return self.read_days(day for day in self.days() if first_day <= day <= last_day)
+        first, last = checked_day(first_day), checked_day(last_day)
+        return self.read_days(day for day in self.days() if first <= day <= last)
 
     def append(
         self, rows: DataFrame, label: str | None = None, sources: Iterable[str] = (), shuffle: bool = True

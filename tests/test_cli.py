@@ -58,7 +58,7 @@ def test_commands_on_a_data_folder(spark, tmp_path):
     shutil.copy(tmp_path / "purchase_lines.parquet", landing)
     run("query", "tag_event_dates", data=tmp_path, output=tmp_path / "tags")
     run("validate", data=tmp_path, target=tmp_path / "checked")
-    run("update-totals", table=tmp_path / "totals", data=tmp_path)
+    run("update-totals", table=tmp_path / "totals", data=tmp_path, through="2024-03-25")
     run("stream", "sessions", data=tmp_path / "live", target=tmp_path / "job")
     for table in ("tags", "checked/lines/verdict=valid", "totals", "job/sessions"):
         assert spark.read.parquet(f"{tmp_path}/{table}").count() == 1

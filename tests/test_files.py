@@ -72,7 +72,8 @@ def test_compaction_spreads_a_large_day_of_one_repeated_line(spark, tmp_path):
 
 
 @pytest.mark.parametrize("renames", [0, 1, 6, 14])
-def test_compaction_survives_a_stop(small_files, renames):
+def test_compaction_survives_a_stop_among_parallel_renames(small_files, monkeypatch, renames):
+    monkeypatch.setattr("tillworks.sources.storage._RENAMES_PER_THREAD", 2)
     with stop_after_renames(renames):
         small_files.compact()
     small_files.compact()

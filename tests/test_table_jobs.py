@@ -134,6 +134,14 @@ def test_each_arrival_day_is_added_to_the_totals_once(spark, tmp_path, renames):
     assert data_files(tmp_path / "dt=2024-03-02") == untouched
 
 
+def test_an_unfinished_arrival_day_is_left_for_a_later_run(spark, tmp_path):
+    totals = DayTable(spark, tmp_path, upkeep.PRODUCT_TOTALS)
+    line = as_line(FIRST)
+    assert upkeep.add_arrivals(totals, feed_of(spark, [line], [line]), "2024-03-10") == ["2024-03-10"]
+    assert upkeep.add_arrivals(totals, feed_of(spark, [line], [line, line]), "2024-03-11") == ["2024-03-11"]
+    assert_rows(totals.read().select("purchase_count"), [(3,)])
+
+
 def test_migration_can_be_repeated_and_notices_differing_counts(spark, tmp_path):
     dump = purchases_of(spark, ROWS).withColumn("line", purchase_as_line())
     folders = DayFolders(spark, tmp_path / "old")

@@ -140,11 +140,11 @@ def expire(spark: SparkSession, table: str, archive: str, keep_from: str) -> Non
     print(f"dropped {len(days)} days; to erase their files, empty {purchases.path(REPLACED)}")
 
 
-def update_totals(spark: SparkSession, table: str, data: str) -> None:
-    """Keep a TABLE of daily product totals current from the purchases and the feed in DATA."""
+def update_totals(spark: SparkSession, table: str, data: str, through: str) -> None:
+    """Add the feed in DATA to a TABLE of daily product totals, up to the finished arrival day THROUGH."""
     product_totals, inputs = DayTable(spark, table, upkeep.PRODUCT_TOTALS), Dataset(spark, data)
     upkeep.start_product_totals(product_totals, inputs.purchases)
-    print(f"added {len(upkeep.add_arrivals(product_totals, inputs.purchase_lines))} arrival days")
+    print(f"added {len(upkeep.add_arrivals(product_totals, inputs.purchase_lines, through))} arrival days")
 
 
 def stream(spark: SparkSession, job: str, data: str, target: str, interval: str | None = None) -> None:

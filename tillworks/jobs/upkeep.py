@@ -74,17 +74,18 @@ def start_product_totals(totals: DayTable, purchases: DataFrame) -> None:
         totals.append(purchases.groupBy(*_PRODUCT_DAY).agg(*count_and_spend()), "history")
 
 
-def add_arrivals(totals: DayTable, lines: DataFrame) -> list[str]:
-    """Add the lines of each arrival day to the totals, once; return the arrival days that were new.
+def add_arrivals(totals: DayTable, lines: DataFrame, last_whole_day: str = "9999-12-31") -> list[str]:
+    """Add the lines of each UTC arrival day to the totals, once; return the arrival days that were new.
 
-    Pass whole arrival days: one that has been applied is skipped, even if it has more lines now.
-    The feed is read a single time, and each batch rewrites only the days of its own purchases.
+    A day that has been applied is skipped even if it has more lines now, so on a feed that still grows,
+    name the ``last_whole_day``. The feed is read a single time, and each batch rewrites only the days
+    of its own purchases.
     """
-    arrival = utc_day(F.unix_seconds("received_at")).alias("arrival")
+    arrived = lines.withColumn("arrival", utc_day(F.unix_seconds("received_at")))
     batches, seen = materialize_and_measure(
-        with_event_day(complete_lines(lines))
+        with_event_day(complete_lines(arrived.where(F.col("arrival") <= checked_day(last_whole_day))))
         .where(F.col("dt").isNotNull())
-        .groupBy(arrival, *_PRODUCT_DAY)
+        .groupBy("arrival", *_PRODUCT_DAY)
         .agg(*count_and_spend()),
         days=F.collect_set(F.array("arrival", "dt")),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,9 @@ class Lookup:
     Otherwise the join is a shuffle with salted keys, which adaptive execution may split further.
     """
 
+    share_of_limit: ClassVar[float] = 1.0
+    salts_for_all_keys: ClassVar[int] = SALTS_FOR_ALL_KEYS
+
     rows: DataFrame
     size_bytes: int
     matches: str | None
@@ -57,7 +60,7 @@ class Lookup:
     def fits_in_memory(self) -> bool:
         """Whether every executor may hold a copy."""
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= int(limit) * self.share_of_limit
 
     def join_to(
         self, facts: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
@@ -79,7 +82,7 @@ class Lookup:
         return joined.drop("_salt", *side_keys.values())
 
     def _salted(self, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        fact_salts = side_salts = F.lit(SALTS_FOR_ALL_KEYS)
+        fact_salts = side_salts = F.lit(self.salts_for_all_keys)
         if self.matches:
             is_hot = F.col(self.matches) > HOT_KEY_ROWS
             hot_keys = Lookup.of(self.rows.where(is_hot).select(*keys, F.lit(True).alias("_hot")))
@@ -91,6 +94,17 @@ class Lookup:
         return facts, side.hint("merge")
 
 
+class GrowingLookup(Lookup):
+    """A `Lookup` with up to a row per input row, such as the repeated keys of a table.
+
+    Jobs hold several of these at once, so each may take a quarter of the broadcast limit. Beyond it
+    only the hot keys named by ``matches`` are salted, since the side is too large to copy for every salt.
+    """
+
+    share_of_limit = 0.25
+    salts_for_all_keys = 1
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named ``keys``, null matching null; each key comes out once."""
     right_keys = {key: f"_right_{key}" for key in keys}

@@ -87,10 +87,14 @@ class Folder:
             stream.close()
 
     def write_text(self, relative: str, text: str) -> None:
+        """Create a small text file; fails if it exists."""
+        self.write_bytes(relative, text.encode())
+
+    def write_bytes(self, relative: str, content: bytes) -> None:
         """Create a small file; fails if it exists."""
         stream = self._files.create(self._hadoop_path(relative), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -44,6 +44,31 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def results_of(monkeypatch, module, name: str) -> list:
+    """A list that receives what a function of the module returns from now on, to look at a job's inner steps."""
+    function, results = getattr(module, name), []
+
+    def recording(*arguments, **options):
+        results.append(function(*arguments, **options))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recording)
+    return results
+
+
+@contextmanager
+def unreadable(files):
+    """Blank the given files for the length of a block, so that any job that reads one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.read_bytes() == bytes(len(content))
+        file.write_bytes(content)
+
+
 def data_files(folder) -> dict[str, bytes]:
     """The content of every file that a reader of the folder would see, by relative path."""
     files = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())

@@ -26,7 +26,10 @@ def all_queries() -> dict[str, Query]:
 def equivalent_sql(query: Query) -> str | None:
     """One DuckDB statement over the input tables that gives the query's result; None if there is none."""
     own = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    if not own.is_file():
-        return None
+    return with_definitions(own.read_text(encoding="utf-8")) if own.is_file() else None
+
+
+def with_definitions(sql: str) -> str:
+    """A DuckDB query, preceded by the shared readings of the input tables that it may use."""
     definitions = (resources.files(plans) / "definitions.sql").read_text(encoding="utf-8")
-    return f"{definitions}SELECT * FROM (\n{own.read_text(encoding='utf-8')})"
+    return f"{definitions}SELECT * FROM (\n{sql})"

@@ -33,7 +33,9 @@ def normalize_times(purchases: DataFrame) -> DataFrame:
 
 def deduplicate(purchases: DataFrame) -> DataFrame:
     """One row per distinct purchase, under its earliest day, with the number of its ``copies``."""
-    return purchases.groupBy(*LINE_FIELDS).agg(F.min("dt").alias("dt"), F.count("*").alias("copies"))
+    # The least of dates fits a hash aggregate, where the least of texts would need a sort.
+    earliest = F.min(F.col("dt").cast("date")).cast("string")
+    return purchases.groupBy(*LINE_FIELDS).agg(earliest.alias("dt"), F.count("*").alias("copies"))
 
 
 def absent_from(candidates: DataFrame, purchases: DataFrame) -> DataFrame:

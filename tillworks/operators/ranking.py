@@ -19,11 +19,17 @@ def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered in ``place``.
 
-    Spark plans this as a group limit on both sides of the shuffle, so the largest group sends at
-    most ``limit`` rows from each task.
+    The largest group sends at most ``limit`` rows from each task. Spark arranges that for small limits
+    by itself; for larger ones each task's rows are ranked first.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= limit)
+
+    def first(contenders: DataFrame, *within: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order))
+        return contenders.withColumn("place", place).where(F.col("place") <= limit).drop(*within)
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first(rows.withColumn("_task", F.spark_partition_id()), "_task")
+    return first(rows)
 
 
 def with_totals_before(rows: DataFrame, keys: Sequence[str], order: Order, /, **amounts: Column) -> DataFrame:

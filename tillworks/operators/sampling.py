@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import join_null_safe
+from tillworks.operators.joins import Lookup, join_null_safe
 from tillworks.operators.ranking import top_per_group
 
 _FRACTION_BITS = 53
@@ -15,24 +15,32 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int = 0) -
     Every row gets an exponential waiting time from a hash of its content, and the earliest rows are
     drawn. Equal rows must get independent times. They are grouped, and only the ``size`` earliest
     times of a group are generated: among ``n`` copies the next one is due after a wait of rate ``n``.
+    Only the stratum and a 128-bit hash are shuffled; a second scan fetches the rows that were drawn.
     """
-    copies = F.col("copies")
     # A hash skips nulls, so which columns are null is hashed as well.
-    content = F.xxhash64(F.lit(seed), *rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    content = [*rows.columns, *(F.col(name).isNull() for name in rows.columns)]
+    halves = ["high", "low"]
+    hashed = rows.select(
+        F.col(stratum).alias("stratum"),
+        *(F.xxhash64(F.lit(seed), F.lit(half), *content).alias(half) for half in halves),
+        F.struct("*").alias("row"),
+    )
+    copies = F.col("copies")
 
     def wait_after(earlier_copies: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("content", earlier_copies), 64 - _FRACTION_BITS)
+        bits = F.shiftrightunsigned(F.xxhash64("high", earlier_copies), 64 - _FRACTION_BITS)
         return -F.log((bits + 1) / 2**_FRACTION_BITS) / (copies - earlier_copies)
 
     first, copy = F.lit(0).cast("bigint"), F.col("copy")
     due = F.aggregate(F.sequence(first, copy), F.lit(0.0), lambda time, earlier: time + wait_after(earlier))
     entrants = (
-        rows.groupBy(*rows.columns)
+        hashed.groupBy("stratum", *halves)
         .agg(F.count("*").alias("copies"))
-        .withColumn("content", content)
         .withColumn("copy", F.explode(F.sequence(first, F.least(copies, F.lit(size)) - 1)))
         .withColumn("due", due)
     )
-    drawn = top_per_group(entrants, [stratum], ["due", "content", "copy"], size)
-    weights = rows.groupBy(stratum).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
-    return join_null_safe(drawn, weights, [stratum]).select(*rows.columns, "weight")
+    drawn = top_per_group(entrants, ["stratum"], ["due", *halves, "copy"], size).groupBy("stratum", *halves).count()
+    weights = hashed.groupBy("stratum").agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
+    winners = Lookup.of(join_null_safe(drawn, weights, ["stratum"]).drop("stratum"))
+    fetched = winners.join_to(hashed, halves).select("row", "count", "weight").distinct()
+    return fetched.select(F.inline(F.array_repeat("row", F.col("count").cast("int"))), "weight")

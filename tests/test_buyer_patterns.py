@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tests.helpers import catalog_of, frame, lines_of, purchase, purchases_of, settings
+from tests.helpers import catalog_of, frame, lines_of, purchase, purchases_of, results_of, settings
+from tillworks.operators import rings
 from tillworks.operators.baskets import co_occurrences, frequent_sets
 from tillworks.operators.graphs import connected_components, page_rank
 from tillworks.operators.name_matching import nearest_catalog_names
@@ -71,6 +72,20 @@ def test_rings_are_the_same_however_many_moments_count_as_crowded(spark, least_m
     assert_rows(found, [(buyer, ring, sizes[ring], degree[buyer]) for buyer, ring in ring_of.items()])
 
 
+@pytest.mark.parametrize("least_moments", [2, 3])
+def test_rings_among_crowds_that_all_differ(spark, monkeypatch, least_moments):
+    draw = random.Random(5)
+    moments = {f"buyer {number}": set(draw.sample(range(60), 5 if number > 3 else 40)) for number in range(700)}
+    links = [(a, b) for a, b in combinations(moments, 2) if len(moments[a] & moments[b]) >= least_moments]
+    ring_of, degree = smallest_reachable(links), Counter(buyer for link in links for buyer in link)
+    met = results_of(monkeypatch, rings, "_meetings")
+
+    rows = [purchase(f"Product {moment}", ip=buyer) for buyer in moments for moment in moments[buyer]]
+    found = address_rings(purchases_of(spark, rows), least_moments).drop("ring_size")
+    assert_rows(found, [(buyer, ring, degree[buyer]) for buyer, ring in ring_of.items()])
+    assert sum(pairs.count() for pairs in met) < 4 * (len(rows) + len(links))
+
+
 def test_a_ring_with_a_billion_links_is_counted_without_listing_them(spark):
     buyers = 50_000
     flash_sale = spark.range(3 * buyers).select(
@@ -78,8 +93,8 @@ def test_a_ring_with_a_billion_links_is_counted_without_listing_them(spark):
         F.format_string("2024-03-01 10:00:0%d+0000", F.col("id") % 3).alias("purchase_dt"),
         F.format_string("buyer %d", F.floor(F.col("id") / 3)).alias("ip_address"),
     )
-    rings = address_rings(flash_sale).groupBy("ring_id", "ring_size", "link_count").count()
-    assert_rows(rings, [("buyer 0", buyers, buyers - 1, buyers)])
+    found = address_rings(flash_sale).groupBy("ring_id", "ring_size", "link_count").count()
+    assert_rows(found, [("buyer 0", buyers, buyers - 1, buyers)])
 
 
 def test_co_occurrences_add_up_over_chunks(spark):

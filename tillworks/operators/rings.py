@@ -9,6 +9,8 @@ Both kinds of link end up as *ties*. A tie puts buyer ``a`` into the ring of buy
 for as many of a's links as its column ``links`` says.
 """
 
+from math import prod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tillworks.operators.ranking import top_per_group
 from tillworks.workspace import materialize
 
 _VISITORS_PER_TILE = 250
+# One task lists all combinations of a party. A party with more of them is heavy, whatever that costs.
+_MOST_COMBINATIONS = 1_000_000
 
 
 def address_rings(purchases: DataFrame, least_moments: int = 3, crowd_size: int = 16) -> DataFrame:
@@ -27,6 +31,8 @@ def address_rings(purchases: DataFrame, least_moments: int = 3, crowd_size: int
     A moment with more than ``crowd_size`` buyers is crowded; that changes the plan, not the result.
     """
     visits, most_visitors = _shared_visits(purchases)
+    regulars = visits.groupBy("visitor").count().where(F.col("count") >= least_moments)
+    visits = Lookup.of(regulars, matches="count").join_to(visits, ["visitor"], "semi")
     is_crowded = F.col("visitors") > crowd_size
     quiet = visits.where(~is_crowded)
     quiet_pairs = (
@@ -66,13 +72,17 @@ def _shared_visits(purchases: DataFrame) -> tuple[DataFrame, int]:
     return materialize(shared.select("visitor", "moment", "visitors").distinct()), moments.measures["most"] or 0
 
 
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _meetings(hosts: DataFrame, guests: DataFrame) -> DataFrame:
     """Visits to one moment side by side, as the structs ``host`` and ``guest``.
 
     A large moment is joined in tiles. The number of tasks is fixed, because adaptive execution would
     size them by the join's input, which is far smaller than its output.
     """
-    tasks = int(hosts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _task_count(hosts)
     tiles, keys = F.ceil(F.col("visitors") / _VISITORS_PER_TILE), ["moment", "tile"]
     own_tile, every_tile = F.pmod(F.xxhash64("visitor"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
     left = hosts.select("moment", F.struct("*").alias("host"), own_tile.alias("tile"))
@@ -80,6 +90,50 @@ def _meetings(hosts: DataFrame, guests: DataFrame) -> DataFrame:
     return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
 
 
+def _links_by_combination(visits: DataFrame, least_moments: int) -> DataFrame:
+    """The visitors ``a`` and ``b`` with a combination of ``least_moments`` in common. No others are paired."""
+    chosen = materialize(visits.groupBy("visitor").agg(F.sort_array(F.collect_list("moment")).alias("later")))
+    chosen = chosen.repartition(_task_count(visits), "visitor")
+    combination = [f"moment_{number}" for number in range(least_moments)]
+    for name in combination:
+        chosen = chosen.select("*", F.posexplode("later").alias("place", name))
+        chosen = chosen.withColumn("later", F.slice("later", F.col("place") + 2, F.size("later"))).drop("place")
+    shared = Lookup.of(
+        chosen.groupBy(*combination)
+        .agg(F.count("*").alias("visitors"))
+        .where(F.col("visitors") > 1)
+        .withColumn("moment", F.monotonically_increasing_id()),
+        matches="visitors",
+    )
+    together = materialize(shared.join_to(chosen, combination).select("visitor", "moment", "visitors"))
+    pairs = _meetings(together, together).select(F.col("host.visitor").alias("a"), F.col("guest.visitor").alias("b"))
+    return pairs.where(F.col("a") < F.col("b")).distinct()
+
+
+def _links_of_heavy_parties(visits: DataFrame, least_moments: int) -> DataFrame:
+    """The links ``a``, ``b`` of the visitors that have set some moments ``aside``.
+
+    Those are its busiest, one fewer than a link needs. It meets every linked party at one of the others,
+    so the busiest moments of all make no pairs; they are only looked up for the parties that it has met.
+    """
+    aside, host, guest = F.col("aside"), F.col("host.visitor"), F.col("guest.visitor")
+    met = (
+        _meetings(visits.where(~F.array_contains(aside, F.col("moment"))), visits)
+        .where((host < guest) | F.col("guest.aside").isNull())
+        .groupBy(host.alias("a"), guest.alias("b"), "host.aside")
+        .count()
+    )
+    attended = visits.select(F.col("visitor").alias("b"), "moment", F.lit(True).alias("attended"))
+    return (
+        met.withColumn("moment", F.explode_outer(aside))
+        .join(attended, ["b", "moment"], "left")
+        .groupBy("a", "b")
+        .agg((F.max("count") + F.count("attended")).alias("shared"))
+        .where(F.col("shared") >= least_moments)
+        .select("a", "b")
+    )
+
+
 def _ties_of_pairs(pairs: DataFrame) -> DataFrame:
     return both_ways(pairs).withColumn("links", F.lit(1).cast("bigint"))
 
@@ -121,27 +175,29 @@ class _Parties:
     def _linked_parties(self) -> DataFrame:
         """The parties ``a`` and ``b`` that share enough crowded moments.
 
-        Each party sets aside its busiest moments, one fewer than a link needs. Linked parties still
-        meet at a moment that one of them has kept, so the busiest moments of all make no pairs; what
-        both have set aside is counted on top.
+        A party looks for its links in the cheaper of two ways. A *light* one lists each combination of as
+        many moments as a link needs, which takes no longer when the crowds grow. A *heavy* one, with too
+        many moments for that, meets the other visitors of its moments.
         """
         frequent = self._visits.where(F.col("moments") >= self._least).drop("moments")
         attendance = Lookup.of(frequent.groupBy("moment").agg(F.count("*").alias("visitors")), matches="visitors")
         visits = attendance.join_to(frequent, ["moment"])
         busiest = top_per_group(visits, ["visitor"], [F.desc("visitors"), "moment"], self._least - 1)
-        aside = Lookup.of(busiest.groupBy("visitor").agg(F.collect_list("moment").alias("aside")))
-        is_kept = F.col("aside").isNull() | ~F.array_contains("aside", F.col("moment"))
-        visits = aside.join_to(visits, ["visitor"], "left").withColumn("is_kept", is_kept)
-
-        host, guest = F.col("host.visitor"), F.col("guest.visitor")
-        in_both = [F.array_contains("guest.aside", F.col("host.aside")[n]).cast("int") for n in range(self._least - 1)]
-        return (
-            _meetings(visits.where("is_kept"), visits)
-            .where((host < guest) | ~F.col("guest.is_kept"))
-            .groupBy(F.least(host, guest).alias("a"), F.greatest(host, guest).alias("b"))
-            .agg((F.count("*") + F.max(sum(in_both, F.lit(0)))).alias("shared"))
-            .where(F.col("shared") >= self._least)
+        aside = busiest.groupBy("visitor").agg(
+            F.collect_list("moment").alias("aside"), F.sum("visitors").alias("spared")
+        )
+        combinations = prod((F.col("moments") - taken) / (taken + 1) for taken in range(self._least))
+        heavy = Lookup.of(
+            visits.groupBy("visitor")
+            .agg(F.count("*").alias("moments"), F.sum("visitors").alias("met"))
+            .join(aside, "visitor", "left")
+            .where(combinations > F.least(F.col("met") - F.coalesce("spared", F.lit(0)), F.lit(_MOST_COMBINATIONS)))
+            .select("visitor", "moments", F.coalesce("aside", F.array()).alias("aside")),
+            matches="moments",
         )
+        visits = heavy.join_to(visits, ["visitor"], "left").drop("moments")
+        light_links = _links_by_combination(visits.where(F.col("aside").isNull()), self._least)
+        return light_links.union(_links_of_heavy_parties(visits, self._least)) if heavy.size_bytes else light_links
 
     def _linked_by_quiet(self, quiet_pairs: DataFrame) -> DataFrame:
         """The pairs of buyers that share enough moments only if their quiet ones are counted."""

@@ -2,6 +2,7 @@
 
 import random
 from ipaddress import IPv4Address, ip_network
+from itertools import accumulate
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.comparing import assert_rows
 from tests.helpers import frame, physical_plan
 from tillworks.operators import reports
 from tillworks.operators.address_ranges import flatten_blocks, holes_between
-from tillworks.operators.countries import CountryLookup, register_find_country
+from tillworks.operators.countries import MAX_BROADCAST_PIECES, CountryLookup, register_find_country
 from tillworks.sources.dataset import Dataset
 
 BLOCKS = "network STRING, country_id BIGINT"
@@ -49,9 +50,10 @@ def test_the_narrowest_block_decides(nested):
     assert_rows(CountryLookup(blocks, locations).with_country(addresses).drop("ip_number"), expected)
 
 
-def test_the_sql_function_works_on_columns_literals_filters_and_groupings(spark, nested):
+@pytest.mark.parametrize("max_pieces", [0, MAX_BROADCAST_PIECES])
+def test_the_sql_function_works_on_columns_literals_filters_and_groupings(spark, nested, max_pieces):
     blocks, locations, addresses, expected = nested
-    register_find_country(blocks, locations, "where_from")
+    register_find_country(blocks, locations, "where_from", max_pieces)
 
     def sql(text):
         return spark.sql(text, addresses=addresses)
@@ -68,6 +70,39 @@ def test_the_sql_function_works_on_columns_literals_filters_and_groupings(spark,
     assert_rows(spark.sql(literals), [("Beland", None, None)])
 
 
+def test_the_sql_function_works_in_rankings_and_orderings(spark, nested):
+    blocks, locations, addresses, expected = nested
+    register_find_country(blocks, locations)
+    text = "SELECT ip_address, rank() OVER (ORDER BY find_country(ip_address)) FROM {addresses}"
+    found = spark.sql(f"{text} ORDER BY find_country(ip_address)", addresses=addresses).collect()
+    countries = [dict(expected)[address] for address, _ in found]
+    assert countries == sorted(dict(expected).values(), key=lambda country: (country is not None, country))
+    assert [rank for _, rank in found] == [countries.index(country) + 1 for country in countries]
+
+
+@pytest.mark.parametrize("max_pieces", [0, MAX_BROADCAST_PIECES])
+def test_a_filtered_report_in_sql_parses_no_address_inside_a_lambda(spark, odd_dir, max_pieces):
+    data = Dataset(spark, odd_dir)
+    register_find_country(data.ip_blocks, data.geo_locations, max_pieces=max_pieces)
+    report = spark.sql(
+        """SELECT country, sum(price) AS total_sum
+           FROM (SELECT price, find_country(ip_address) AS country FROM {purchases})
+           WHERE country IS NOT NULL GROUP BY country ORDER BY total_sum DESC NULLS LAST, country LIMIT 10""",
+        purchases=data.purchases,
+    )
+    for rest in physical_plan(report).split("lambdafunction")[1:]:
+        depths = list(accumulate((sign == "(") - (sign == ")") for sign in rest))
+        assert "ip_address" not in rest[: depths.index(0)]
+    countries = CountryLookup(data.ip_blocks, data.geo_locations)
+    assert_rows(report, reports.top_countries_by_spend(data.purchases, countries).collect())
+
+
+def test_the_sql_function_without_blocks(spark, nested):
+    blocks, locations, _, _ = nested
+    register_find_country(blocks.limit(0), locations)
+    assert_rows(spark.sql("SELECT find_country('0.0.0.0')"), [(None,)])
+
+
 def test_ranges_are_joined_across_the_whole_address_space(spark):
     blocks = frame(spark, [("0.0.0.0/0", 1), ("9.9.9.9/0", 1), ("0.0.1.0/24", 2), ("128.0.0.0/1", 1)], BLOCKS)
     assert_rows(flatten_blocks(blocks), [(0, 255, 1, 256), (256, 511, 2, 256), (512, LAST, 1, 2**32 - 512)])

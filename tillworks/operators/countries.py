@@ -1,14 +1,23 @@
 """The lookup from IP address to country, as a DataFrame transformation and as an SQL function."""
 
+from collections.abc import Callable
 from ipaddress import IPv4Address
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.addresses import ipv4_number, ipv4_number_sql
-from tillworks.operators.address_ranges import BUCKET_BITS, country_pieces, join_ranges
+from tillworks.operators.address_ranges import BUCKET_BITS, bucket_of, country_pieces, join_ranges
 from tillworks.operators.columns import with_column_once
 from tillworks.operators.joins import Lookup
+from tillworks.workspace import materialize, materialize_and_measure
+
+# At twenty bytes a piece, each Python worker holds a hundred megabytes at most.
+MAX_BROADCAST_PIECES = 5_000_000
+_DOTTED = r"\A[0-9]{1,3}(\.[0-9]{1,3}){3}\z"
 
 
 def with_ip_number(facts: DataFrame) -> DataFrame:
@@ -46,36 +55,71 @@ class CountryLookup:
         return join_ranges(with_ip_number(facts), self._pieces, "inner")
 
 
-def register_find_country(blocks: DataFrame, locations: DataFrame, name: str = "find_country") -> None:
+def register_find_country(
+    blocks: DataFrame, locations: DataFrame, name: str = "find_country", max_pieces: int = MAX_BROADCAST_PIECES
+) -> None:
     """Define ``name(address)`` for this session's SQL; it gives what `CountryLookup` gives.
 
-    It is an SQL function, which Spark inlines into the calling query as one equi-join on the
-    address's bucket. No Python runs per row and nothing is collected. Before it is handed over, the
-    function is tried on a literal whose country is known.
+    Up to ``max_pieces`` disjoint ranges it is a vectorised binary search in a broadcast, which may stand in
+    any clause and shuffles nothing. Beyond that it is an SQL function that Spark inlines as a join, and
+    does not accept in ``ORDER BY``. Before it is handed over, it is tried on a literal whose country is known.
     """
     spark = blocks.sparkSession
-    pieces = F.collect_list(F.struct("ip_start", "ip_end", "country")).alias("pieces")
-    by_bucket = named_pieces(blocks, locations).groupBy("bucket").agg(pieces)
-    buckets = Lookup.of(by_bucket, probe=F.min(F.array_min("pieces")))
-    buckets.rows.createOrReplaceTempView(f"{name}_buckets")
-    hint = "/*+ BROADCAST */" if buckets.fits_in_memory else ""
-    # A subquery may not stand inside filter(), so fetching and searching are separate functions.
+    pieces, seen = materialize_and_measure(
+        named_pieces(blocks, locations).select("ip_start", "ip_end", "country"),
+        count=F.count("*"),
+        probe=F.min(F.struct("ip_start", "country")),
+    )
+    if seen["count"] <= max_pieces:
+        spark.udf.register(name, _search_in_broadcast(pieces))
+    else:
+        _define_as_join(pieces, name)
+    if probe := seen["probe"]:
+        address = IPv4Address(probe.ip_start)
+        if spark.sql(f"SELECT {name}('{address}')").first()[0] != probe.country:
+            raise RuntimeError(f"{name} does not give the country of {address}")
+
+
+def _search_in_broadcast(pieces: DataFrame) -> Callable[[Column], Column]:
+    """The function is self-contained, so executors do not need this library."""
+    table = pieces.toArrow().sort_by("ip_start")
+    countries = table["country"].combine_chunks().dictionary_encode()
+    # The last end stands for place -1, before all pieces.
+    bounds = table["ip_start"].to_numpy(), np.append(table["ip_end"].to_numpy(), -1)
+    shared = pieces.sparkSession.sparkContext.broadcast((*bounds, countries))
+
+    @F.arrow_udf("string")
+    def find_country(addresses: pa.Array) -> pa.Array:
+        starts, ends, names = shared.value
+        texts = addresses.cast(pa.string()).dictionary_encode()
+        dotted = pc.if_else(pc.match_substring_regex(texts.dictionary, _DOTTED), texts.dictionary, "999.0.0.0")
+        octets = pc.split_pattern(dotted, ".").flatten().cast(pa.int64()).to_numpy().reshape(-1, 4)
+        numbers = octets @ 256 ** np.arange(3, -1, -1)
+        places = np.searchsorted(starts, numbers, "right") - 1
+        is_missing = (octets > 255).any(axis=1) | (numbers > ends[places])
+        return names.take(pa.array(places, mask=is_missing).take(texts.indices)).dictionary_decode()
+
+    return find_country
+
+
+def _define_as_join(pieces: DataFrame, name: str) -> None:
+    by_bucket = pieces.groupBy(bucket_of("ip_start").alias("bucket")).agg(F.collect_list(F.struct("*")).alias("pieces"))
+    materialize(by_bucket).createOrReplaceTempView(f"{name}_buckets")
+    # A subquery may not stand inside filter(), so fetching and searching are separate functions. The number
+    # is passed as an array's element, or Spark could copy the address's parsing into the search of each piece.
     definitions = [
         f"""{name}_among(pieces ARRAY<STRUCT<ip_start BIGINT, ip_end BIGINT, country STRING>>, number BIGINT)
             RETURNS STRING
-            RETURN get(filter(pieces, p -> p.ip_start <= number AND number <= p.ip_end), 0).country""",
+            RETURN transform(array(number), n -> get(filter(pieces, p -> p.ip_start <= n AND n <= p.ip_end), 0))[0]
+                .country""",
         f"""{name}_of_number(number BIGINT)
             RETURNS STRING
             RETURN {name}_among(
-                (SELECT {hint} pieces FROM {name}_buckets WHERE bucket = shiftright(number, {BUCKET_BITS})),
-                number)""",
+                (SELECT pieces FROM {name}_buckets WHERE bucket = shiftright(number, {BUCKET_BITS})), number)""",
         f"""{name}(address STRING)
             RETURNS STRING
             RETURN {name}_of_number({ipv4_number_sql("address")})""",
     ]
+    pieces.sparkSession.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {name}")
     for definition in definitions:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
-    if probe := buckets.measures["probe"]:
-        address = IPv4Address(probe.ip_start)
-        if spark.sql(f"SELECT {name}('{address}')").first()[0] != probe.country:
-            raise RuntimeError(f"{name} does not give the country of {address}")
+        pieces.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

@@ -16,6 +16,18 @@ ADDRESSES_WITH_COUNTRY = """
     SELECT ip_address, find_country(ip_address) AS country, purchase_count
     FROM (SELECT ip_address, count(*) AS purchase_count FROM {purchases} GROUP BY ip_address)
 """
+DEAREST_PURCHASES_PER_COUNTRY = """
+    SELECT find_country(ip_address) AS country, place, price, purchase_dt, ip_address, product_name
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY find_country(ip_address) ORDER BY price DESC, purchase_dt, ip_address, product_name
+        ) AS place
+        FROM {purchases}
+        WHERE price IS NOT NULL AND find_country(ip_address) IS NOT NULL
+    )
+    WHERE place <= 10
+    ORDER BY find_country(ip_address), place
+"""
 
 
 def read_locations_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +92,13 @@ def find_country_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(ADDRESSES_WITH_COUNTRY, purchases=data.purchases)
 
 
+def top_purchases_per_country_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each country's ten dearest purchases, by SQL that calls ``find_country`` in any clause."""
+    data = Dataset(spark, data_dir)
+    register_find_country(data.ip_blocks, data.geo_locations)
+    return spark.sql(DEAREST_PURCHASES_PER_COUNTRY, purchases=data.purchases)
+
+
 def lookup_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain, day by day, how many purchases and how much money the country report leaves out."""
     data = Dataset(spark, data_dir)

@@ -10,14 +10,12 @@ from tillworks.operators.joins import Lookup
 from tillworks.operators.name_matching import comparable
 from tillworks.workspace import materialize
 
-MAX_CATEGORIES = 1000
-
 
 def category_names(catalog: DataFrame) -> list[str]:
-    """The catalog's categories in order, for models that need one class or one dimension for each."""
-    rows = catalog.select("category").distinct().orderBy("category").take(MAX_CATEGORIES + 1)
-    if not 0 < len(rows) <= MAX_CATEGORIES:
-        raise ValueError(f"the catalog must have from 1 to {MAX_CATEGORIES} categories")
+    """All of the catalog's categories in order, for models that need one class or one dimension for each."""
+    rows = catalog.select("category").distinct().orderBy("category").collect()
+    if not rows:
+        raise ValueError("the catalog has no categories")
     return [row.category for row in rows]
 
 
@@ -32,13 +30,15 @@ def _terms(name: Column | str) -> Column:
 
 def _train(catalog: DataFrame, names: list[str]) -> PipelineModel:
     """Naive Bayes from the ``terms`` of a product name to its ``predicted_category``, one of ``names``."""
+    examples = catalog.select("category", _terms("product_name").alias("terms"))
+    term_count = examples.agg(F.sum(F.size("terms"))).first()[0]
     stages = [
         StringIndexerModel.from_labels(names, inputCol="category", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features"),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=term_count),
         NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=names),
     ]
-    return Pipeline(stages=stages).fit(catalog.select("category", _terms("product_name").alias("terms")))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def classify_unlisted(purchases: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -13,16 +13,23 @@ from tillworks.operators.products import PRODUCT, going_prices
 from tillworks.operators.purchases import listed_in
 from tillworks.workspace import materialize
 
-HISTORY_DAYS = 56
+SHOP_HALF_LIFE_DAYS = 56
 SHARE_HALF_LIFE_DAYS = 7
-_MAX_DAILY_GROWTH = 0.05
+# Growth is shrunk as if one more day, a week off, had shown none; and it fades from day to day ahead.
+_GROWTH_PRIOR = 7**2
+_GROWTH_DAMPING = 0.98
+# A day that misses the fitted growth by this much, as a logarithm, counts half in the next fit.
+_USUAL_MISS = 0.1
+_ROBUST_FITS = 10
+# A day with less than this share of a usual day's purchases may consist of misfiled rows.
+_TRADING_SHARE = 0.1
 
 
 def forecast_demand(purchases: DataFrame, catalog: DataFrame, last_known_day: str, horizon_days: int = 7) -> DataFrame:
     """Forecast each catalog category's purchases on the days after ``last_known_day``, next to the actual ones.
 
     The weekly rhythm and the growth are learnt from the whole shop, where they are least noisy. A
-    category gets its recent share of that forecast, with older days counting less.
+    category gets its recent share of that forecast. Every day of the history counts, older ones less.
     """
     cutoff = date.fromisoformat(last_known_day)
 
@@ -30,7 +37,7 @@ def forecast_demand(purchases: DataFrame, catalog: DataFrame, last_known_day: st
         return (cutoff + timedelta(offset)).isoformat()
 
     age = F.datediff(F.lit(cutoff), F.col("dt").cast("date"))
-    in_range = purchases.where(F.col("dt").between(day(1 - HISTORY_DAYS), day(horizon_days)))
+    in_range = purchases.where(F.col("dt") <= day(horizon_days))
     counts = materialize(listed_in(in_range, catalog, "category").groupBy("category", "dt").count())
     history = counts.where(age >= 0)
     totals_by_age = dict(history.groupBy(age).agg(F.sum("count")).collect())
@@ -58,25 +65,53 @@ def forecast_demand(purchases: DataFrame, catalog: DataFrame, last_known_day: st
 
 
 def _forecast_shop(totals_by_age: dict[int, int], horizon_days: int) -> list[float]:
-    """Extend at most ``HISTORY_DAYS`` daily totals by steady growth and a median level per weekday."""
+    """Extend the daily totals by damped growth and a weighted median level per weekday."""
     if not totals_by_age:
         return [0.0] * horizon_days
-    totals = pd.Series(totals_by_age).reindex(range(max(totals_by_age) + 1), fill_value=0)
-    ages = totals.index.to_numpy()
-
-    # Growth is fitted within weekdays, and without the days on which the shop was down.
-    open_days = pd.DataFrame({"age": ages[totals > 0], "log_total": np.log(totals[totals > 0])})
-    centred = open_days - open_days.groupby(open_days.index % 7).transform("mean")
-    spread = (centred.age**2).sum()
-    growth = -(centred.age * centred.log_total).sum() / spread if spread else 0.0
-    growth = np.clip(growth, -_MAX_DAILY_GROWTH, _MAX_DAILY_GROWTH)
-
-    at_cutoff = totals * np.exp(growth * ages)
-    levels = at_cutoff.groupby(ages % 7).median()
-    return [
-        float(levels.get(-ahead % 7, at_cutoff.median()) * np.exp(growth * ahead))
-        for ahead in range(1, horizon_days + 1)
-    ]
+    days = _weighted_days(pd.Series(totals_by_age).sort_index())
+    growth = _daily_growth(days[np.isfinite(days.log_total)])
+    at_cutoff = days.log_total + growth * days.age
+
+    def forecast(ahead: int) -> float:
+        same_weekday = days.age % 7 == -ahead % 7
+        like = same_weekday if (same_weekday & days.is_trading).any() else days.is_trading
+        days_of_growth = sum(_GROWTH_DAMPING**day for day in range(ahead))
+        return float(np.exp(_weighted_median(at_cutoff[like], days.weight[like]) + growth * days_of_growth))
+
+    return [forecast(ahead) for ahead in range(1, horizon_days + 1)]
+
+
+def _weighted_days(totals: pd.Series) -> pd.DataFrame:
+    """``age``, ``log_total`` and ``weight`` of each day.
+
+    Days without purchases are real zeros only since the shop began to trade. Stray rows before that
+    weigh by their size against a usual day.
+    """
+    usual = _weighted_median(totals, totals)
+    first_trading_age = totals.index[totals >= _TRADING_SHARE * usual].max()
+    totals = totals.reindex(totals.index.union(range(first_trading_age + 1)), fill_value=0)
+    days = pd.DataFrame({"age": totals.index, "log_total": np.log(totals.where(totals > 0)).fillna(-np.inf)})
+    days["is_trading"] = days.age <= first_trading_age
+    days["weight"] = 0.5 ** (days.age / SHOP_HALF_LIFE_DAYS) * (totals / usual).mask(days.is_trading, 1)
+    return days[days.weight > 0]
+
+
+def _daily_growth(open_days: pd.DataFrame) -> float:
+    """The slope of the log totals within weekdays, refitted with less and less weight on days that stand out."""
+    weekday, weight, growth = open_days.age % 7, open_days.weight, 0.0
+    for _ in range(_ROBUST_FITS):
+        age, log_total = (
+            values - (values * weight).groupby(weekday).transform("sum") / weight.groupby(weekday).transform("sum")
+            for values in (open_days.age, open_days.log_total)
+        )
+        growth = -(weight * age * log_total).sum() / ((weight * age**2).sum() + _GROWTH_PRIOR)
+        weight = open_days.weight / (1 + ((log_total + growth * age) / _USUAL_MISS) ** 2)
+    return growth
+
+
+def _weighted_median(values: pd.Series, weights: pd.Series) -> float:
+    in_order = values.sort_values(kind="stable")
+    return in_order[weights[in_order.index].cumsum() >= weights.sum() / 2].iloc[0]
 
 
 def price_elasticity(purchases: DataFrame, catalog: DataFrame) -> DataFrame:

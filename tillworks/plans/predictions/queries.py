@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.times import checked_day
 from tillworks.models import categories, demand, propensity, recommendations, segments, suspicion
 from tillworks.sources.dataset import Dataset
 
@@ -34,7 +35,8 @@ def segment_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_products(spark: SparkSession, data_dir: str, last_known_day: str = "2024-03-17") -> DataFrame:
     """Recommend to every buying address five products that it has not bought yet."""
     data = Dataset(spark, data_dir)
-    return recommendations.recommend(data.purchases.where(F.col("dt") <= last_known_day), data.product_catalog)
+    history = data.purchases.where(F.col("dt") <= checked_day(last_known_day))
+    return recommendations.recommend(history, data.product_catalog)
 
 
 def repeat_purchase_propensity(spark: SparkSession, data_dir: str, last_known_day: str = "2024-03-10") -> DataFrame:

@@ -5,13 +5,14 @@ from unittest.mock import patch
 import pytest
 
 from tests.comparing import assert_rows
-from tests.helpers import frame, settings, stop_after_renames
+from tests.helpers import data_files, frame, settings, stop_after_renames
 from tillworks.cli import main
 from tillworks.jobs.export import ReportExport
 from tillworks.operators.widths import EXPORT_TABLES
 from tillworks.sources.database import SETTINGS_PREFIX, Database
 from tillworks.workspace import unique_name
 
+LINE = "Kettle,20.0,2024-03-01 10:00:00+0000,HOME,10.0.0.1\n"
 REPORT = "category STRING, product_name STRING, c BIGINT"
 ROWS = [("A", "x", 1), ("A", "x ", 1), ("A", "X", 1), (None, "", 2), ("", None, 2), ("\U0001f3d5" * 40, "it's", 3)]
 
@@ -71,29 +72,61 @@ def test_credentials_are_not_shown(spark):
     assert "made-up" not in repr(database)
 
 
-def test_the_whole_job_resumes_at_any_stage_and_a_new_edition_updates_the_database(spark, tmp_path):
-    database = Database.in_memory(spark, unique_name("shop"))
-    (tmp_path / "blocks").write_text("10.0.0.0/8,2,1,,0,0\n")
-    (tmp_path / "locations").write_text('1,en,NO,North,AA,"Aland, Upper",0\n')
-    (tmp_path / "landing").mkdir()
-    line = "Kettle,20.0,2024-03-01 10:00:00+0000,HOME,10.0.0.1\n"
-    (tmp_path / "landing/1.txt").write_text(line * 2 + "undated\n")
+class Shop:
+    """A storage and a database, and commands that each start with a fresh catalog, as a new process would."""
 
-    def run(edition):
-        options = [f"--{name}={tmp_path / name}" for name in ("landing", "storage", "blocks", "locations")]
-        with settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
-            main(["report", "--edition", edition, *options])
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.database = spark, folder, Database.in_memory(spark, unique_name("shop"))
+        (folder / "blocks").write_text("10.0.0.0/8,2,1,,0,0\n")
+        (folder / "locations").write_text('1,en,NO,North,AA,"Aland, Upper",0\n')
 
+    def deliver(self, path: str, text: str) -> None:
+        (self.folder / path).parent.mkdir(exist_ok=True)
+        (self.folder / path).write_text(text)
+
+    def run(self, *command: str, **paths: str) -> None:
+        options = [f"--{name}={self.folder / path}" for name, path in paths.items()]
+        options += [f"--catalog-database={unique_name('test')}"] * ("storage" in paths)
+        with settings(self.spark, {f"{SETTINGS_PREFIX}url": self.database.url}):
+            main([*command, *options])
+
+    def report(self, edition: str) -> None:
+        paths = {name: name for name in ("landing", "storage", "blocks", "locations")}
+        self.run("report", "--edition", edition, **paths)
+
+
+def test_the_whole_job_resumes_at_any_stage_and_only_a_new_edition_updates_the_database(spark, tmp_path):
+    shop = Shop(spark, tmp_path)
+    shop.deliver("landing/1.txt", LINE * 2 + "undated\n")
     with stop_after_renames(2):
-        run("2024-03-01")
+        shop.report("2024-03-01")
     for stage in ("pyspark.sql.catalog.Catalog.createTable", "tillworks.sources.database.Database.append"):
         with patch(stage, side_effect=OSError), pytest.raises(OSError):
-            run("2024-03-01")
+            shop.report("2024-03-01")
+    stored = data_files(tmp_path / "storage/reports")
+    shop.deliver("landing/2.txt", LINE)
     for _ in range(2):
-        run("2024-03-01")
-        assert_rows(database.read("top_categories"), [("HOME", 2)])
-
-    (tmp_path / "landing/2.txt").write_text(line)
-    run("2024-03-02")
-    assert_rows(database.read("top_products_per_category"), [("HOME", "Kettle", 3)])
-    assert_rows(database.read("top_countries_by_spend"), [("Aland, Upper", 60.0)])
+        shop.report("2024-03-01")
+        assert_rows(shop.database.read("top_categories"), [("HOME", 2)])
+        assert data_files(tmp_path / "storage/reports") == stored
+
+    for edition in ("2024-03-02", "2024-03-01"):
+        shop.report(edition)
+        assert_rows(shop.database.read("top_products_per_category"), [("HOME", "Kettle", 3)])
+        assert_rows(shop.database.read("top_countries_by_spend"), [("Aland, Upper", 60.0)])
+
+
+def test_ingested_loaded_and_attached_days_reach_an_edition_that_is_exported_later(spark, tmp_path):
+    shop = Shop(spark, tmp_path)
+    for folder, copies in (("landing", 1), ("arrivals", 2), ("elsewhere", 4)):
+        shop.deliver(f"{folder}/1.txt", LINE * copies)
+    shop.run("build-lookup", blocks="blocks", locations="locations", target="lookup")
+    shop.run("report", "--edition=1", "--batch-bytes=100", landing="landing", storage="storage", lookup="lookup")
+    shop.run("load-day", "--day=2024-03-01", table="storage/purchases", arrivals="arrivals")
+    shop.run("attach-day", "--day=2024-02-01", storage="storage", location="elsewhere")
+    shop.run("declare", storage="storage")
+    shop.run("store-edition", "--edition=2", storage="storage", lookup="lookup")
+    assert_rows(shop.database.read("top_categories"), [("HOME", 1)])
+    for _ in range(2):
+        shop.run("export", "--edition=2", storage="storage")
+        assert_rows(shop.database.read("top_countries_by_spend"), [("Aland, Upper", 20.0), ("Aland, Upper", 140.0)])

@@ -1,7 +1,7 @@
 """Day folders, text files and the catalog tables over them."""
 
 from pathlib import Path
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tillworks.plans.feed.queries import compact_day_files, ingest_lines_by_even
 from tillworks.plans.index import equivalent_sql
 from tillworks.sources.day_folders import DayFolders
 from tillworks.sources.text_files import read_numbered_lines
-from tillworks.sources.warehouse import ReportExistsError, Warehouse
+from tillworks.sources.warehouse import DayConflictError, ReportExistsError, Warehouse
 from tillworks.workspace import unique_name
 
 ROLL = 1000
@@ -56,6 +56,17 @@ def test_compaction_keeps_the_lines_and_a_second_one_does_nothing(small_files, t
     assert data_files(tmp_path) == compacted
 
 
+@pytest.mark.parametrize("bound", [{"files_per_change": 3}, {"bytes_per_change": 2 * ROLL}])
+def test_no_change_of_a_compaction_exceeds_its_bound(spark, tmp_path, bound):
+    DayFolders(spark, tmp_path, ROLL // 4).append(lines_of(spark, LINES))
+    folders = DayFolders(spark, tmp_path, ROLL)
+    assert folders.compact(**bound) and folders.compact() == []
+    assert_rows(folders.read().select("line"), [(line,) for line in LINES])
+    changes = [data_files(change).values() for change in (tmp_path / "_replaced").iterdir()]
+    assert len(changes) > 1 and all(len(files) <= bound.get("files_per_change", 99) for files in changes)
+    assert all(sum(map(len, files)) <= bound.get("bytes_per_change", 9 * ROLL) for files in changes)
+
+
 def test_compaction_sets_empty_files_aside(small_files, tmp_path):
     small_files.compact()
     (tmp_path / "2024/03/02/Log empty.csv").touch()
@@ -120,3 +131,35 @@ def test_a_report_reads_back_unchanged_and_is_stored_once(spark, warehouse):
     with pytest.raises(ReportExistsError):
         warehouse.create_report("spend", report.limit(1))
     assert_rows(warehouse.read("spend"), rows)
+
+
+def with_a_fresh_catalog(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new process sees it: the same files, and no table declared."""
+    spark = warehouse.spark
+    return Warehouse(spark, unique_name("test"), unquote(spark.catalog.getDatabase(warehouse.database).locationUri))
+
+
+@pytest.mark.parametrize("renames", [1, 2, 3])
+def test_reports_outlive_the_catalog_and_appear_together(spark, warehouse, renames):
+    reports = {name: frame(spark, [(name, 1)], "category STRING, c BIGINT") for name in ("first", "second")}
+    with stop_after_renames(renames):
+        warehouse.create_reports(reports)
+    later = with_a_fresh_catalog(warehouse)
+    for name, report in reports.items():
+        with pytest.raises(ReportExistsError):
+            later.create_report(name, report.limit(0))
+        assert_rows(later.read(name), [(name, 1)])
+
+
+def test_a_day_is_attached_at_any_location_but_only_at_one(spark, small_files, warehouse, tmp_path_factory):
+    elsewhere, other = (tmp_path_factory.mktemp("somewhere else") for _ in range(2))
+    (elsewhere / "rows.txt").write_text("Lamp,5,2019-01-01,HOME\n")
+    warehouse.register_purchases(small_files)
+    for _ in range(2):
+        warehouse.attach_day(small_files, "2024-03-09", str(elsewhere))
+    for day in ("2024-03-09", "2024-03-01"):
+        with pytest.raises(DayConflictError):
+            warehouse.attach_day(small_files, day, str(other))
+    assert list(data_files(elsewhere)) == ["rows.txt"]
+    for purchases in (warehouse.read("purchases"), with_a_fresh_catalog(warehouse).register_purchases(small_files)):
+        assert_rows(purchases.where("dt > '2024-03-02'"), [("Lamp", 5.0, "2019-01-01", "HOME", None, "2024-03-09")])

@@ -1,6 +1,7 @@
 """The models beat simple baselines on data that they have not seen, and cope with odd rows."""
 
 from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from tests.comparing import assert_rows
 from tests.helpers import catalog_of, purchase, purchases_of
 from tillworks.models import categories, demand, propensity, recommendations, segments, suspicion
 from tillworks.plans.predictions import queries
+from tillworks.plans.reports.queries import refresh_exported_report
 from tillworks.sources.dataset import Dataset
 
 
@@ -49,6 +51,39 @@ def test_the_forecast_beats_the_four_week_mean(spark, medium_dir):
     assert (week.actual_count - week.forecast_count).abs().sum() <= 0.9 * baseline_error
 
 
+def test_a_catalog_with_over_a_thousand_categories(spark):
+    catalog = catalog_of(spark, {f"item{number}x": f"C{number}" for number in range(1001)})
+    sold = [purchase(f"Item{number}x", category=f"C{number}", ip=f"buyer {number}") for number in (0, 500, 1000)]
+    found = categories.classify_unlisted(purchases_of(spark, sold), catalog)
+    assert_rows(found, [(row[0], row[3], row[3]) for row in sold])
+    assert_rows(segments.segment_buyers(purchases_of(spark, sold), catalog).select("segment_id"), [(0,), (1,), (2,)])
+
+
+def forecast_from(spark, counts_by_age: dict[int, int]) -> np.ndarray:
+    days = {age: str(date(2024, 3, 17) - timedelta(age)) for age in counts_by_age}
+    rows = [purchase(dt=days[age]) for age, count in counts_by_age.items() for _ in range(count)]
+    found = demand.forecast_demand(purchases_of(spark, rows), catalog_of(spark, {"Kettle": "HOME"}), "2024-03-17")
+    return found.orderBy("dt").toPandas().forecast_count.to_numpy()
+
+
+def test_the_forecast_learns_from_old_days_but_is_not_misled_by_stray_rows(spark):
+    steady = dict.fromkeys(range(56), 40)
+    assert forecast_from(spark, steady) == pytest.approx([40] * 7)
+    assert (forecast_from(spark, steady | dict.fromkeys(range(56, 112), 20)) > 42).all()
+    assert forecast_from(spark, steady | {90: 1, 200: 1, 40_000: 1}) == pytest.approx([40] * 7, rel=0.01)
+
+
+def test_the_forecast_follows_steep_growth_and_closed_weekdays(spark):
+    found = forecast_from(spark, {age: round(400 / 1.1**age) for age in range(28) if age % 7 != 3})
+    assert found == pytest.approx([0 if ahead == 4 else 400 * 1.1**ahead for ahead in range(1, 8)], rel=0.12)
+
+
+@pytest.mark.parametrize("query", [queries.recommend_products, refresh_exported_report])
+def test_a_day_in_another_layout_is_refused(spark, odd_dir, query):
+    with pytest.raises(ValueError, match="2024-2-25"):
+        query(spark, odd_dir, "2024-2-25")
+
+
 @pytest.mark.parametrize("last_known_day", ["2020-01-01", "2024-02-17", "2024-03-17"])
 def test_the_forecast_is_complete_and_blind_to_the_future(spark, odd_dir, last_known_day):
     data = Dataset(spark, odd_dir)
@@ -120,6 +155,9 @@ def test_recommendations_are_the_best_of_all_products(spark, odd_dir):
 
 def test_propensity_ranks_returning_buyers_higher_and_is_calibrated(spark, medium_dir):
     buyers = queries.repeat_purchase_propensity(spark, medium_dir).toPandas()
+    purchases = pd.read_parquet(f"{medium_dir}/purchases.parquet")
+    later = purchases[purchases.dt.between("2024-03-11", "2024-03-24")]
+    assert list(buyers.bought_again) == list(buyers.ip_address.isin(later.ip_address))
     returned, others = buyers.bought_again.sum(), (~buyers.bought_again).sum()
     pairs_in_order = buyers.probability.rank()[buyers.bought_again].sum() - returned * (returned + 1) / 2
     assert pairs_in_order / (returned * others) >= 0.78

@@ -5,16 +5,19 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows, duckdb_over
-from tests.helpers import stop_after_renames
+from tests.comparing import assert_matches_sql, assert_rows, duckdb_over
+from tests.helpers import physical_plan, stop_after_renames, unreadable
 from tests.odd_shop import FEED_START, odd_shop, time_text, write_rows
 from tillworks.cli import STREAMS
-from tillworks.operators.feed import screen_lines
-from tillworks.plans.index import equivalent_sql
+from tillworks.plans.feed.queries import stream_intake_ledger
+from tillworks.plans.index import equivalent_sql, with_definitions
 from tillworks.plans.live import queries
 from tillworks.schemas import FEED_RUNS, PURCHASE_LINES
+from tillworks.sources.buckets import BucketedTable
 from tillworks.sources.dataset import Dataset
+from tillworks.sources.day_folders import DayFolders
 from tillworks.sources.feed import read_record_stream
 from tillworks.streaming import buyers, ingest, runs, totals
 from tillworks.streaming.runner import StreamRunner
@@ -104,6 +107,44 @@ def test_ingest_resumes_without_losing_or_doubling_a_line(spark, tmp_path, renam
     assert_rows(stored, [("2024/03/01", "a 2024-03-01")] * 2 + expected)
 
 
+def test_a_batch_of_ingest_keeps_to_its_bytes(spark, tmp_path, monkeypatch):
+    (landing := tmp_path / "landing").mkdir()
+    for number, size in enumerate([4, 5, 2, 30, 10]):
+        (landing / f"{number}.txt").write_text("2024-03-1\n" * size)
+        os.utime(landing / f"{number}.txt", (number + 1, number + 1))
+    batches = []
+    monkeypatch.setattr(DayFolders, "append", lambda folders, lines, label: batches.append(lines.count()))
+    ingest.ingest_landed_lines(spark, str(landing), str(tmp_path / "folders"), bytes_per_batch=100)
+    assert batches == [9, 2, 30, 10]
+
+
+def oversized_batches(ledger, limit: int):
+    sizes = ledger.groupBy("batch_no").agg(F.sum("byte_count").alias("bytes"), F.count("*").alias("lines"))
+    return sizes.where((F.col("bytes") > limit) & (F.col("lines") > 1))
+
+
+def test_the_ledger_has_every_line_in_a_batch_within_the_limit(spark, odd_dir):
+    ledger = stream_intake_ledger(spark, odd_dir)
+    lines = """SELECT line_id, coalesce(replace(dt, '-', '/'), 'quarantine') AS folder, strlen(line) + 1 AS byte_count
+               FROM feed"""
+    assert_matches_sql(ledger.drop("batch_no"), with_definitions(lines), odd_dir)
+    assert oversized_batches(ledger, -(-ledger.agg(F.sum("byte_count")).first()[0] // 4)).isEmpty()
+
+
+@pytest.mark.parametrize("renames", [1, 5, 9])
+def test_the_ledger_resumes_even_with_another_limit(spark, feed, tmp_path, renames):
+    lines = ["2024-03-01 a", "2024-03-01 a", "", "2024-03-02 " + "b" * 40, "2024-03-02 c"]
+    feed.deliver([(number, 1, FEED_START, line) for number, line in enumerate(lines)])
+    landing, target = str(tmp_path / "purchase_lines"), str(tmp_path / "folders")
+    with stop_after_renames(renames):
+        ingest.ingest_with_ledger(spark, landing, target, 30)
+    finished = DayFolders(spark, target).ledger().collect()
+    folders = ingest.ingest_with_ledger(spark, landing, target, 20)
+    assert_rows(folders.read_with_quarantine().select("line"), [(line,) for line in lines])
+    assert_rows(folders.ledger().select("line_id"), [(number,) for number in range(len(lines))])
+    assert set(finished) <= set(folders.ledger().collect()) and oversized_batches(folders.ledger(), 30).isEmpty()
+
+
 def test_runs_complete_whether_announced_before_or_after_their_lines(feed, odd_dir):
     lines, announced = odd_shop()["purchase_lines"], odd_shop()["feed_runs"]
     random.Random(5).shuffle(lines)
@@ -130,10 +171,10 @@ def test_a_line_is_remembered_for_exactly_as_long_as_a_timely_copy_can_come(spar
 
 
 def test_each_timely_text_is_passed_on_once(spark, odd_dir):
-    timely = screen_lines(Dataset(spark, odd_dir).purchase_lines).where("fault IS NULL")
-    copies = set(timely.select("line", "line_id", "purchase_seconds").collect())
+    timely = with_definitions("SELECT line, line_id, seconds FROM complete_feed WHERE is_recent")
+    copies = set(duckdb_over(odd_dir).execute(timely).fetchall())
     passed = queries.stream_drop_resent_lines(spark, odd_dir).collect()
-    assert sorted(row.line for row in passed) == sorted({row.line for row in copies})
+    assert sorted(row.line for row in passed) == sorted({line for line, _, _ in copies})
     assert set(passed) < copies
 
 
@@ -146,6 +187,59 @@ def test_a_late_purchase_joins_two_stored_sessions(feed):
     assert_rows(feed.run(buyers.track_sessions).read(), [joined])
 
 
+def test_a_one_line_batch_touches_only_the_sessions_file_of_its_address(spark, feed):
+    day = timedelta(days=1)
+    feed.deliver([line_row(number, WEEK, number % 6 * day + day / 2, f"buyer {number}") for number in range(600)])
+    table = feed.run(buyers.track_sessions)
+    files = set(feed.folder.glob("job/sessions/bucket=*/dt=*/*.parquet"))
+    (own,) = (file for file in files if not spark.read.parquet(str(file)).where("ip_address = 'buyer 2'").isEmpty())
+    feed.deliver([line_row(600, WEEK, 2 * day + day / 2, "buyer 2")])
+    with unreadable(file for file in files if file.parts[-3] != own.parts[-3] or file.parts[-2] < own.parts[-2]):
+        feed.run(buyers.track_sessions)
+    assert [file for file in files if not file.exists()] == [own]
+    assert_rows(table.read().groupBy("purchase_count").count(), [(1, 599), (2, 1)])
+
+
+def test_a_one_line_batch_reads_one_bucket_of_known_and_new_addresses(spark, feed):
+    history, hour = spark.range(300).selectExpr("concat('buyer ', id) AS ip_address"), timedelta(hours=1)
+    feed.deliver([line_row(number, WEEK, hour, f"buyer {number}") for number in range(600)])
+    table = feed.run(buyers.track_first_purchases, history)
+    other = 1 - spark.read.parquet(table.location).where("ip_address = 'buyer 400'").first().bucket
+    feed.deliver([line_row(600, WEEK, -hour, "buyer 400")])
+    with unreadable(feed.folder.glob(f"job/*/bucket={other}/*.parquet")):
+        feed.run(buyers.track_first_purchases, history)
+    assert not feed.runner.queries[-1].lastProgress.stateOperators
+    assert_rows(table.read().select("line_id"), [(number,) for number in range(300, 601) if number != 400])
+
+
+def test_small_files_of_a_bucket_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillworks.sources.buckets._SMALL_FILES_PER_FOLDER", 2)
+    for number in range(7):
+        table = BucketedTable(spark, str(tmp_path), "id BIGINT", "id", buckets=1 + number)
+        table.append(spark.range(number, number + 1))
+    assert len(list(tmp_path.glob("bucket=0/*.parquet"))) == len(list(tmp_path.glob("bucket=*/*.parquet"))) <= 2
+    assert_rows(table.rows_with(spark.range(3, 9)), [(number,) for number in range(3, 7)])
+
+
+def test_a_closing_line_is_looked_up_only_in_the_hours_of_its_run(feed, monkeypatch):
+    day = timedelta(days=1)
+    feed.deliver([(number, number % 5, FEED_START + number % 5 * day, "") for number in range(500)])
+    feed.deliver([(run, "shop", FEED_START, 100 + (run == 4)) for run in range(5)], "feed_runs")
+    feed.run(runs.track_run_completion, feed.stream("feed_runs", FEED_RUNS))
+    feed.deliver([(500, 4, FEED_START + 4 * day, "")])
+    plans, numbering = [], runs.with_totals_before
+
+    def recording(contenders, *order, **amounts):
+        plans.append(physical_plan(contenders))
+        return numbering(contenders, *order, **amounts)
+
+    monkeypatch.setattr(runs, "with_totals_before", recording)
+    with unreadable(feed.folder.glob("job/arrivals/arrival_day=2024-03-2[5-8]/*.parquet")):
+        table = feed.run(runs.track_run_completion, feed.stream("feed_runs", FEED_RUNS))
+    assert "GreaterThanOrEqual(received_at" in plans[0]
+    assert_rows(table.read().select("closing_line_id"), [(495,), (496,), (497,), (498,), (500,)])
+
+
 def test_a_job_with_an_interval_publishes_as_lines_arrive(spark, feed, odd_dir, tmp_path):
     with StreamRunner(str(tmp_path / "job"), interval="100 milliseconds", state_partitions=1) as runner:
         table = totals.monitor_quality(runner, feed.stream(), Dataset(spark, odd_dir).product_catalog)

@@ -12,7 +12,7 @@ from tillworks.jobs import deliveries, loading, upkeep
 from tillworks.schemas import GEO_LOCATIONS, LINE_FIELDS, PURCHASE_LINES, PURCHASES
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.day_folders import DayFolders
-from tillworks.sources.tables import DayTable, Table
+from tillworks.sources.tables import DayTable, Table, store
 
 FIRST, SECOND, THIRD = (purchase(time=f"2024-03-0{day} 12:00:00+0000") for day in (1, 2, 3))
 MISFILED = purchase("Lamp", None, "2024-03-02 23:30:00-0500", dt="2024-01-01")
@@ -59,6 +59,38 @@ def test_a_file_is_loaded_once(table, tmp_path, renames):
     assert before.items() <= data_files(tmp_path / "purchases").items()
 
 
+def test_a_new_file_under_a_loaded_name_is_refused_unless_names_are_reused(table, tmp_path):
+    (arrivals := tmp_path / "arrivals").mkdir()
+    (arrivals / "Log.csv").write_text(as_line(FIRST) + "\n")
+    loading.load_day(table, "2024-03-01", str(arrivals))
+    (arrivals / "Log.csv").write_text(f"{as_line(SECOND)}\n" * 2)
+    with pytest.raises(loading.ChangedFileError, match="Log.csv"):
+        loading.load_day(table, "2024-03-02", str(arrivals))
+    for _ in range(2):
+        loading.load_day(table, "2024-03-02", str(arrivals), names_are_reused=True)
+    assert_rows(table.read(), [*ROWS, FIRST, SECOND, SECOND])
+
+
+def test_file_names_are_not_taken_for_patterns(table, tmp_path):
+    (arrivals := tmp_path / "arrivals").mkdir()
+    names = ["Log1.csv", "Log[1].csv", "Log*.csv", "Log{1,2}.csv", "Log?.csv", "Log%31.csv"]
+    for name in names:
+        (arrivals / name).write_text(name.replace(",", ";"))
+    assert len(loading.load_day(table, "2024-03-04", str(arrivals))) == len(names)
+    assert_rows(table.read_days(["2024-03-04"]).select("product_name"), [(name.replace(",", ";"),) for name in names])
+
+
+@pytest.mark.parametrize("renames", [0, 2])
+def test_many_days_are_loaded_in_one_change(spark, table, tmp_path, renames):
+    arrivals, new = DayFolders(spark, tmp_path / "arrivals"), purchase(time="2024-03-09 12:00:00+0000")
+    arrivals.append(feed_of(spark, [as_line(FIRST), as_line(new), "undated"]))
+    with stop_after_renames(renames):
+        loading.load_days(table, arrivals)
+    loading.load_days(table, arrivals)
+    assert loading.load_day(table, "2024-03-09", arrivals.path("2024/03/09")) == []
+    assert_rows(table.read(), [*ROWS, FIRST, new])
+
+
 def test_merging_inserts_absent_rows_once(spark, table, tmp_path):
     new = purchase("Lamp", None, "2024-03-03 09:00:00+0000")
     lines = feed_of(spark, [as_line(FIRST), as_line(new), as_line(new), "undated", as_line(SECOND) + ","])
@@ -125,10 +157,10 @@ def test_each_arrival_day_is_added_to_the_totals_once(spark, tmp_path, renames):
     upkeep.start_product_totals(totals, purchases_of(spark, [FIRST, SECOND]))
     untouched = data_files(tmp_path / "dt=2024-03-02")
     with stop_after_renames(renames):
-        upkeep.add_arrivals(totals, lines)
+        upkeep.add_arrivals(totals, lines, "2024-03-11")
     upkeep.start_product_totals(totals, purchases_of(spark, [FIRST, SECOND]))
-    upkeep.add_arrivals(totals, lines)
-    assert upkeep.add_arrivals(totals, lines) == []
+    upkeep.add_arrivals(totals, lines, "2024-03-11")
+    assert upkeep.add_arrivals(totals, lines, "2024-03-11") == []
     counts = [("2024-03-01", 3, 30.0), ("2024-03-02", 1, 10.0), ("2024-03-03", 1, 10.0)]
     assert_rows(totals.read().select("dt", "purchase_count", "spend"), counts)
     assert data_files(tmp_path / "dt=2024-03-02") == untouched
@@ -142,6 +174,17 @@ def test_an_unfinished_arrival_day_is_left_for_a_later_run(spark, tmp_path):
     assert_rows(totals.read().select("purchase_count"), [(3,)])
 
 
+def test_an_applied_day_is_not_parsed_again_and_must_not_gain_lines(spark, tmp_path):
+    totals, line = DayTable(spark, tmp_path, upkeep.PRODUCT_TOTALS), as_line(FIRST)
+    upkeep.add_arrivals(totals, feed_of(spark, [line]), "2024-03-10")
+    with pytest.raises(upkeep.UnfinishedDayError, match="2024-03-10 was added with 1 lines and has 2"):
+        upkeep.add_arrivals(totals, feed_of(spark, [line, line], [line]), "2024-03-11")
+    feed = store(feed_of(spark, [line], [line]), f"{tmp_path}/_feed")
+    fails_if_parsed = F.when(F.col("line_id") == 0, F.raise_error("parsed again")).otherwise(F.col("line"))
+    assert upkeep.add_arrivals(totals, feed.withColumn("line", fails_if_parsed), "2024-03-11") == ["2024-03-11"]
+    assert_rows(totals.read().select("purchase_count"), [(2,)])
+
+
 def test_migration_can_be_repeated_and_notices_differing_counts(spark, tmp_path):
     dump = purchases_of(spark, ROWS).withColumn("line", purchase_as_line())
     folders = DayFolders(spark, tmp_path / "old")

@@ -2,27 +2,28 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.jobs import deliveries, loading, upkeep
-from tillworks.jobs.reporting import ReportingSettings, run_reporting
+from tillworks.jobs.export import ReportExport
+from tillworks.jobs.reporting import DEFAULT_CATALOG_DATABASE, Storage, run_reporting
 from tillworks.operators.countries import CountryLookup
 from tillworks.operators.release_files import blocks_of_file, parse_location_lines
 from tillworks.plans.index import all_queries
 from tillworks.session import build_session
 from tillworks.sources.database import SETTINGS_PREFIX, Database
 from tillworks.sources.dataset import Dataset
-from tillworks.sources.day_folders import DayFolders
-from tillworks.sources.feed import read_record_stream
+from tillworks.sources.day_folders import MAX_BYTES_PER_CHANGE, MAX_FILES_PER_CHANGE, DayFolders
+from tillworks.sources.feed import MAX_BYTES_PER_BATCH, read_record_stream
 from tillworks.sources.staging import REPLACED
 from tillworks.sources.tables import DayTable, Table
 from tillworks.sources.text_files import read_lines, read_numbered_lines
 from tillworks.streaming import buyers, rankings, runs, totals
-from tillworks.streaming.ingest import drop_resent_lines, enrich_with_country, ingest_landed_lines
+from tillworks.streaming.ingest import drop_resent_lines, enrich_with_country, ingest_landed_lines, ingest_with_ledger
 from tillworks.streaming.runner import StreamRunner
 
 
@@ -58,29 +59,98 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
         result.show(truncate=60)
 
 
-def report(spark: SparkSession, landing: str, storage: str, edition: str, blocks: str, locations: str) -> None:
-    """Take the text files in LANDING through to the reports in the database.
-
-    BLOCKS and LOCATIONS are the delivered address files. The database is named by the setting
-    spark.tillworks.jdbc.url.
-    """
+def _database(spark: SparkSession) -> Database:
     database = Database.from_settings(spark)
     if database is None:
         raise SystemExit(f"set {SETTINGS_PREFIX}url to the database that receives the reports")
-    location_rows = parse_location_lines(read_numbered_lines(spark, locations)).where(F.col("status") == "loaded")
-    countries = CountryLookup(blocks_of_file(read_lines(spark, blocks)), location_rows)
-    for name, export in run_reporting(spark, ReportingSettings(landing, storage, edition), countries, database).items():
-        print(f"{name}: {export.exported().count()} rows exported, {export.rejected().count()} rejected")
+    return database
+
+
+def _show(exports: Mapping[str, ReportExport]) -> None:
+    for name, rows in exports.items():
+        print(f"{name}: {rows.exported().count()} rows exported, {rows.rejected().count()} rejected")
+
+
+def report(
+    spark: SparkSession,
+    landing: str,
+    storage: str,
+    edition: str,
+    lookup: str | None = None,
+    blocks: str | None = None,
+    locations: str | None = None,
+    batch_bytes: int = MAX_BYTES_PER_BATCH,
+    catalog_database: str = DEFAULT_CATALOG_DATABASE,
+) -> None:
+    """Take the text files in LANDING through to the reports in the database.
+
+    Countries come from the LOOKUP that build-lookup stored, or from the delivered files BLOCKS and
+    LOCATIONS. The database is named by the setting spark.tillworks.jdbc.url.
+    """
+    database = _database(spark)
+    if lookup:
+        countries = deliveries.stored_lookup(spark, lookup)
+    elif blocks and locations:
+        location_rows = parse_location_lines(read_numbered_lines(spark, locations)).where(F.col("status") == "loaded")
+        countries = CountryLookup(blocks_of_file(read_lines(spark, blocks)), location_rows)
+    else:
+        raise SystemExit("give --lookup, or --blocks and --locations")
+    shop = Storage(spark, storage, catalog_database)
+    _show(run_reporting(shop, landing, edition, countries, database, bytes_per_batch=batch_bytes))
+
 
+def store_edition(
+    spark: SparkSession, storage: str, edition: str, lookup: str, catalog_database: str = DEFAULT_CATALOG_DATABASE
+) -> None:
+    """Store an EDITION of the reports on the purchases in STORAGE, with the LOOKUP that build-lookup stored."""
+    Storage(spark, storage, catalog_database).store_edition(edition, deliveries.stored_lookup(spark, lookup))
 
-def ingest(spark: SparkSession, landing: str, folders: str, interval: str | None = None) -> None:
-    """File the text files in LANDING into day FOLDERS; keep running if an INTERVAL is given."""
-    ingest_landed_lines(spark, landing, folders, interval=interval)
 
+def export(
+    spark: SparkSession,
+    storage: str,
+    edition: str,
+    replace: bool = False,
+    catalog_database: str = DEFAULT_CATALOG_DATABASE,
+) -> None:
+    """Append an EDITION that lies in STORAGE to the database's tables, or REPLACE their rows with it."""
+    _show(Storage(spark, storage, catalog_database).export_edition(edition, _database(spark), replace=replace))
 
-def compact(spark: SparkSession, folders: str) -> None:
-    """Rewrite the day FOLDERS that hold many small files."""
-    print(f"compacted {len(DayFolders(spark, folders).compact())} folders")
+
+def declare(spark: SparkSession, storage: str, catalog_database: str = DEFAULT_CATALOG_DATABASE) -> None:
+    """Show the ingested, loaded and attached days of STORAGE in the catalog's table purchases."""
+    Storage(spark, storage, catalog_database).purchases()
+
+
+def attach_day(
+    spark: SparkSession, storage: str, day: str, location: str, catalog_database: str = DEFAULT_CATALOG_DATABASE
+) -> None:
+    """Make the text files at any LOCATION the partition DAY of the purchases in STORAGE, without copying them."""
+    shop = Storage(spark, storage, catalog_database)
+    shop.warehouse.attach_day(shop.day_folders, day, location)
+
+
+def ingest(
+    spark: SparkSession,
+    landing: str,
+    folders: str,
+    interval: str | None = None,
+    batch_bytes: int = MAX_BYTES_PER_BATCH,
+    ledger: bool = False,
+) -> None:
+    """File the text files in LANDING into day FOLDERS; keep running if an INTERVAL is given.
+
+    With LEDGER the files are Parquet with line ids, and each line's batch and folder are recorded.
+    """
+    start = ingest_with_ledger if ledger else ingest_landed_lines
+    start(spark, landing, folders, interval=interval, bytes_per_batch=batch_bytes)
+
+
+def compact(
+    spark: SparkSession, folders: str, max_files: int = MAX_FILES_PER_CHANGE, max_bytes: int = MAX_BYTES_PER_CHANGE
+) -> None:
+    """Rewrite the day FOLDERS that hold many small files, MAX_FILES and MAX_BYTES at a time."""
+    print(f"compacted {len(DayFolders(spark, folders).compact(max_files, max_bytes))} folders")
 
 
 def validate(spark: SparkSession, data: str, target: str) -> None:
@@ -113,9 +183,13 @@ def migrate(spark: SparkSession, folders: str, table: str) -> None:
     loading.migrate_day_folders(DayFolders(spark, folders), DayTable(spark, table, schemas.PURCHASES))
 
 
-def load_day(spark: SparkSession, table: str, day: str, arrivals: str) -> None:
-    """Append the text files in ARRIVALS to the partition DAY of the purchases TABLE."""
-    print(f"loaded {len(loading.load_day(DayTable(spark, table, schemas.PURCHASES), day, arrivals))} files")
+def load_day(spark: SparkSession, table: str, day: str, arrivals: str, names_are_reused: bool = False) -> None:
+    """Append the text files in ARRIVALS to the partition DAY of the purchases TABLE.
+
+    The reports of a storage read its table STORAGE/purchases.
+    """
+    loaded = loading.load_day(DayTable(spark, table, schemas.PURCHASES), day, arrivals, names_are_reused)
+    print(f"loaded {len(loaded)} files")
 
 
 def merge(spark: SparkSession, table: str, data: str, quarantine: str) -> None:
@@ -161,6 +235,7 @@ def stream(spark: SparkSession, job: str, data: str, target: str, interval: str
 
 COMMANDS = (
     *(query, report, ingest, compact, stream),
+    *(declare, attach_day, store_edition, export),
     *(validate, load_catalog, build_lookup, update_locations),
     *(migrate, load_day, merge, refile, expire, update_totals),
 )
@@ -175,10 +250,15 @@ def _add_command(commands, command: Callable) -> None:
     )
     parser.set_defaults(command=command)
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
+        option, default = f"--{name.replace('_', '-')}", parameter.default
         if name in choices:
             parser.add_argument(name, choices=choices[name], metavar=name.upper(), help="one of: %(choices)s")
+        elif default is parameter.empty:
+            parser.add_argument(option, required=True)
+        elif default is False:
+            parser.add_argument(option, action="store_true")
         else:
-            parser.add_argument(f"--{name.replace('_', '-')}", required=parameter.default is parameter.empty)
+            parser.add_argument(option, default=default, type=int if isinstance(default, int) else str)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -23,13 +23,15 @@ def event_date(line: Column) -> Column:
     return event_date_text(line).try_cast("date")
 
 
-def typed_fields_sql(fields: str) -> list[str]:
+def typed_fields_sql(fields: str, dumped: bool = False) -> list[str]:
     """Select items that turn the array ``fields`` into the five purchase columns.
 
-    Missing fields and prices that are malformed or not finite become null. They are SQL text so
-    that DataFrame jobs and catalog views read a line in the same way.
+    Missing fields and prices that are malformed or not finite become null, and so does the null mark in
+    ``dumped`` lines. They are SQL text so that DataFrame jobs and catalog views read a line in the same way.
     """
     items = {name: f"get({fields}, {position})" for position, name in enumerate(LINE_FIELDS)}
+    if dumped:
+        items |= {name: f"nullif({item}, r'{NULL_MARK}')" for name, item in items.items() if name != "price"}
     price = f"try_cast({items['price']} AS FLOAT)"
     is_price = f"{items['price']} RLIKE r'{PRICE_PATTERN}' AND abs({price}) < float('inf')"
     items["price"] = f"CASE WHEN {is_price} THEN {price} END"

@@ -1,7 +1,5 @@
 """Upkeep of the stored purchases and their daily totals. Each job can be run again after a stop."""
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from tillworks.functions.times import checked_day, utc_day, written_day
 from tillworks.operators.columns import with_column_once
 from tillworks.operators.feed import complete_lines, with_event_day
 from tillworks.sources.tables import DayTable, spread_by_day
-from tillworks.workspace import materialize_and_measure, unique_name
+from tillworks.workspace import materialize_and_measure
 
 ARCHIVED_TOTALS = "dt STRING, category STRING, purchase_count BIGINT, spend DOUBLE"
 PRODUCT_TOTALS = "dt STRING, category STRING, product_name STRING, purchase_count BIGINT, spend DOUBLE"
@@ -19,6 +17,10 @@ _TOTALS = ("purchase_count", "spend")
 _PRODUCT_DAY = ("dt", "category", "product_name")
 
 
+class UnfinishedDayError(RuntimeError):
+    """An arrival day has gained lines after it was added to the totals."""
+
+
 def refile_misfiled(table: DayTable) -> DataFrame:
     """Move purchases into the partition of the date written in their well-formed ``purchase_dt``.
 
@@ -51,12 +53,12 @@ def expire_days(table: DayTable, archive: DayTable, first_day_kept: str) -> list
         return []
     rows = table.read_days(expired)
     files = set(rows.inputFiles())
-    uncounted = files - archive.applied_sources("expire")
+    uncounted = files - archive.notes_on("counted_files")
     if uncounted:
         rows = rows if uncounted == files else table.read_files(uncounted)
         totals = rows.groupBy("dt", "category").agg(*count_and_spend()).unionByName(archive.read_days(expired))
         totals = totals.groupBy("dt", "category").agg(*summed(*_TOTALS))
-        archive.replace_days(totals, label=unique_name("expire"), sources=uncounted)
+        archive.replace_days(totals, notes={"counted_files": uncounted})
     table.drop_days(expired)
     return expired
 
@@ -74,27 +76,38 @@ def start_product_totals(totals: DayTable, purchases: DataFrame) -> None:
         totals.append(purchases.groupBy(*_PRODUCT_DAY).agg(*count_and_spend()), "history")
 
 
-def add_arrivals(totals: DayTable, lines: DataFrame, last_whole_day: str = "9999-12-31") -> list[str]:
-    """Add the lines of each UTC arrival day to the totals, once; return the arrival days that were new.
+def add_arrivals(totals: DayTable, lines: DataFrame, last_whole_day: str) -> list[str]:
+    """Add the lines of each UTC arrival day up to ``last_whole_day`` to the totals, once; return the new days.
 
-    A day that has been applied is skipped even if it has more lines now, so on a feed that still grows,
-    name the ``last_whole_day``. The feed is read a single time, and each batch rewrites only the days
-    of its own purchases.
+    Of a day that has been applied only the arrival times are read. If it has more lines now, it was not
+    whole: then nothing is added and `UnfinishedDayError` is raised. The new days are parsed in one pass,
+    and each rewrites only the days of its own purchases.
     """
-    arrived = lines.withColumn("arrival", utc_day(F.unix_seconds("received_at")))
+    received = F.col("received_at")
+    arrived = lines.withColumn("arrival", utc_day(F.unix_seconds(received)))
+    line_counts, applied = dict(arrived.groupBy("arrival").count().collect()), set()
+    for day, count in line_counts.items():
+        if counted := totals.notes_on(f"lines_of_{day}"):
+            applied.add(day)
+            if count > int(min(counted)):
+                raise UnfinishedDayError(f"{day} was added with {min(counted)} lines and has {count} now")
+    last_whole_day = checked_day(last_whole_day)
+    new_arrivals = sorted(day for day in line_counts.keys() - applied if day <= last_whole_day)
+    if not new_arrivals:
+        return []
+
+    # The comparison with a plain instant reaches the scan, which then skips the older files.
+    is_new = (received >= F.lit(f"{new_arrivals[0]}T00:00:00Z").cast("timestamp")) & F.col("arrival").isin(new_arrivals)
     batches, seen = materialize_and_measure(
-        with_event_day(complete_lines(arrived.where(F.col("arrival") <= checked_day(last_whole_day))))
+        with_event_day(complete_lines(arrived.where(is_new)))
         .where(F.col("dt").isNotNull())
         .groupBy("arrival", *_PRODUCT_DAY)
         .agg(*count_and_spend()),
         days=F.collect_set(F.array("arrival", "dt")),
     )
-    days_of_arrival = defaultdict(list)
-    for arrival_day, day in sorted(seen["days"]):
-        days_of_arrival[arrival_day].append(day)
-    new_arrivals = [day for day in days_of_arrival if not totals.has_applied(f"arrivals_{day}")]
     for arrival_day in new_arrivals:
         batch = batches.where(F.col("arrival") == arrival_day).drop("arrival")
-        merged = totals.read_days(days_of_arrival[arrival_day]).unionByName(batch)
-        totals.replace_days(merged.groupBy(*_PRODUCT_DAY).agg(*summed(*_TOTALS)), label=f"arrivals_{arrival_day}")
+        stored = totals.read_days(day for arrival, day in seen["days"] if arrival == arrival_day)
+        merged = stored.unionByName(batch).groupBy(*_PRODUCT_DAY).agg(*summed(*_TOTALS))
+        totals.replace_days(merged, notes={f"lines_of_{arrival_day}": [str(line_counts[arrival_day])]})
     return new_arrivals

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.lines import NULL_MARK, event_date, event_date_text, typed_fields_sql
+from tillworks.functions.lines import event_date, event_date_text, typed_fields_sql
 from tillworks.functions.numbers import floor_div, sum_or_zero
 from tillworks.functions.times import DAY, HOUR, MICROS_PER_SECOND, epoch_seconds, utc_day
 from tillworks.operators.columns import with_column_once
@@ -13,16 +13,13 @@ from tillworks.schemas import LINE_FIELDS
 MAX_DELAY_SECONDS = 168 * HOUR
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``field_count`` and the five typed fields of ``line``, taken by position."""
-    split = with_column_once(lines, "_fields", F.split("line", ","))
-    return split.selectExpr("*", "size(_fields) AS field_count", *typed_fields_sql("_fields")).drop("_fields")
-
+def parse_lines(lines: DataFrame, dumped: bool = False) -> DataFrame:
+    """Add ``field_count`` and the five typed fields of ``line``, taken by position.
 
-def parse_dumped_lines(lines: DataFrame) -> DataFrame:
-    """Like `parse_lines`, for files dumped from a table, in which a mark stands for null."""
-    texts = [name for name in LINE_FIELDS if name != "price"]
-    return parse_lines(lines).withColumns({name: F.nullif(name, F.lit(NULL_MARK)) for name in texts})
+    In files that were ``dumped`` from a table, a mark stands for null.
+    """
+    split = with_column_once(lines, "_fields", F.split("line", ","))
+    return split.selectExpr("*", "size(_fields) AS field_count", *typed_fields_sql("_fields", dumped)).drop("_fields")
 
 
 def has_all_fields() -> Column:

@@ -1,14 +1,17 @@
 """Queries on the raw feed: filing it, typing it and checking it."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.jobs.deliveries import validate_feed
 from tillworks.operators import feed, quality
 from tillworks.plans.rehearsal import new_day_folders, new_warehouse, replay_of
 from tillworks.sources.dataset import Dataset
-from tillworks.sources.day_folders import ROLL_BYTES, DayFolders
+from tillworks.sources.day_folders import ROLL_BYTES, DayFolders, line_bytes
 from tillworks.sources.storage import Folder
-from tillworks.streaming.ingest import ingest_landed_lines
+from tillworks.streaming.ingest import ingest_landed_lines, ingest_with_ledger
 from tillworks.workspace import scratch_folder
 
 
@@ -21,6 +24,14 @@ def ingest_lines_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return folders.read_with_quarantine()
 
 
+def stream_intake_ledger(spark: SparkSession, data_dir: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """File a backlog in batches of bounded bytes, by default a quarter of it; return the ledger of its lines."""
+    lines, landing = Dataset(spark, data_dir).purchase_lines, scratch_folder(spark, "landing")
+    lines.write.parquet(landing)
+    limit = bytes_per_batch or ceil((lines.agg(F.sum(line_bytes())).first()[0] or 1) / 4)
+    return ingest_with_ledger(spark, landing, scratch_folder(spark, "day_folders"), limit).ledger()
+
+
 def register_purchase_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare day folders of raw lines as a typed, partitioned table, and read it through the catalog."""
     folders = new_day_folders(spark)

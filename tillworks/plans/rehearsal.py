@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.jobs.reporting import Storage
 from tillworks.schemas import PURCHASES
 from tillworks.sources.database import Database
 from tillworks.sources.dataset import Dataset
@@ -30,6 +31,11 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, unique_name("tillworks"), scratch_folder(spark, "warehouse"))
 
 
+def new_storage(spark: SparkSession) -> Storage:
+    """An empty storage with a catalog database of its own."""
+    return Storage(spark, scratch_folder(spark, "storage"), unique_name("tillworks"))
+
+
 def export_target(spark: SparkSession, database: Database | None) -> tuple[Database, str]:
     """The given database, else the session's, else an embedded one; and a prefix for new tables in it."""
     return database or Database.from_settings(spark) or Database.in_memory(spark), unique_name("run") + "_"

@@ -6,16 +6,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.times import checked_day
+from tillworks.jobs.deliveries import build_lookup, stored_lookup
 from tillworks.jobs.export import ReportExport
-from tillworks.jobs.reporting import ReportingSettings, declare_exports, run_reporting, store_reports
+from tillworks.jobs.loading import load_days
+from tillworks.jobs.reporting import run_reporting
 from tillworks.operators import reports
 from tillworks.operators.countries import CountryLookup
 from tillworks.operators.joins import join_null_safe
 from tillworks.operators.widths import EXPORT_TABLES, overlong_values
-from tillworks.plans.rehearsal import export_target, new_warehouse, replay_of
+from tillworks.plans.rehearsal import export_target, new_day_folders, new_storage, new_warehouse, replay_of
 from tillworks.sources.database import Database
 from tillworks.sources.dataset import Dataset
-from tillworks.workspace import scratch_folder, unique_name
+from tillworks.workspace import scratch_folder
 
 _EDITION = "first"
 
@@ -49,14 +52,9 @@ def export_reports_to_database(spark: SparkSession, data_dir: str, database: Dat
     """Append the three stored reports to a relational database; return the exported and rejected rows."""
     data = Dataset(spark, data_dir)
     database, prefix = export_target(spark, database)
-    countries = CountryLookup(data.ip_blocks, data.geo_locations)
-    stored = store_reports(new_warehouse(spark), data.purchases, countries, _EDITION)
-    exports = declare_exports(database, scratch_folder(spark, "export"), prefix)
-    for name, export in exports.items():
-        export.append(stored[name], _EDITION)
-    exported = _stacked({name: export.exported() for name, export in exports.items()})
-    rejected = _stacked({name: export.rejected() for name, export in exports.items()})
-    return exported.withColumn("status", F.lit("exported")).union(rejected.withColumn("status", F.lit("rejected")))
+    storage = new_storage(spark)
+    storage.store_edition(_EDITION, CountryLookup(data.ip_blocks, data.geo_locations), data.purchases)
+    return _exported_and_rejected(storage.export_edition(_EDITION, database, prefix))
 
 
 def refresh_exported_report(
@@ -64,10 +62,11 @@ def refresh_exported_report(
 ) -> DataFrame:
     """Bring an exported top-products table of an earlier day up to date, and list what changed."""
     purchases = Dataset(spark, data_dir).purchases
+    earlier = purchases.where(F.col("dt") <= checked_day(earlier_last_day))
     database, prefix = export_target(spark, database)
     table = EXPORT_TABLES["top_products_per_category"].with_prefix(prefix)
     export = ReportExport(database, table, scratch_folder(spark, "rejected"))
-    export.append(reports.top_products_per_category(purchases.where(F.col("dt") <= earlier_last_day)), _EDITION)
+    export.append(reports.top_products_per_category(earlier), _EDITION)
     changes = export.refresh(reports.top_products_per_category(purchases))
     return join_null_safe(changes, export.exported(), table.keys, "left").select(
         *table.keys, F.col("old_value").alias("old_count"), F.col(table.value).alias("new_count"), "change_kind"
@@ -80,18 +79,34 @@ def feed_to_exported_reports(spark: SparkSession, data_dir: str, database: Datab
     database, prefix = export_target(spark, database)
     replay = replay_of(data, "purchase_lines")
     replay.land_lines(data.purchase_lines)
-    settings = ReportingSettings(
-        landing=replay.landing,
-        storage=scratch_folder(spark, "reporting"),
-        edition=_EDITION,
-        catalog_database=unique_name("tillworks"),
-        table_prefix=prefix,
-        files_per_batch=replay.files_per_batch,
-    )
-    exports = run_reporting(spark, settings, CountryLookup(data.ip_blocks, data.geo_locations), database)
+    countries = CountryLookup(data.ip_blocks, data.geo_locations)
+    exports = run_reporting(new_storage(spark), replay.landing, _EDITION, countries, database, prefix)
     return _stacked({name: export.exported() for name, export in exports.items()})
 
 
+def daily_load_to_exported_reports(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Store an edition of the reports, load the feed's days into the same table, and store and export a second."""
+    data, storage, arrivals = Dataset(spark, data_dir), new_storage(spark), new_day_folders(spark)
+    database, prefix = export_target(spark, database)
+    build_lookup(data.block_file_lines, data.location_file_lines, f"{storage.location}/lookup")
+    countries = stored_lookup(spark, f"{storage.location}/lookup")
+    storage.table.append(data.purchases)
+    storage.store_edition("1", countries)
+    arrivals.append(data.purchase_lines)
+    load_days(storage.table, arrivals)
+    storage.store_edition("2", countries)
+    second = _exported_and_rejected(storage.export_edition("2", database, prefix))
+    first = _stacked({name: EXPORT_TABLES[name].rows_of(report) for name, report in storage.edition("1").items()})
+    first = first.select(F.lit(1).alias("edition"), "*", F.lit("stored").alias("status"))
+    return first.unionByName(second.withColumn("edition", F.lit(2)))
+
+
+def _exported_and_rejected(exports: Mapping[str, ReportExport]) -> DataFrame:
+    exported = _stacked({name: export.exported() for name, export in exports.items()})
+    rejected = _stacked({name: export.rejected() for name, export in exports.items()})
+    return exported.withColumn("status", F.lit("exported")).union(rejected.withColumn("status", F.lit("rejected")))
+
+
 def _stacked(rows_by_report: Mapping[str, DataFrame]) -> DataFrame:
     named = [rows.withColumn("report", F.lit(name)) for name, rows in rows_by_report.items()]
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)

@@ -1,15 +1,19 @@
 """Queries that load and maintain the stored purchases."""
 
+from datetime import date
+from posixpath import basename
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.lines import purchase_as_line
-from tillworks.functions.numbers import sum_or_zero
+from tillworks.functions.numbers import count_and_spend, sum_or_zero
+from tillworks.functions.times import checked_day
 from tillworks.jobs import loading, upkeep
 from tillworks.operators.feed import with_event_day
 from tillworks.operators.products import best_sellers
 from tillworks.operators.purchases import daily_inventory, deduplicate, normalize_times
-from tillworks.plans.rehearsal import new_day_folders, stored_purchases
+from tillworks.plans.rehearsal import new_day_folders, new_warehouse, stored_purchases
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.tables import DayTable, Table
 from tillworks.sources.text_files import write_lines
@@ -34,6 +38,21 @@ def migrate_day_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def attach_day_locations(spark: SparkSession, data_dir: str, first_day_outside: str = "2024-03-17") -> DataFrame:
+    """Attach day folders from outside the table's root as its partitions, and total each day by where it lies."""
+    lines = Dataset(spark, data_dir).purchases.withColumn("line", purchase_as_line())
+    is_outside = F.col("dt") >= checked_day(first_day_outside)
+    root, outside, warehouse = new_day_folders(spark), new_day_folders(spark), new_warehouse(spark)
+    root.append(lines.where(~is_outside), day=F.col("dt"))
+    outside.append(lines.where(is_outside), day=F.col("dt"))
+    warehouse.register_purchases(root, dumped=True)
+    for folder in outside.folders():
+        warehouse.attach_day(root, folder.replace("/", "-"), outside.path(folder))
+    store = F.when(F.input_file_name().contains(f"/{basename(root.location)}/"), "root").otherwise("outside")
+    by_store = warehouse.read("purchases").withColumn("store", store).groupBy("dt", "category", "store")
+    return by_store.agg(*count_and_spend())
+
+
 def merge_late_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's new and late purchases to the stored table, and account for each day."""
     data = Dataset(spark, data_dir)
@@ -71,7 +90,8 @@ def upsert_daily_product_totals(spark: SparkSession, data_dir: str) -> DataFrame
     data = Dataset(spark, data_dir)
     totals = DayTable(spark, scratch_folder(spark, "product_totals"), upkeep.PRODUCT_TOTALS)
     upkeep.start_product_totals(totals, data.purchases)
-    upkeep.add_arrivals(totals, data.purchase_lines)
+    # The stored feed does not grow, so all its days are whole.
+    upkeep.add_arrivals(totals, data.purchase_lines, last_whole_day=date.max.isoformat())
     return totals.read()
 
 

@@ -11,27 +11,38 @@ from pyspark.sql.types import StructType
 from tillworks.sources.storage import Folder
 from tillworks.sources.text_files import write_lines
 
-MAX_FILES_PER_BATCH = 1000
+MAX_BYTES_PER_BATCH = 10 * 1024**3
 _SMALLEST_REPLAY_FILE = 512 * 1024
 _LARGEST_REPLAY_FILE = 64 * 1024 * 1024
 _LEAST_REPLAY_BATCHES = 3
 
 
-def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def _file_stream(spark: SparkSession, files_per_batch: int | None, bytes_per_batch: int) -> DataStreamReader:
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
     # By default Spark passes over a file whose modification time is a week behind the newest.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(**bound, maxFileAge="36500d")
 
 
-def read_line_stream(spark: SparkSession, landing: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The lines of the text files that appear in a folder, in the column ``line``."""
-    return _file_stream(spark, files_per_batch).text(landing).toDF("line")
+def read_line_stream(
+    spark: SparkSession, landing: str, files_per_batch: int | None = None, bytes_per_batch: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """The lines of the text files that appear in a folder, in the column ``line``.
+
+    A batch has files of at most ``bytes_per_batch`` in all, or a single file. ``files_per_batch`` bounds
+    their number instead.
+    """
+    return _file_stream(spark, files_per_batch, bytes_per_batch).text(landing).toDF("line")
 
 
 def read_record_stream(
-    spark: SparkSession, landing: str, schema: StructType | str, files_per_batch: int = MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    landing: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = MAX_BYTES_PER_BATCH,
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, oldest file first."""
-    return _file_stream(spark, files_per_batch).schema(schema).parquet(landing)
+    """The rows of the Parquet files that appear in a folder, oldest file first, bounded like `read_line_stream`."""
+    return _file_stream(spark, files_per_batch, bytes_per_batch).schema(schema).parquet(landing)
 
 
 @dataclass(frozen=True)
@@ -51,7 +62,7 @@ class Replay:
 
     @property
     def files_per_batch(self) -> int:
-        return min(ceil(self.file_count / _LEAST_REPLAY_BATCHES), MAX_FILES_PER_BATCH)
+        return min(ceil(self.file_count / _LEAST_REPLAY_BATCHES), MAX_BYTES_PER_BATCH // _LARGEST_REPLAY_FILE)
 
     def land_lines(self, lines: DataFrame) -> None:
         """Deliver the column ``line`` as text files."""

@@ -10,7 +10,7 @@ A run deletes only what it wrote itself. Any other file that a change replaces i
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -23,6 +23,9 @@ REPLACED = "_replaced"
 _STAGING = "_changes/staging"
 _PENDING = "_changes/pending"
 _APPLIED = "_changes/applied"
+_NOTES = "_changes/notes"
+
+Notes = Mapping[str, Iterable[str]]
 
 
 @dataclass
@@ -32,7 +35,7 @@ class Change:
     stage: Folder
     retire: list[str] = field(default_factory=list)
     install: dict[str, str] = field(default_factory=dict)
-    sources: list[str] = field(default_factory=list)
+    notes: Notes = field(default_factory=dict)
 
 
 class StagedFolder(Folder):
@@ -51,7 +54,8 @@ class StagedFolder(Folder):
         """Collect a change and apply it when the block ends without an error.
 
         Write new data below ``stage``, map each staged path to its place in ``install``, and list
-        the live paths that give way in ``retire``. ``sources`` records what the data was made from.
+        the live paths that give way in ``retire``. ``notes``, such as what the data was made from, are
+        committed with it and kept by topic.
         """
         if label and self.has_applied(label):
             raise ValueError(f"{self.location} already has the change {label}")
@@ -59,10 +63,12 @@ class StagedFolder(Folder):
         stage, aside = f"{_STAGING}/{name}", f"{REPLACED}/{name}"
         change = Change(Folder(self.spark, self.path(stage)))
         yield change
+        for topic, notes in change.notes.items():
+            change.stage.write_text(f"notes/{topic}", json.dumps(sorted(notes)))
+            change.install[f"notes/{topic}"] = f"{_NOTES}/{topic}/{name}.json"
         plan = {
             "retire": {path: f"{aside}/{path}" for path in change.retire},
             "install": {f"{stage}/{staged}": live for staged, live in change.install.items()},
-            "sources": change.sources,
         }
         record = f"{label or name}.json"
         self.write_text(f"{stage}/{record}", json.dumps(plan))
@@ -83,11 +89,11 @@ class StagedFolder(Folder):
         self.recover()
         return self.exists(f"{_APPLIED}/{label}.json")
 
-    def applied_sources(self, label_prefix: str) -> set[str]:
-        """The ``sources`` of all applied changes whose label starts with the prefix."""
+    def notes_on(self, topic: str) -> set[str]:
+        """What the applied changes have noted on one topic, after `recover`."""
         self.recover()
-        records = self.glob(f"{_APPLIED}/{label_prefix}*.json")
-        return {source for record in records for source in json.loads(self.read_text(str(record)))["sources"]}
+        records = self.glob(f"{_NOTES}/{topic}/*.json")
+        return {note for record in records for note in json.loads(self.read_text(str(record)))}
 
     def _holds_only_own_files(self, folder: str) -> bool:
         own = sum(self.count_matches(f"{folder}/{partition}{self.own_prefix}-*") for partition in ("", "*/"))

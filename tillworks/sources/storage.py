@@ -1,16 +1,28 @@
 """File operations on any file system that Spark can read. No rows pass through here."""
 
+import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import PurePosixPath
 from posixpath import dirname
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _RENAMES_PER_THREAD = 100
 _MAX_THREADS = 16
 
 
+def literal_path(path: str) -> str:
+    """A path in the form that Spark's readers, which take glob patterns, match with just that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, locations: str | list[str]) -> DataFrame:
+    """``path``, ``length`` and ``modified_millis`` of the non-empty files that a reader would see. None is opened."""
+    files = spark.read.format("binaryFile").load(locations)
+    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified_millis")
+
+
 class Folder:
     """A location on a Hadoop file system; every method takes paths relative to it."""
 

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.times import checked_day
 from tillworks.operators.joins import join_null_safe
-from tillworks.sources.staging import Change, StagedFolder
+from tillworks.sources.staging import Change, Notes, StagedFolder
+from tillworks.sources.storage import literal_path
 from tillworks.workspace import materialize, materialize_and_measure
 
 _ROWS = "rows"
@@ -31,7 +32,7 @@ def spread_by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "dt")
 
 
-class _ParquetFolder(StagedFolder):
+class ParquetFolder(StagedFolder):
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str):
         super().__init__(spark, location)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -50,7 +51,7 @@ class _ParquetFolder(StagedFolder):
         return kept.unionByName(rows.select(*self.schema.names))
 
 
-class Table(_ParquetFolder):
+class Table(ParquetFolder):
     """A table without partitions. `replace` and `upsert` rewrite it whole, so they suit small results."""
 
     def append(self, rows: DataFrame) -> None:
@@ -76,7 +77,7 @@ class Table(_ParquetFolder):
         change.install = {str(file): file.name for file in change.stage.glob(f"{_ROWS}/*.parquet")}
 
 
-class DayTable(_ParquetFolder):
+class DayTable(ParquetFolder):
     """A table partitioned by ``dt``. A change touches only the folders of the days it names.
 
     Rows are written through `spread_by_day`. Pass ``shuffle=False`` for rows that lie by day already.
@@ -92,7 +93,7 @@ class DayTable(_ParquetFolder):
 
     def read_files(self, uris: Iterable[str]) -> DataFrame:
         """The rows of some of the table's files, named as ``DataFrame.inputFiles`` names them."""
-        return self._read_paths([unquote(uri) for uri in sorted(uris)])
+        return self._read_paths([literal_path(unquote(uri)) for uri in sorted(uris)])
 
     def read_between(self, first_day: str, last_day: str) -> DataFrame:
         """The rows from the first to the last day, both included."""
@@ -100,13 +101,13 @@ class DayTable(_ParquetFolder):
         return self.read_days(day for day in self.days() if first <= day <= last)
 
     def append(
-        self, rows: DataFrame, label: str | None = None, sources: Iterable[str] = (), shuffle: bool = True
+        self, rows: DataFrame, label: str | None = None, notes: Notes | None = None, shuffle: bool = True
     ) -> None:
         """Add ``rows`` to their days as new files; existing files stay as they are."""
         self.recover()
         present = set(self.days())
         with self.change(label) as change:
-            change.sources = sorted(sources)
+            change.notes = notes or {}
             for day in self._stage(rows, change, shuffle):
                 if day in present:
                     files = change.stage.glob(f"{_ROWS}/dt={day}/*.parquet")
@@ -119,13 +120,13 @@ class DayTable(_ParquetFolder):
         rows: DataFrame,
         days: Iterable[str] = (),
         label: str | None = None,
-        sources: Iterable[str] = (),
+        notes: Notes | None = None,
         shuffle: bool = True,
     ) -> None:
         """Replace the days that ``rows`` have, and drop those of ``days`` that get no row."""
         self.recover()
         with self.change(label) as change:
-            change.sources = sorted(sources)
+            change.notes = notes or {}
             written = self._stage(rows, change, shuffle)
             change.retire = [f"dt={day}" for day in sorted({*written, *days} & set(self.days()))]
             change.install = {f"{_ROWS}/dt={day}": f"dt={day}" for day in written}

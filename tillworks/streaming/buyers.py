@@ -1,76 +1,83 @@
-"""Buyers on the live feed: their sessions, and those who are new."""
+"""Buyers on the live feed: their sessions, and those who are new.
+
+The tables are the state. They are bucketed by address, so a batch works on its own addresses only.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import utc_day
 from tillworks.operators.feed import complete_lines
-from tillworks.operators.joins import Lookup
 from tillworks.operators.purchases import with_buyer, with_buyer_and_time
 from tillworks.operators.sessions import SESSION_GAP_SECONDS, join_fragments, session_fragments
-from tillworks.sources.tables import DayTable
+from tillworks.sources.buckets import BucketedTable
 from tillworks.streaming.ingest import timely_purchases
 from tillworks.streaming.runner import StreamRunner
-from tillworks.workspace import materialize_and_measure
+from tillworks.workspace import materialize, materialize_and_measure
 
 SESSIONS = (
     "ip_address STRING, start_seconds BIGINT, end_seconds BIGINT, purchase_count BIGINT, spend DOUBLE, dt STRING"
 )
+FIRST_PURCHASES = (
+    "ip_address STRING, first_seconds BIGINT, line_id BIGINT, product_name STRING, category STRING, price FLOAT"
+)
+
+
+def _by_address(runner: StreamRunner, lines: DataFrame, name: str, schema: str) -> BucketedTable:
+    spark = lines.sparkSession
+    return BucketedTable(spark, runner.path(name), schema, "ip_address", runner.partition_count(spark))
 
 
-def track_sessions(runner: StreamRunner, lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DayTable:
+def track_sessions(runner: StreamRunner, lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> BucketedTable:
     """Keep ``sessions``: all sessions of timely purchases, open ones too, by the UTC day of their end.
 
-    Spark's session windows show a session only after it has closed, which here is a week later. So
-    the table is the state: a batch is reduced to fragments, which extend and join the stored
-    sessions. Only the days that its oldest purchase can reach are read and rewritten.
+    Spark's session windows show a session only after it has closed, which here is a week later. So a
+    batch is reduced to fragments, which extend and join the stored sessions that they can reach.
     """
-    table = DayTable(lines.sparkSession, runner.path("sessions"), SESSIONS)
+    table = _by_address(runner, lines, "sessions", SESSIONS)
+    start, end = F.col("start_seconds"), F.col("end_seconds")
 
     def merge(batch: DataFrame, label: str) -> None:
-        fragments, reach = materialize_and_measure(
-            session_fragments(batch, gap_seconds), first_day=utc_day(F.min("start_seconds") - gap_seconds)
+        fragments, seen = materialize_and_measure(
+            session_fragments(batch, gap_seconds), first_day=utc_day(F.min(start) - gap_seconds)
         )
-        if reach["first_day"] is None:
+        if seen["first_day"] is None:
             return
-        days = [day for day in table.days() if day >= reach["first_day"]]
-        sessions = join_fragments(table.read_days(days).drop("dt").unionByName(fragments), gap_seconds)
-        table.replace_days(sessions.withColumn("dt", utc_day(F.col("end_seconds"))), days, label)
+        reach = fragments.groupBy("ip_address").agg(
+            (F.min(start) - gap_seconds).alias("earliest"), (F.max(end) + gap_seconds).alias("latest")
+        )
+        reached = table.select(reach, (end >= F.col("earliest")) & (start <= F.col("latest")), seen["first_day"])
+        sessions = join_fragments(reached.rows.drop("dt").unionByName(fragments), gap_seconds)
+        table.replace(reached, sessions.withColumn("dt", utc_day(end)), label)
 
     timely = with_buyer(timely_purchases(runner, lines)).select("ip_address", "purchase_seconds", "price")
     runner.apply_batches(timely, "sessions", table, merge)
     return table
 
 
-def track_first_purchases(runner: StreamRunner, lines: DataFrame, history: DataFrame) -> DayTable:
+def track_first_purchases(runner: StreamRunner, lines: DataFrame, history: DataFrame) -> BucketedTable:
     """Keep ``first_purchases``: the earliest purchase of each address that ``history`` does not have.
 
-    The state holds one small row per address. The table is partitioned by the UTC day of the
-    purchase, and a row moves when an earlier purchase arrives late.
+    The history's addresses are stored once, in ``known_addresses``. A row is replaced when an earlier
+    purchase arrives late.
     """
-    instant = F.col("purchase_seconds").alias("first_seconds")
-    purchase = F.struct(instant, "line_id", "product_name", "category", "price")
-    live = with_buyer_and_time(complete_lines(lines)).select(
-        "ip_address", F.lit(False).alias("is_known"), purchase.alias("purchase")
-    )
-    known = with_buyer(history).select("ip_address", F.lit(True).alias("is_known")).distinct()
-    earliest = (
-        runner.starting_with(known, live)
-        .groupBy("ip_address")
-        .agg(F.bool_or("is_known").alias("is_known"), F.min("purchase").alias("purchase"))
-        .where(~F.col("is_known"))
-        .select("ip_address", "purchase.*", utc_day(F.col("purchase.first_seconds")).alias("dt"))
-    )
-    table = DayTable(lines.sparkSession, runner.path("first_purchases"), earliest.schema)
+    known = _by_address(runner, lines, "known_addresses", "ip_address STRING")
+    if not known.has_applied("history"):
+        known.append(with_buyer(history).select("ip_address").distinct(), "history")
+    table = _by_address(runner, lines, "first_purchases", FIRST_PURCHASES)
+    purchase = F.struct(*table.schema.names[1:])
 
     def upsert(batch: DataFrame, label: str) -> None:
-        touched = Lookup.of(batch)
-        stored = table.read().select("ip_address", F.col("line_id").alias("stored_id"), F.col("dt").alias("stored_dt"))
-        if touched.fits_in_memory:
-            stored = touched.join_to(stored, ["ip_address"], "semi")
-        is_news = ~F.col("line_id").eqNullSafe(F.col("stored_id"))
-        changed = touched.rows.join(stored, "ip_address", "left").where(is_news)
-        table.upsert(changed, ["ip_address"], label, stored_day="stored_dt")
-
-    runner.apply_batches(earliest, "first_purchases", table, upsert, "update")
+        earliest = materialize(batch.groupBy("ip_address").agg(F.min(purchase).alias("purchase")))
+        stored = table.rows_with(earliest).select("ip_address", purchase.alias("stored"))
+        news = materialize(
+            earliest.join(known.rows_with(earliest), "ip_address", "anti")
+            .join(stored, "ip_address", "left")
+            .where(F.col("stored").isNull() | (F.col("purchase") < F.col("stored")))
+            .select("ip_address", "purchase.*")
+        )
+        table.replace(table.select(news.select("ip_address")), news, label)
+
+    live = with_buyer_and_time(complete_lines(lines)).withColumnRenamed("purchase_seconds", "first_seconds")
+    runner.apply_batches(live.select(*table.schema.names), "first_purchases", table, upsert)
     return table

@@ -42,6 +42,10 @@ class StreamRunner:
         """The location of one of the job's tables."""
         return f"{self.location}/{name}"
 
+    def partition_count(self, spark: SparkSession) -> int:
+        """Into how many parts a job that starts now divides its state."""
+        return self._state_partitions or int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
     def starting_with(self, history: DataFrame, live: DataFrame) -> DataFrame:
         """``live``, with the rows of ``history`` in the job's very first batch.
 
@@ -69,7 +73,8 @@ class StreamRunner:
     ) -> None:
         """Call ``apply(batch, label)``, which must make one change to ``target`` under that label.
 
-        A batch that is replayed after a stop has the same label as before, and is not applied again.
+        A batch that is replayed after a stop has the same label as before, and is not applied again. An
+        ``apply`` that makes several changes derives their labels from it, and skips those that are there.
         """
         context = rows.sparkSession.sparkContext
 
@@ -107,7 +112,7 @@ class StreamRunner:
     def _partitioning(self, spark: SparkSession) -> Iterator[None]:
         """A query copies the session's settings when it starts, so the change need not outlast that."""
         before = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, self._state_partitions or before)
+        spark.conf.set(_SHUFFLE_PARTITIONS, self.partition_count(spark))
         try:
             yield
         finally:

@@ -1,12 +1,15 @@
 """Signal the uploads that have delivered as many lines as they announced."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import day_number, utc_day
+from tillworks.functions.numbers import floor_div
+from tillworks.functions.times import DAY, HOUR, day_number, utc_day
 from tillworks.operators.joins import Lookup
 from tillworks.operators.ranking import with_totals_before
-from tillworks.sources.feed import MAX_FILES_PER_BATCH, read_record_stream
+from tillworks.sources.feed import read_record_stream
 from tillworks.sources.tables import DayTable, Table
 from tillworks.streaming.runner import StreamRunner
 from tillworks.workspace import materialize_and_measure
@@ -14,16 +17,17 @@ from tillworks.workspace import materialize_and_measure
 COMPLETED_RUNS = (
     "run_id BIGINT, sender STRING, expected_lines INT, closing_line_id BIGINT, elapsed_micros BIGINT, dt STRING"
 )
+_MOST_RANGES = 32
 
 
 def track_run_completion(
-    runner: StreamRunner, lines: DataFrame, announcements: DataFrame, files_per_batch: int = MAX_FILES_PER_BATCH
+    runner: StreamRunner, lines: DataFrame, announcements: DataFrame, files_per_batch: int | None = None
 ) -> DayTable:
     """Keep ``completed_runs``: each complete run with the line that closed it, by the day it started.
 
     Lines and announcements may come in any order. The state holds one row of fixed size per run,
-    however many lines it has: its announcement, its count and its first and last day. The lines
-    themselves are logged in ``arrivals``, where the closing line is looked up within those days, and
+    however many lines it has: its announcement, its count and its first and last arrival. The lines
+    themselves are logged in ``arrivals``, where the closing line is looked up between those times, and
     looked up again should an earlier line turn up later.
     """
     spark = lines.sparkSession
@@ -40,8 +44,8 @@ def track_run_completion(
         .agg(
             *(F.max(name).alias(name) for name in ("sender", "started_at", "expected_lines")),
             F.count("line_id").alias("line_count"),
-            F.min("arrival_day").alias("first_day"),
-            F.max("arrival_day").alias("last_day"),
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
         )
         .where(F.col("expected_lines").between(1, F.col("line_count")))
     )
@@ -59,15 +63,14 @@ def _with_closing_lines(complete_runs: DataFrame, arrivals: Table, table: DayTab
     start_day = utc_day(F.unix_seconds("started_at"))
     complete_runs, started = materialize_and_measure(complete_runs, days=F.collect_set(start_day))
     closed_at = F.timestamp_micros(F.unix_micros("started_at") + F.col("elapsed_micros"))
-    last_day = F.coalesce(utc_day(F.unix_seconds(closed_at)), "last_day")
-    days = F.sequence(day_number(F.col("first_day")), day_number(last_day))
+    first_hour, last_hour = (floor_div(F.unix_seconds(at), HOUR) for at in ("first_at", F.least(closed_at, "last_at")))
     runs = Lookup.of(
         complete_runs.join(table.read_days(started["days"]).select("run_id", "elapsed_micros"), "run_id", "left"),
         matches="line_count",
-        days=F.array_distinct(F.flatten(F.collect_set(days))),
+        hours=F.collect_set(F.array(first_hour, last_hour)),
     )
-    on_those_days = arrivals.read().where(day_number(F.col("arrival_day")).isin(list(runs.measures["days"])))
-    contenders = runs.join_to(on_those_days, ["run_id"], where=closed_at.isNull() | (F.col("received_at") <= closed_at))
+    in_reach = arrivals.read().where(_arrived_in(runs.measures["hours"]))
+    contenders = runs.join_to(in_reach, ["run_id"], where=closed_at.isNull() | (F.col("received_at") <= closed_at))
     numbered = with_totals_before(contenders, ["run_id"], ["received_at", "line_id"], earlier=F.lit(1))
     return numbered.where(F.col("earlier") + 1 == F.col("expected_lines")).select(
         "run_id",
@@ -77,3 +80,19 @@ def _with_closing_lines(complete_runs: DataFrame, arrivals: Table, table: DayTab
         (F.unix_micros("received_at") - F.unix_micros("started_at")).alias("elapsed_micros"),
         start_day.alias("dt"),
     )
+
+
+def _arrived_in(spans: Iterable[Sequence[int]]) -> Column:
+    """A filter that covers the given first and last hours, and by which the scan skips days and row groups."""
+    ranges = []
+    for first, last in sorted(map(tuple, spans)):
+        if ranges and (first <= ranges[-1][1] or len(ranges) == _MOST_RANGES):
+            ranges[-1][1] = max(ranges[-1][1], last + 1)
+        else:
+            ranges.append([first, last + 1])
+    days = {hour * HOUR // DAY for start, stop in ranges for hour in range(start, stop)}
+    in_any = F.lit(False)
+    for hours in ranges:
+        start, stop = (F.timestamp_seconds(F.lit(hour * HOUR)) for hour in hours)
+        in_any |= (F.col("received_at") >= start) & (F.col("received_at") < stop)
+    return day_number(F.col("arrival_day")).isin(days) & in_any

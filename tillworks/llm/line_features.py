@@ -1,4 +1,8 @@
-"""What the quality model sees of each line of a text. The features name no word of any language."""
+"""What the quality model sees of each line of a text.
+
+The features name no word of any language. They leave out how a line starts and ends, since a model that
+saw this would reject prose that is merely hard-wrapped or in lower case.
+"""
 
 import sys
 import unicodedata
@@ -14,18 +18,16 @@ FEATURES = (
     "log_length",
     "capital_share",
     "digit_share",
-    "punctuation_share",
     "symbol_share",
-    "space_share",
     "doubled_sign_share",
     "stutter_share",
     "repeated_pair_share",
-    "starts_with_capital",
-    "ends_with_punctuation",
+    "stutters",
 )
 _LETTER, _CAPITAL, _DIGIT, _SPACE, _PUNCTUATION, _SYMBOL = range(6)
 # The marks of ordinary prose; all other signs count as symbols.
 _PROSE_MARKS = ".,;:?!'\"()-‘’“”«»¿¡、。，"
+_HEAVY_STUTTER = 1 / 3
 
 
 class Lines(NamedTuple):
@@ -72,12 +74,8 @@ def _character_features(lines: list[str], lengths: np.ndarray) -> dict[str, np.n
         "log_length": np.log(lengths),
         "capital_share": share(classes == _CAPITAL),
         "digit_share": share(classes == _DIGIT),
-        "punctuation_share": share(classes == _PUNCTUATION),
         "symbol_share": share(classes == _SYMBOL),
-        "space_share": share(classes == _SPACE),
         "doubled_sign_share": share(doubled),
-        "starts_with_capital": classes[starts] == _CAPITAL,
-        "ends_with_punctuation": classes[starts + lengths - 1] == _PUNCTUATION,
     }
 
 
@@ -93,7 +91,9 @@ def _word_features(lines: list[str]) -> dict[str, np.ndarray]:
     # Sorting keeps the lines in order, so ``line`` still says where each pair stands.
     in_order = np.sort(line * len(words) + pair)
     repeated = in_order[1:] == in_order[:-1]
+    stutter_share = np.bincount(line[before == word], minlength=len(lines)) / word_counts
     return {
-        "stutter_share": np.bincount(line[before == word], minlength=len(lines)) / word_counts,
+        "stutter_share": stutter_share,
         "repeated_pair_share": np.bincount(line[1:][repeated], minlength=len(lines)) / word_counts,
+        "stutters": stutter_share > _HEAVY_STUTTER,
     }

@@ -99,7 +99,8 @@ def _bootstrap(uses: DataFrame, known: DataFrame, turns: int, min_confidence: fl
 
     evidence, support_before = seeds, 0
     for _ in range(turns):
-        beliefs = GrowingLookup.of(evidence.groupBy("instance").agg(_likeliest()).select("instance", "best.*"))
+        likeliest = evidence.groupBy("instance").agg(_likeliest()).select("instance", "best.*")
+        beliefs = GrowingLookup.of(likeliest.join(edges.groupBy("instance").count(), "instance"), matches="count")
         confidence = F.sum("confidence") / (F.col("instances") + _DOUBT)
         scored = (
             beliefs.join_to(edges, ["instance"])

@@ -45,10 +45,12 @@ def judge_urls(
     url = F.col("url")
     ruled = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
     ruled = ruled.withColumn("fitting", _longest_rule(rules))
-    all_seeds = _seeds_by_rule(ruled)
+    hosts = stored(_hosts_of(ruled), "hosts")
+    all_seeds = hosts.select("host", "verdict").dropna()
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select("host", "verdict").dropna()).distinct()
-    scores = GrowingLookup.of(propagate(host_edges(pages), all_seeds.where(F.col("host") != "")))
+    scores = propagate(host_edges(pages), all_seeds.where(F.col("host") != ""))
+    scores = GrowingLookup.of(scores.join(hosts.drop("verdict"), "host"), matches="pages")
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
     by_links = F.when((distrust >= min_distrust) & (distrust > trust), BLOCK).otherwise(ALLOW)
     return scores.join_to(ruled, ["host"], "left").select(
@@ -115,8 +117,11 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _seeds_by_rule(ruled: DataFrame) -> DataFrame:
+def _hosts_of(ruled: DataFrame) -> DataFrame:
+    """Each ``host`` with its number of ``pages``, and the ``verdict`` that the rules give most of them, if any."""
+
     def if_majority(verdict: str) -> Column:
         return F.when(2 * F.count_if(F.col("fitting.verdict") == verdict) > F.count("*"), verdict)
 
-    return ruled.groupBy("host").agg(F.coalesce(if_majority(ALLOW), if_majority(BLOCK)).alias("verdict")).dropna()
+    verdict = F.coalesce(if_majority(ALLOW), if_majority(BLOCK))
+    return ruled.groupBy("host").agg(F.count("*").alias("pages"), verdict.alias("verdict"))

@@ -109,8 +109,8 @@ def test_without_usable_labels_every_text_scores_a_half(spark, labels):
     assert model.quality(describe_lines([b"Any\ntext."])) == pytest.approx([0.5])
 
 
-@pytest.mark.parametrize(("bounds", "sampled"), [({"max_documents": 7}, 7), ({"max_lines": 9}, 4)])
-def test_the_sample_keeps_to_its_bounds(spark, monkeypatch, bounds, sampled):
+@pytest.mark.parametrize(("bound", "at", "size"), [("max_documents", 7, 7), ("max_lines", 9, 4), ("max_chain", 1, 0)])
+def test_the_sample_keeps_to_its_bounds(spark, monkeypatch, bound, at, size):
     monkeypatch.setattr(LineModel, "fit", lambda lines, labels: len(labels))
     docs = documents_of(spark, [(number, "Two\nlines.") for number in range(50)] * 2)
-    assert fit_line_model(docs, frame(spark, [(number, 1) for number in range(50)], LABELS), **bounds) == sampled
+    assert fit_line_model(docs, frame(spark, [(number, 1) for number in range(50)], LABELS), **{bound: at}) == size

@@ -23,7 +23,7 @@ from tillworks.llm.urls import host_of
 from tillworks.llm.wrappers import main_texts
 from tillworks.operators.joins import GrowingLookup
 
-_COHORT_BYTES = 32 * 1024 * 1024
+_COHORT_BYTES = 16 * 1024 * 1024
 _TEXTS = "page_id bigint, url string, text string, copies int"
 
 

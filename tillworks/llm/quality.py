@@ -22,13 +22,14 @@ _SLICE_BYTES = 2 * 1024 * 1024
 
 
 def fit_line_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 5000, max_lines: int = 150_000
+    docs: DataFrame, labels: DataFrame, max_documents: int = 5000, max_lines: int = 150_000, max_chain: int = 2000
 ) -> LineModel:
     """Fit the field on the documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) cover.
 
     The sample is the first ``max_documents`` in the order of a hash of their ids, as far as they hold
-    ``max_lines`` lines in all; only their features are collected. Labels that are null, have no id or
-    contradict each other are ignored, as are blank texts. With nothing left, all lines get 0.5.
+    ``max_lines`` lines in all, and without those of more than ``max_chain`` lines; only their features are
+    collected. Labels that are null, have no id or contradict each other are ignored, as are blank texts.
+    With nothing left, all lines get 0.5.
     """
     agreed = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
@@ -46,7 +47,7 @@ def fit_line_model(
     )
     order = ["lot", "row_key"]
     sample = (
-        described.where(F.col("n_lines").between(1, max_lines))
+        described.where(F.col("n_lines").between(1, max_chain))
         .orderBy(*order)
         .limit(max_documents)
         .withColumn("so_far", F.sum("n_lines").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))

@@ -19,7 +19,7 @@ from tillworks.llm.personal_data import find_personal_data
 from tillworks.llm.quality import fit_line_model, quality_score
 from tillworks.llm.token_store import TokenStore
 from tillworks.llm.tokenizing import TextEncoder
-from tillworks.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from tillworks.llm.url_filter import ALLOW, BLOCK, Rule, screen_urls
 from tillworks.llm.word_cache import read_vocabulary, vocabulary_file
 from tillworks.plans.index import Query
 from tillworks.workspace import scratch_folder
@@ -95,7 +95,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the rules or else by its host's standing in the link graph."""
-    return judge_urls(Corpus(spark, data_dir).pages, URL_RULES)
+    return screen_urls(Corpus(spark, data_dir).pages, URL_RULES)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

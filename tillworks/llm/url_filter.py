@@ -28,7 +28,7 @@ class Rule(NamedTuple):
     path: str = ""
 
 
-def judge_urls(
+def screen_urls(
     pages: DataFrame, rules: Sequence[Rule], seeds: DataFrame | None = None, min_distrust: float = 0.01
 ) -> DataFrame:
     """Per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and the host's ``trust`` and ``distrust``.

@@ -1,9 +1,11 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. All but
-the last return rows of their input unchanged.
+the last return rows of their input unchanged. To run it all: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillworks.llm.near_duplicates import drop_near_duplicates
 from tillworks.llm.quality import keep_good_documents
 from tillworks.llm.queries import QUALITY_THRESHOLD, RANK_FILE, quality_model, training_mix
 from tillworks.llm.word_cache import vocabulary_file
+from tillworks.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into token ids for training.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

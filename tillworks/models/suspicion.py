@@ -27,8 +27,9 @@ def score_addresses(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     is how far the address lies above the median address, in units of the distance from the median to
     the 95th percentile; quantiles keep the robots themselves from shifting what counts as normal.
     """
-    purchases = with_buyer(purchases)
-    addresses = materialize(_time_traits(purchases).join(_product_traits(purchases, catalog), "ip_address"))
+    facts = _with_product(with_buyer(purchases), catalog)
+    shop = materialize(facts.groupBy(written_hour(F.col("purchase_dt")).alias("hour"), "product").count())
+    addresses = materialize(_time_traits(with_buyer(purchases), shop).join(_product_traits(facts, shop), "ip_address"))
     usual = addresses.agg(*(F.percentile_approx(trait, [0.5, 0.95]).alias(trait) for trait in TRAITS)).first()
 
     def trait_score(trait: str) -> Column:
@@ -51,11 +52,11 @@ def _average(total: Column) -> Column:
     return F.coalesce(F.sum(total), F.lit(0.0)) / (F.sum("count") + _PRIOR_PURCHASES)
 
 
-def _rarities(facts: DataFrame, key: str) -> Lookup:
+def _rarities(shop_counts: DataFrame, key: str) -> Lookup:
     """Each key's ``shop_share``, and its ``rarity``: how much rarer it is than the average purchase's, as a log."""
     count = F.col("count")
     counts, shop = materialize_and_measure(
-        facts.groupBy(key).count().dropna(),
+        shop_counts.groupBy(key).agg(*summed("count")).dropna(),
         purchases=F.sum(count),
         usual_log_count=F.sum(count * F.log(count)) / F.sum(count),
     )
@@ -63,12 +64,12 @@ def _rarities(facts: DataFrame, key: str) -> Lookup:
     return Lookup.of(counts.select(key, share.alias("shop_share"), rarity.alias("rarity")))
 
 
-def _time_traits(purchases: DataFrame) -> DataFrame:
+def _time_traits(purchases: DataFrame, shop_counts: DataFrame) -> DataFrame:
     time, count = F.col("purchase_dt"), F.col("count")
     facts = with_column_once(purchases, "hour", written_hour(time))
     in_same_minute = F.when(F.col("minute").isNotNull(), count).otherwise(1.0)
     return (
-        _rarities(facts, "hour")
+        _rarities(shop_counts, "hour")
         .join_to(facts, ["hour"], "left")
         .groupBy("ip_address", floor_div(epoch_seconds(time), MINUTE).alias("minute"))
         .agg(F.count("*").alias("count"), *summed("rarity"))
@@ -81,19 +82,22 @@ def _time_traits(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _product_traits(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
+def _with_product(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """All unlisted names count as one product, so an address has at most one row per catalog entry."""
-    price, list_price, count = F.col("price"), F.col("list_price"), F.col("count")
     list_prices = Lookup.of(catalog.groupBy("product_name").agg(F.min("price").alias("list_price")))
     facts = list_prices.join_to(purchases, ["product_name"], "left")
-    facts = facts.withColumn("product", F.when(list_price.isNotNull(), F.col("product_name")).otherwise(""))
+    return facts.withColumn("product", F.when(F.col("list_price").isNotNull(), F.col("product_name")).otherwise(""))
+
+
+def _product_traits(facts: DataFrame, shop_counts: DataFrame) -> DataFrame:
+    price, list_price, count = F.col("price"), F.col("list_price"), F.col("count")
     log_gap = F.least(F.abs(F.log(F.try_divide(price, list_price))), F.lit(_MAX_LOG_PRICE_GAP))
     count_by_chance = 1 + F.sum(count).over(Window.partitionBy("ip_address")) * F.col("shop_share")
     bought = facts.groupBy("ip_address", "product").agg(
         F.count("*").alias("count"), F.sum(F.when(price != list_price, log_gap)).alias("price_gaps")
     )
     return (
-        _rarities(facts, "product")
+        _rarities(shop_counts, "product")
         .join_to(bought, ["product"])
         .withColumn("oddity", F.col("rarity") + F.log(count / count_by_chance))
         .groupBy("ip_address")

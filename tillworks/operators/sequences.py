@@ -9,29 +9,34 @@ from tillworks.operators.columns import record
 from tillworks.operators.graphs import page_rank
 from tillworks.operators.joins import Lookup
 from tillworks.operators.products import ProductIds
-from tillworks.operators.purchases import with_buyer_and_time
+from tillworks.operators.purchases import with_buyer, with_buyer_and_time
 from tillworks.workspace import materialize
 
+_BUSY_SHARE = 0.002
+
 
 def count_successions(purchases: DataFrame, item: str) -> DataFrame:
     """How often an ``item`` directly follows another in a buyer's purchases, ordered by time and item.
 
     Columns: ``source``, ``target``, ``times``, and ``gap_seconds`` summed over them. A buyer's first
-    purchase has a null source. Each hour of a buyer is sorted on its own; only the first and the
-    last purchase of each hour go on to a window over the whole buyer.
+    purchase has a null source. Most buyers are sorted whole. Of the busiest, each hour is sorted on its own,
+    and only its first and last purchase go on to a window over the whole buyer.
     """
+    # This pass shuffles nothing, and names at most 1 / _BUSY_SHARE addresses.
+    is_busy = F.col("ip_address").isin(with_buyer(purchases).freqItems(["ip_address"], _BUSY_SHARE).first()[0])
     seconds, copies = F.col("purchase_seconds"), F.col("copies")
     current, before = F.col("current"), F.col("before")
-    in_hour = Window.partitionBy("ip_address", "hour").orderBy(seconds, "item")
+    hour_if_busy = F.when(is_busy, floor_div(seconds, HOUR))
+    in_slice = Window.partitionBy("ip_address", "slice").orderBy(seconds, "item")
     in_buyer = Window.partitionBy("ip_address").orderBy(seconds, "item")
     steps = (
         with_buyer_and_time(purchases.where(F.col(item).isNotNull()))
         .groupBy("ip_address", seconds, F.col(item).alias("item"))
         .agg(F.count("*").alias("copies"))
-        .withColumns({"hour": floor_div(seconds, HOUR), "current": F.struct(seconds, "item")})
-        .withColumns({"before": F.lag(current).over(in_hour), "ends_hour": F.lead(seconds).over(in_hour).isNull()})
+        .withColumns({"slice": hour_if_busy, "current": F.struct(seconds, "item")})
+        .withColumns({"before": F.lag(current).over(in_slice), "ends_slice": F.lead(seconds).over(in_slice).isNull()})
     )
-    is_inner = before.isNotNull() & ~F.col("ends_hour")
+    is_inner = F.col("slice").isNull() | before.isNotNull() & ~F.col("ends_slice")
     borders = steps.where(~is_inner).withColumn("before", F.coalesce(before, F.lag(current).over(in_buyer)))
     arrival = record(source=before["item"], times=F.lit(1), gap_seconds=seconds - before["purchase_seconds"])
     among_copies = record(source=F.col("item"), times=copies - 1, gap_seconds=F.lit(0))

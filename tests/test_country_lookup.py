@@ -1,6 +1,7 @@
 """Address ranges and the country lookup, against a search through all blocks."""
 
 import random
+import re
 from ipaddress import IPv4Address, ip_network
 from itertools import accumulate
 
@@ -90,7 +91,7 @@ def test_a_filtered_report_in_sql_parses_no_address_inside_a_lambda(spark, odd_d
            WHERE country IS NOT NULL GROUP BY country ORDER BY total_sum DESC NULLS LAST, country LIMIT 10""",
         purchases=data.purchases,
     )
-    for rest in physical_plan(report).split("lambdafunction")[1:]:
+    for rest in re.findall("lambdafunction(?=(.*))", physical_plan(report)):
         depths = list(accumulate((sign == "(") - (sign == ")") for sign in rest))
         assert "ip_address" not in rest[: depths.index(0)]
     countries = CountryLookup(data.ip_blocks, data.geo_locations)

@@ -16,7 +16,7 @@ BROADCAST_LIMIT_SETTING = "spark.tillworks.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 HOT_KEY_ROWS = 1_000_000
 SALTS_FOR_HOT_KEYS = 1024
-SALTS_FOR_ALL_KEYS = 16
+LEAST_SALTS = 16
 _WORD_BYTES = 8
 
 
@@ -39,7 +39,6 @@ class Lookup:
     """
 
     share_of_limit: ClassVar[float] = 1.0
-    salts_for_all_keys: ClassVar[int] = SALTS_FOR_ALL_KEYS
 
     rows: DataFrame
     size_bytes: int
@@ -81,8 +80,13 @@ class Lookup:
         joined = facts.join(side.withColumnsRenamed(side_keys), conditions, how)
         return joined.drop("_salt", *side_keys.values())
 
+    def _salts_for_all_keys(self) -> int:
+        """Enough that a key with a third of the facts gives no task more than a few times its share."""
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return min(max(partitions // 8, LEAST_SALTS), SALTS_FOR_HOT_KEYS)
+
     def _salted(self, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        fact_salts = side_salts = F.lit(self.salts_for_all_keys)
+        fact_salts = side_salts = F.lit(self._salts_for_all_keys())
         if self.matches:
             is_hot = F.col(self.matches) > HOT_KEY_ROWS
             hot_keys = Lookup.of(self.rows.where(is_hot).select(*keys, F.lit(True).alias("_hot")))
@@ -102,7 +106,9 @@ class GrowingLookup(Lookup):
     """
 
     share_of_limit = 0.25
-    salts_for_all_keys = 1
+
+    def _salts_for_all_keys(self) -> int:
+        return 1
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

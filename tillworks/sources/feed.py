@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tillworks.sources.storage import Folder
 from tillworks.sources.text_files import write_lines
 
+FILE_AGE_SETTING = "spark.tillworks.maxFileAge"
 MAX_BYTES_PER_BATCH = 10 * 1024**3
 _SMALLEST_REPLAY_FILE = 512 * 1024
 _LARGEST_REPLAY_FILE = 64 * 1024 * 1024
@@ -19,8 +20,8 @@ _LEAST_REPLAY_BATCHES = 3
 
 def _file_stream(spark: SparkSession, files_per_batch: int | None, bytes_per_batch: int) -> DataStreamReader:
     bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
-    # By default Spark passes over a file whose modification time is a week behind the newest.
-    return spark.readStream.options(**bound, maxFileAge="36500d")
+    # Spark forgets, and passes over, files that are older than the newest by this age. Its own week is too short.
+    return spark.readStream.options(**bound, maxFileAge=spark.conf.get(FILE_AGE_SETTING, "36500d"))
 
 
 def read_line_stream(

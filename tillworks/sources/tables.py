@@ -137,16 +137,11 @@ class DayTable(ParquetFolder):
         with self.change(label) as change:
             change.retire = [f"dt={day}" for day in sorted(set(days) & set(self.days()))]
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], label: str | None = None, stored_day: str = "dt"
-    ) -> None:
-        """Replace or add one row per key, rewriting only the days concerned.
-
-        If a key can move to another day, ``stored_day`` names the column that tells where it is now.
-        """
+    def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+        """Replace or add one row per key, rewriting only the days concerned. A key never changes its day."""
         self.recover()
-        rows, seen = materialize_and_measure(rows, new=F.collect_set("dt"), old=F.collect_set(stored_day))
-        if days := {*seen["new"], *seen["old"]}:
+        rows, seen = materialize_and_measure(rows, days=F.collect_set("dt"))
+        if days := seen["days"]:
             self.replace_days(self._upserted(self.read_days(days), rows, keys), days, label)
 
     def _read_paths(self, paths: list[str]) -> DataFrame:

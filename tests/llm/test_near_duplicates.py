@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -50,7 +50,10 @@ def test_the_query_matches_its_sql(spark, medium_dir):
     assert_matches_its_sql(queries.near_duplicates, spark, medium_dir)
 
 
-def test_chains_loose_families_and_shared_passages_with_the_plans_for_large_data(spark, as_if_large):
+def test_chains_loose_families_and_shared_passages_with_the_plans_for_large_data(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("tillworks.llm.prefix_filter._HOSTS_PER_TILE", 10)
+    monkeypatch.setattr("tillworks.operators.joins.HOT_KEY_ROWS", 30)
+    monkeypatch.setattr("tillworks.operators.joins.SALTS_FOR_HOT_KEYS", 3)
     draw = random.Random(1)
     base, stream, passage = (random_words(draw, count) for count in (150, 400, 100))
     texts = [edited(draw, base, draw.randint(1, 6)) for _ in range(120)]
@@ -73,12 +76,16 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert_rows(near_duplicate_groups(documents_of(spark, rows)).drop("row_key"), expected)
 
 
-def test_large_families_and_a_common_passage_take_few_comparisons(spark, monkeypatch):
+def test_large_families_a_common_passage_and_a_form_take_few_comparisons(spark, monkeypatch):
     draw = random.Random(3)
     first, passage = random_words(draw, 120), random_words(draw, 100)
     second = first[:100] + random_words(draw, 20)
     texts = [edited(draw, base, 1) for base in (first, second) for _ in range(1000)]
     texts += [passage + random_words(draw, 16) for _ in range(1000)]
+    # Forms that differ in two of their fields, of which each has eight wordings: no two are similar enough.
+    form, wordings = random_words(draw, 100), [[random_words(draw, 9) for _ in range(8)] for _ in range(4)]
+    choices = [(*choice, sum(choice) % 8) for choice in product(range(8), repeat=3)]
+    texts += [form + [word for field, one in zip(wordings, choice) for word in field[one]] for choice in choices]
     compared, verified = [], near_duplicates._verified
 
     def counting(pairs, *arguments):
@@ -87,7 +94,7 @@ def test_large_families_and_a_common_passage_take_few_comparisons(spark, monkeyp
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
     sizes = near_duplicate_groups(documents_of(spark, numbered(draw, texts))).groupBy("component_id").count()
-    assert_rows(sizes.select("count"), [(1000,)] * 2 + [(1,)] * 1000)
+    assert_rows(sizes.select("count"), [(1000,)] * 2 + [(1,)] * 1512)
     assert sum(compared) < 10 * len(texts)
 
 

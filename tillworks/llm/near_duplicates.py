@@ -4,9 +4,8 @@
 2. Half keys that only one node has are dropped, and the others are paired into table keys.
 3. Each member of a bucket is verified against the bucket's most central member. That links a family of
    any size with one comparison per member.
-4. Where a bucket still holds members that are not known to belong together, an exact prefix filter
-   finds the pairs among them that could be similar. These are verified in growing portions, and a pair
-   is skipped only once its nodes are known to be connected. No bucket is cut short.
+4. Where a bucket still holds members that are not known to belong together, `links_across_families`
+   finds and verifies the pairs among them that could still matter. No bucket is cut short.
 5. Connected components of the verified links are the groups.
 
 Only the texts of nodes that share a bucket take part in verification.
@@ -16,20 +15,17 @@ from collections.abc import Iterator
 from functools import lru_cache, partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillworks.llm.corpus import doc_id, keep_marked, row_key, stored, text_bytes
+from tillworks.llm.prefix_filter import held_by_several_families, links_across_families
 from tillworks.llm.shingles import TensoredBanding, shingle_hashes, shingle_set
 from tillworks.llm.tasks import map_rows
-from tillworks.operators.graphs import both_ways, connected_components
+from tillworks.operators.graphs import connected_components
 from tillworks.operators.joins import GrowingLookup
 
-# How many nodes of other families a node meets on each shingle at first, and by what factor that grows.
-_FIRST_PORTION = 4
-_PORTION_GROWTH = 16
-
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, banding: TensoredBanding = TensoredBanding()
@@ -100,7 +96,7 @@ def _near_links(nodes: DataFrame, texts: DataFrame, width: int, percent: int) ->
         "node bigint, family bigint, shingles array<bigint>",
     )
     sets = stored(sets.withColumn("size", F.size("shingles").cast("bigint")), "undecided_sets")
-    other_links = _links_across_families(_prefixes(sets, percent), texts, width, percent)
+    other_links = links_across_families(sets, percent, lambda unsure: _verified(unsure, texts, width, percent))
     return reduce(DataFrame.union, (links.select("a", "b") for links in (central_links, *other_links)))
 
 
@@ -172,110 +168,8 @@ def _with_family(sharers: DataFrame, links: DataFrame) -> DataFrame:
     return stored(labelled.select("node", "family", "halves"), "families")
 
 
-def _held_by_several_families(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """Each such ``key`` with the number of its ``holders``."""
-    mixed = (F.min("family") != F.max("family")).alias("mixed")
-    return rows.groupBy(key).agg(F.count("*").alias("holders"), mixed, *aggregates).where("mixed").drop("mixed")
-
-
 def _in_mixed_buckets(families: DataFrame) -> DataFrame:
     """The nodes of buckets that may hold a link not yet found. A bucket of two has been verified whole."""
     entries = _table_entries(families)
-    mixed = GrowingLookup.of(_held_by_several_families(entries, "bucket").where("holders > 2"), matches="holders")
+    mixed = GrowingLookup.of(held_by_several_families(entries, "bucket").where("holders > 2"), matches="holders")
     return mixed.join_to(entries, ["bucket"], "semi").select("node", "family").distinct()
-
-
-def _suffices(percent: int, overlap: Column, size: Column, other_size: Column) -> Column:
-    """Whether sets of these sizes are similar if they have ``overlap`` in common."""
-    return (100 + percent) * overlap >= percent * (size + other_size)
-
-
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """For each node the shingles on which it can first meet a similar node of another family.
-
-    Shingles are ordered from rare to common (Xiao et al., 2008). At the first shingle that two similar sets
-    share, the ``rest`` of each must still be long enough for their overlap. A passage that many documents
-    share comes last in that order, and so pairs none of them.
-    """
-    size, smallest = F.col("size"), F.min("size").alias("smallest")
-    held = sets.select("node", "family", "size", F.explode("shingles").alias("shingle"))
-    shared = GrowingLookup.of(_held_by_several_families(held, "shingle", smallest), matches="holders")
-    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("bigint")
-    prefixes = (
-        shared.join_to(held, ["shingle"])
-        .withColumn("rest", rest)
-        .where((100 * F.col("rest") >= percent * size) & _suffices(percent, F.col("rest"), size, F.col("smallest")))
-    )
-    return stored(prefixes.drop("holders", "smallest"), "prefixes")
-
-
-def _links_across_families(prefixes: DataFrame, texts: DataFrame, width: int, percent: int) -> Iterator[DataFrame]:
-    """Tables of verified links that connect every two similar nodes with a common prefix shingle.
-
-    The ``outsiders`` of a shingle are its holders that are not of its leading family. Where they are many,
-    the holders are dealt into blocks with a portion of them each. The links found there merge families, and
-    the shingle is tried again with a larger portion, until one block holds all its outsiders.
-    """
-    portion = _FIRST_PORTION
-    while True:
-        leading = F.max(F.struct("count", "family"))
-        outsiders = F.sum("count") - leading["count"]
-        contested = GrowingLookup.of(
-            prefixes.groupBy("shingle", "family")
-            .count()
-            .groupBy("shingle")
-            .agg(
-                leading["family"].alias("leader"),
-                F.sum("count").alias("holders"),
-                F.ceil(outsiders / portion).alias("blocks"),
-            )
-            .where(F.col("blocks") > 0),
-            matches="holders",
-            unfinished=F.count_if(F.col("blocks") > 1),
-        )
-        if not contested.size_bytes:
-            return
-        entries = contested.join_to(prefixes, ["shingle"])
-        yield (links := stored(_verified(_pairs_in_blocks(entries, percent), texts, width, percent), "links"))
-        if not contested.measures["unfinished"]:
-            return
-        prefixes = _with_merged_families(entries.where(F.col("blocks") > 1).select(*prefixes.columns), links)
-        portion *= _PORTION_GROWTH
-
-
-def _pairs_in_blocks(entries: DataFrame, percent: int) -> DataFrame:
-    """The nodes of different families that meet in a block of a shingle, and whose rests allow a link.
-
-    The smaller set needs the longer rest. Members of the leading family do not meet each other in the join.
-    """
-    suffices = partial(_suffices, percent)
-    leads, entry = F.col("family") == F.col("leader"), F.struct("size", "node", "family", "rest")
-    block = F.pmod(F.xxhash64("node", "shingle", "blocks"), F.col("blocks")).alias("block")
-    smaller_sides = entries.where(suffices(F.col("rest"), F.col("size"), F.col("size"))).select(
-        "shingle", block, leads.alias("with_leader"), entry.alias("smaller")
-    )
-    meets = F.when(leads, F.lit([False])).otherwise(F.lit([False, True]))
-    larger_sides = entries.select("shingle", block, F.explode(meets).alias("with_leader"), entry.alias("larger"))
-    smaller, larger = F.col("smaller"), F.col("larger")
-    return (
-        larger_sides.join(smaller_sides.hint("merge"), ["shingle", "block", "with_leader"])
-        .where((smaller.family != larger.family) & (smaller < larger))
-        .where(suffices(F.least(smaller.rest, larger.rest), smaller["size"], larger["size"]))
-        .select(larger.node, larger.family, smaller.node, smaller.family)
-        .toDF("node", "family", "other", "other_family")
-        .distinct()
-    )
-
-
-def _with_merged_families(prefixes: DataFrame, links: DataFrame) -> DataFrame:
-    """Rename each family to the largest one that it is linked with, if that is larger than itself."""
-    neighbours = both_ways(links.select("family", "other_family").toDF("a", "b")).toDF("family", "other")
-    options = neighbours.withColumn("other", F.explode(F.array("family", "other"))).distinct()
-    sizes = GrowingLookup.of(prefixes.groupBy(F.col("family").alias("other")).count(), matches="count")
-    largest = F.max(F.struct("count", "other"))
-    merged = GrowingLookup.of(
-        sizes.join_to(options, ["other"]).groupBy("family").agg(largest.alias("best")).select("family", "best.*"),
-        matches="count",
-    )
-    renamed = merged.join_to(prefixes, ["family"], "left").withColumn("family", F.coalesce("other", "family"))
-    return stored(renamed.select(*prefixes.columns), "prefixes")

@@ -52,7 +52,9 @@ class Lookup:
         ``matches`` names a column that tells how many rows of the larger side have each key. With
         it only the hot keys are salted, which suits a side that grows with the data.
         """
-        rows, measures = materialize_and_measure(rows, size_bytes=F.sum(_row_bytes(rows.schema)), **aggregates)
+        hot_keys = F.count_if(F.col(matches) > HOT_KEY_ROWS if matches else F.lit(False))
+        size = F.sum(_row_bytes(rows.schema))
+        rows, measures = materialize_and_measure(rows, size_bytes=size, hot_keys=hot_keys, **aggregates)
         return cls(rows, measures.pop("size_bytes") or 0, matches, measures)
 
     @property
@@ -86,8 +88,8 @@ class Lookup:
         return min(max(partitions // 8, LEAST_SALTS), SALTS_FOR_HOT_KEYS)
 
     def _salted(self, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        fact_salts = side_salts = F.lit(self._salts_for_all_keys())
-        if self.matches:
+        fact_salts = side_salts = F.lit(1 if self.matches else self._salts_for_all_keys())
+        if self.measures["hot_keys"]:
             is_hot = F.col(self.matches) > HOT_KEY_ROWS
             hot_keys = Lookup.of(self.rows.where(is_hot).select(*keys, F.lit(True).alias("_hot")))
             facts = hot_keys.join_to(facts, keys, "left")
@@ -111,6 +113,12 @@ class GrowingLookup(Lookup):
         return 1
 
 
+class ShuffledLookup(GrowingLookup):
+    """A `Lookup` with nearly as many rows as the facts, which no broadcast would pay for. Hot keys are salted."""
+
+    share_of_limit = 0.0
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named ``keys``, null matching null; each key comes out once."""
     right_keys = {key: f"_right_{key}" for key in keys}

@@ -24,7 +24,7 @@ from tillworks.llm.prefix_filter import held_by_several_families, links_across_f
 from tillworks.llm.shingles import TensoredBanding, shingle_hashes, shingle_set
 from tillworks.llm.tasks import map_rows
 from tillworks.operators.graphs import connected_components
-from tillworks.operators.joins import GrowingLookup
+from tillworks.operators.joins import GrowingLookup, ShuffledLookup
 
 
 def near_duplicate_groups(
@@ -130,7 +130,7 @@ def _pairs_with_centres(entries: DataFrame) -> DataFrame:
     """Each ``node`` with the most central ``other`` node of each of its buckets."""
     centre = F.max(F.struct("centrality", F.col("node").alias("other"), F.col("size").alias("other_size")))
     buckets = entries.groupBy("bucket").agg(centre.alias("centre"), F.count("*").alias("members"))
-    centres = GrowingLookup.of(
+    centres = ShuffledLookup.of(
         buckets.where(F.col("members") > 1).select("bucket", "members", "centre.other", "centre.other_size"),
         matches="members",
     )

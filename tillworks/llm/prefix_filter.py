@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.corpus import stored
 from tillworks.llm.tasks import shuffle_partitions
 from tillworks.operators.graphs import both_ways
-from tillworks.operators.joins import GrowingLookup
+from tillworks.operators.joins import GrowingLookup, ShuffledLookup
 
 # How many nodes of other families a node meets on each shingle at first, and by what factor that grows.
 _FIRST_PORTION = 8
@@ -76,7 +76,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(shingle, F.lit(64)).cast("int"))
     parities = (F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(len(_BITMAP)))
     prefixes = (
-        GrowingLookup.of(shared, matches="holders")
+        ShuffledLookup.of(shared, matches="holders")
         .join_to(held, ["shingle"])
         .select(
             "*",

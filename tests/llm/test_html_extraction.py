@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 
 import pytest
 
@@ -78,6 +79,7 @@ def test_odd_rows(spark):
         ("<p>a &amp;amp; b&#233;&#x21; &lt;i&gt; \n\t c", "a &amp; bé! <i> c"),
         ("<p>un<b>bro</i>ken<p>next</b> one<br>line", "unbroken\nnext one\nline"),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- c -->seen<![weird]><p hidden>no", "seen"),
+        ("<P TITLE='a > b' data-x=y>1 < 2<svg/><!--> and <svg><title>icon</title></svg>3", "1 < 2 and 3"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", "a\nb\nc"),
         ("<header>site</header><article><header><h1>Title</h1></header><ul><li>a<li>b</ul></article>", "Title\na\nb"),
         ("<div class='has-sidebar'><main><p>story<aside>side</aside><form>find</form></main></div>", "story"),
@@ -89,6 +91,13 @@ def test_single_pages(page, text):
     assert texts_of(page) == [text]
 
 
+@pytest.mark.parametrize("unit", ["<", "<a ", "&", "<!--", '<a href="', "<script ", "<script>", "</b>", "<li>", "9"])
+def test_broken_markup_takes_linear_time(unit):
+    start = time.process_time()
+    assert texts_of("<p>Before.</p>&#" + unit * 50_000)[0].startswith("Before.")
+    assert time.process_time() - start < 10
+
+
 def test_copies_and_lines_that_authors_repeat_are_not_template():
     copies = [f"<nav>{number}</nav><article><h1>Same</h1><p>Story.</article>" for number in range(9)]
     assert texts_of(*copies) == ["Same\nStory."] * 9

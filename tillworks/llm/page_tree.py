@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -40,6 +40,18 @@ _FURNITURE_WORDS = frozenset(
     "header masthead menu nav navbar navigation newsletter notice pagination popup promo related replies share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+# A comment, a tag or a declaration. As in the standard, one that is left open runs to the end of the page,
+# so no search ever has to go back.
+_MARKUP = re.compile(
+    r"""<(?:!(?=--).*?(?:-->|\Z)
+          |(?P<ends>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?
+          |[!?/][^>]*>?)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+# Elements whose content is not markup, with where it ends.
+_RAW_TEXT = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Like browsers, the tree stops nesting at some depth. Deeper text goes to the deepest node.
@@ -72,37 +84,46 @@ class _Open(NamedTuple):
 
 
 def parse_page(html: str) -> Node:
-    """Parse any text as HTML. Missing end tags are implied and stray ones ignored."""
-    builder = _TreeBuilder()
-    # The standard reads a marked section as a comment, while the parser may refuse it.
-    builder.feed(html.replace("<![", "<!-["))
-    builder.close()
+    """Parse any text as HTML, in linear time. Missing end tags are implied and stray ones ignored."""
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        is_empty = tag in _UNSEEN and markup["attributes"].endswith("/")
+        if markup["ends"]:
+            builder.end(tag)
+        elif tag in _RAW_TEXT and not is_empty:
+            position = _RAW_TEXT[tag].search(html, position).start()
+        elif tag and not is_empty:
+            builder.start(tag, markup["attributes"])
+    builder.add_text(html[position:])
+    builder.end_block()
     return builder.root
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Node("body", PLAIN, [])
         self._open, self._open_tags = [_Open("", self.root)], Counter()
         self._pieces, self._linked_length = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attribute_text: str) -> None:
         if tag in _TRANSPARENT:
             return
         if tag in _VOID:
             if tag in ("br", "hr") and not self._open[-1].unseen:
-                self._end_block()
+                self.end_block()
             return
         self._imply_ends(tag)
-        attributes, outer = {name: value or "" for name, value in attrs}, self._open[-1]
+        attributes = {name.lower(): value.strip("\"' ") for name, value in _ATTRIBUTE.findall(attribute_text)}
+        outer = self._open[-1]
         role = _role(tag, attributes, outer.in_article)
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         inline_furniture = tag not in _BLOCKS and role == FURNITURE
         unseen = outer.unseen or tag in _UNSEEN or hidden or inline_furniture
         node, depth = outer.node, outer.depth
         if tag in _BLOCKS and not unseen:
-            self._end_block()
+            self.end_block()
             if depth < _MAX_DEPTH:
                 words = _NAME_WORD.findall((attributes.get("class") or attributes.get("id", "")).partition(" ")[0])
                 node, depth = Node(".".join([tag, *words]), role, []), depth + 1
@@ -111,34 +132,30 @@ class _TreeBuilder(HTMLParser):
         self._open.append(_Open(tag, node, depth, unseen, in_link, outer.in_article or role in (ARTICLE, MAIN)))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if not self._open_tags[tag]:
             return
         if tag not in _BLOCKS and tag not in _UNSEEN and not self._nearest({tag}, _BLOCKS):
             return
         while True:
             if self._open[-1].tag in _BLOCKS and not self._open[-1].unseen:
-                self._end_block()
+                self.end_block()
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
             if closed == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._pieces.append(data)
+    def add_text(self, text: str) -> None:
+        if text and not self._open[-1].unseen:
+            self._pieces.append(unescape(_ENDLESS_NUMBER.sub("\ufffd", text)))
             if self._open[-1].in_link:
-                self._linked_length += len(data.strip())
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+                self._linked_length += len(self._pieces[-1].strip())
 
     def _imply_ends(self, tag: str) -> None:
         if tag in _BLOCKS and self._open_tags["p"] and self._nearest({"p"}, _UNSEEN):
-            self.handle_endtag("p")
+            self.end("p")
         if tag in _IMPLIED_ENDS and (ended := self._nearest(*_IMPLIED_ENDS[tag])):
-            self.handle_endtag(ended)
+            self.end(ended)
 
     def _nearest(self, wanted: set[str], barriers: set[str]) -> str | None:
         for element in self._open[:-_MAX_DEPTH:-1]:
@@ -148,7 +165,7 @@ class _TreeBuilder(HTMLParser):
                 break
         return None
 
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self._open[-1].node.children.append(Node(TEXT, PLAIN, [], text, 2 * self._linked_length > len(text)))
         self._pieces, self._linked_length = [], 0

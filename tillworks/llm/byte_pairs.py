@@ -2,7 +2,7 @@
 
 A word is a set of rows, one per token position. A recursive query joins them with the merge table and
 contracts each word's leftmost pair of the lowest rank until no pair is left. Decoding is an ordered
-aggregation over the vocabulary. Nothing is shuffled, and a worker contracts each distinct word once.
+aggregation over the vocabulary. Nothing is shuffled, and a worker remembers the words it has contracted.
 """
 
 from base64 import b64decode
@@ -59,8 +59,9 @@ FROM encoded JOIN vocabulary USING (token)
 GROUP BY document
 """
 
-_ROWS_PER_QUERY = 250_000
-_SLICE_BYTES = 4 * 1024 * 1024
+_ROWS_PER_QUERY = 150_000
+_SLICE_BYTES = 2 * 1024 * 1024
+_CACHE_BYTES = 24 * 1024 * 1024
 # Contracting takes time quadratic in a word's length, so longer words are contracted in segments.
 _SEGMENT_BYTES = 64
 _SEAM_TOKENS = 4
@@ -101,7 +102,7 @@ class BytePairCodec:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
+        return WordCache(self._encode_words, _CACHE_BYTES)
 
     @cached_property
     def _database(self) -> duckdb.DuckDBPyConnection:

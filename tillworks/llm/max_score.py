@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillworks.llm.tasks import ship_library
+from tillworks.llm.tasks import prepare_workers
 from tillworks.operators.ranking import top_per_group
 from tillworks.workspace import materialize_and_measure
 
@@ -56,7 +56,7 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = candidates.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     queries, asked = _numbered(_usable(queries).distinct())
     candidates, offered = _numbered(_usable(candidates))
     blocks = max(ceil(asked / block_rows), 1)

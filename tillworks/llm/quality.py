@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.corpus import doc_id, row_key, text_bytes
 from tillworks.llm.line_chain import LineModel
 from tillworks.llm.line_features import FEATURES, Lines, describe_lines
-from tillworks.llm.tasks import byte_lengths, map_rows, ship_library, slices
+from tillworks.llm.tasks import byte_lengths, map_rows, prepare_workers, release_memory, slices
 
 # Describing lines takes some tens of bytes of memory per byte of text.
 _SLICE_BYTES = 2 * 1024 * 1024
@@ -68,12 +68,13 @@ def quality_score(spark: SparkSession, model: LineModel, column: str = "text") -
     Every line of a text of any length counts. A null, empty or blank text scores 0, and equal texts
     score the same.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = slices(byte_lengths(texts), _SLICE_BYTES)
         scores = [model.quality(describe_lines(texts[part].to_pylist())) for part in parts]
+        release_memory()
         return pa.array(np.concatenate([np.zeros(0), *scores]))
 
     return score(text_bytes(column))

@@ -20,11 +20,17 @@ from tillworks.workspace import scratch_folder, unique_name
 SLICE_BYTES = 8 * 1024 * 1024
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and have Spark send them batches of ``SLICE_BYTES``.
+
+    Batches lie outside the heap, both in the JVM and in Python. A size that the session sets itself stays.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     context = spark.sparkContext
     if context in _supplied_contexts:
         return
@@ -39,6 +45,12 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators hoard it, and a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(sizes: np.ndarray, max_bytes: int) -> Iterator[slice]:
     """Cut rows of the given sizes into runs of at most ``max_bytes``; a larger row stands alone."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
@@ -57,13 +69,15 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], schema: str, max_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """``mapInArrow`` on non-empty batches whose binary columns hold at most ``max_bytes``, or one row."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     heavy = [name for name, kind in rows.dtypes if kind == "binary"]
 
     def bounded(batches: Batches) -> Batches:
         for batch in batches:
             sizes = sum((byte_lengths(batch[name]) for name in heavy), np.zeros(len(batch), np.int64))
-            yield from (batch[part] for part in slices(sizes, max_bytes))
+            for part in slices(sizes, max_bytes):
+                yield batch[part]
+                release_memory()
 
     return rows.mapInArrow(lambda batches: transform(bounded(batches)), schema)
 

@@ -76,8 +76,8 @@ def keep_marked(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     exceptions = GrowingLookup.of(
         verdicts.where(~F.col("kept") | (F.col("rows") > 1)), matches="rows", repeated=F.count_if("kept")
     )
-    judged = exceptions.join_to(docs.select(known_id, row_key(), F.struct("*").alias("row")), ["id", "row_key"], "left")
-    kept = judged.where(F.col("kept").isNull())
+    marked = exceptions.join_to(docs.select(known_id, row_key(), F.struct("*").alias("row")), ["id", "row_key"], "left")
+    kept = marked.where(F.col("kept").isNull())
     if exceptions.measures["repeated"]:
-        kept = kept.unionByName(judged.where("kept").dropDuplicates(["id", "row_key"]))
+        kept = kept.unionByName(marked.where("kept").dropDuplicates(["id", "row_key"]))
     return kept.select("row.*")

@@ -32,7 +32,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
 
     The text is the article's blocks in page order, one per line, with character references decoded and
     white space made single spaces. Html of any length and any state of repair is read whole; null or empty
-    html gives an empty text. A page that has no host, or is alone on its host, is judged by its markup.
+    html gives an empty text. A page that has no host, or is alone on its host, is read by its markup.
     Copies of a page do not make its article template. No rows give no rows.
 
     ``cohort_pages`` is the usual number of pages from which a large host's wrappers are induced.

@@ -19,7 +19,7 @@ from tillworks.llm.tasks import map_rows
 from tillworks.operators.columns import record
 from tillworks.operators.joins import GrowingLookup
 
-# Every pattern is judged as if it had this many more instances, none of them personal.
+# Every pattern is scored as if it had this many more instances, none of them personal.
 _DOUBT = 2
 # What a learned instance counts for, against its pattern's confidence. It damps drift from turn to turn.
 _DECAY = 0.9

@@ -38,7 +38,7 @@ def screen_urls(
     than half of whose pages the rules give one verdict, and those in ``seeds`` (``host``, ``verdict``).
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Null html has no links,
-    and long html is searched whole. Repeated rows are each judged and add no edges. No rows give no rows.
+    and long html is searched whole. Repeated rows each get a row and add no edges. No rows give no rows.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}")

@@ -13,7 +13,8 @@ from tests.comparing import assert_rows
 from tests.helpers import frame, physical_plan
 from tests.llm.helpers import ODD_DOCUMENTS, documents_of, read_rows
 from tillworks.llm import queries
-from tillworks.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, decode_documents, encode_documents
+from tillworks.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents
+from tillworks.llm.splitting import SPLIT_PATTERN
 from tillworks.llm.word_cache import ID_LISTS, WordCache, vocabulary_file
 
 
@@ -63,6 +64,14 @@ def test_random_texts_and_very_long_words(rank_file):
     assert found == list(map(library_encoding(content).encode_ordinary, texts))
 
 
+def test_characters_of_any_unicode_version_split_as_in_the_library(rank_file):
+    signs = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x40000, 7))]
+    texts = [" ".join(f"{sign}'s" for sign in signs[start : start + 500]) for start in range(0, len(signs), 500)]
+    content = rank_file.read_bytes()
+    found, encoding = BytePairCodec(content).encode(map(str.encode, texts)).to_pylist(), library_encoding(content)
+    assert [ord(text[0]) for text, ids in zip(texts, found) if ids != encoding.encode_ordinary(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_seams_of_long_words_under_ranks_in_any_order(seed):
     draw = random.Random(seed)

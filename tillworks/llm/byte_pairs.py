@@ -13,18 +13,15 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import doc_id, text_bytes
+from tillworks.llm.splitting import SPLIT_PATTERN, WordSplitter
 from tillworks.llm.tasks import Batches, byte_lengths, map_batches, slices
 from tillworks.llm.word_cache import ID, ID_LISTS, WordCache, id_lists, packed, read_vocabulary
 
-# The split pattern that goes with the public 50k byte-level rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Each row knows the token after it. ``best`` holds rank and position in one number, so that its minimum
 # is the leftmost pair of the lowest rank. The pair's left row goes and its right row takes the merged id.
 CONTRACT_PAIRS_SQL = """
@@ -74,11 +71,11 @@ class BytePairCodec:
         self._ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.strip().splitlines())}
         self._tokens = {rank: token for token, rank in self._ranks.items()}
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._pattern = regex.compile(pattern)
+        self._splitter = WordSplitter(pattern)
 
     def encode(self, texts: Iterable[bytes]) -> pa.LargeListArray:
         """The ids of each UTF-8 text."""
-        words = (self._pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts)
+        words = (self._splitter.split(text.decode(errors="replace")) for text in texts)
         return self._cache.encode(pa.concat_arrays([pa.array([own], pa.list_(pa.string())) for own in words]))
 
     def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:

@@ -66,6 +66,31 @@ def test_the_mix_holds_whole_rows_as_reported_and_is_not_sorted(spark):
     assert_rows(mix.documents().select("doc_id"), [(row.doc_id,) for row in again for _ in range(row.copies)])
 
 
+def test_short_documents_fill_the_gap_that_a_very_long_one_leaves(spark):
+    draw = random.Random(3)
+    short = [("word " * draw.randrange(1, 40), source) for source in "abcd" for _ in range(500)]
+    long = [("word " * 3000, source) for source in "abcd" for _ in range(10)]
+    docs = documents_of(spark, [(number, *row) for number, row in enumerate(short + long)])
+
+    def worst_miss(mix) -> float:
+        taken = Counter()
+        for row in mix.documents().collect():
+            taken[row.source] += len(words_of(row.text))
+        return max(abs(taken[row.source] / row.target - 1) for row in mix.report().collect())
+
+    plain, topped_up = (plan_mix(docs, [1], total_share=0.4, tolerance=tolerance) for tolerance in (None, 0.002))
+    assert worst_miss(topped_up) <= 0.002 < worst_miss(plain)
+    report = topped_up.report().collect()
+    assert {row.copies for row in report} == {0, 1}
+    assert_rows(topped_up.documents().select("doc_id"), [(row.doc_id,) for row in report if row.copies])
+
+
+def test_a_long_document_stays_if_the_short_ones_cannot_replace_it(spark, as_if_large):
+    rows = [(0, "word " * 1000, "a"), *((number, "word", "a") for number in range(1, 11)), (11, "word " * 1010, None)]
+    report = plan_mix(documents_of(spark, rows), [1], total_share=0.8, tolerance=0).report()
+    assert_rows(report.where("size > 1").select("doc_id", "copies"), [(0, 1), (11, 1)])
+
+
 def test_a_smaller_mix_lies_inside_a_larger_one(spark):
     docs = documents_of(spark, skewed_rows())
     small, large = (set(plan_mix(docs, {"hot": 2, None: 1}, share).documents().collect()) for share in (0.1, 0.2))

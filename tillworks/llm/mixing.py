@@ -4,16 +4,20 @@ Every document has a fixed hash. A source is read in up to ``max_repeats`` passe
 words, and a pass takes the documents whose hash lies below its threshold. Thresholds come from
 histograms of words by source and hash bucket, so documents are never sorted, and a smaller budget always
 selects a subset of a larger one.
+
+A very long document on a threshold can leave a source far from its target. Given a tolerance, such a
+document is left out, and a second threshold fills the gap with the short documents that follow it.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import doc_id, stored
+from tillworks.operators.columns import record
 from tillworks.operators.joins import Lookup
 from tillworks.operators.ranking import with_totals_before
 from tillworks.workspace import materialize, materialize_and_measure
@@ -21,13 +25,14 @@ from tillworks.workspace import materialize, materialize_and_measure
 WORD = r"[^\x20\x09-\x0D]+"
 HASH_BITS = 60
 _BITS_PER_LEVEL = 12
+_TOP_UP = "struct<after: bigint, before: bigint, longest: bigint>"
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix: the documents' ``sizes``, and the ``thresholds`` of each source."""
+    """A planned mix: the documents' ``sizes``, and the ``thresholds`` of each source with its top-up, if any."""
 
     docs: DataFrame
     sizes: DataFrame
@@ -36,7 +41,7 @@ class Mix:
 
     def report(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` words, ``copies``, ``source``."""
-        return self._with_copies(self.sizes).select(
+        return self._with_copies(self.sizes, F.col("size")).select(
             "doc_id",
             "size",
             "source_size",
@@ -49,35 +54,47 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mixed corpus: each input row, with all its columns, as often as it is taken."""
         rows = self.docs.select(_origin(), _hash(self.seed), F.struct("*").alias("row"))
-        return self._with_copies(rows).select(F.inline(F.array_repeat("row", F.col("copies"))))
+        return self._with_copies(rows, _size("row.text")).select(F.inline(F.array_repeat("row", F.col("copies"))))
 
-    def _with_copies(self, rows: DataFrame) -> DataFrame:
-        copies = F.size(F.filter("thresholds", lambda threshold: F.col("hash") < threshold))
+    def _with_copies(self, rows: DataFrame, size: Column) -> DataFrame:
+        """``size`` is evaluated only for the rows whose hash lies inside a top-up."""
+        hashed, top_up = F.col("hash"), F.col("top_up")
+        fills_gap = (hashed > top_up.after) & (hashed < top_up.before) & (size <= top_up.longest)
+        copies = F.size(F.filter("thresholds", lambda limit: hashed < limit)) + F.when(fills_gap, 1).otherwise(0)
         return self.thresholds.join_to(rows, ["origin"]).withColumn("copies", copies)
 
 
-def plan_mix(docs: DataFrame, weights: Weights, total_share: float = 1.0, max_repeats: int = 1, seed: int = 0) -> Mix:
+def plan_mix(
+    docs: DataFrame,
+    weights: Weights,
+    total_share: float = 1.0,
+    max_repeats: int = 1,
+    seed: int = 0,
+    tolerance: float | None = None,
+) -> Mix:
     """Plan a mix of ``total_share`` times the words of ``docs``, shared among their ``source`` by weight.
 
     ``weights`` maps sources to weights (0 if absent), or is a sequence that is dealt out, repeating, to
     the sources in code point order, null last. No target exceeds ``max_repeats`` times its source; the
     excess goes to the others by weight. Documents are taken whole, so a source misses its target by at
-    most half the document on its threshold, however long that is.
+    most half the document on its threshold, however long that is. A miss of more than ``tolerance`` times
+    the target is narrowed as far as shorter documents allow; a larger mix need not contain those.
 
     A null source is a source. A null or empty text has no words. The choice depends on id, text and
     ``seed`` alone: reruns agree, null ids do no harm, and rows with the same id and text are taken
     together, like one long document. No rows give an empty mix.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sizes = stored(docs.select(doc_id(), _origin(), _hash(seed), size.alias("size")), "sizes")
+    sizes = stored(docs.select(doc_id(), _origin(), _hash(seed), _size("text").alias("size")), "sizes")
     sources = materialize(sizes.groupBy("origin").agg(F.sum("size").alias("source_size")))
     targets = _with_target(_with_weight(sources, weights), total_share, max_repeats)
     passes = targets.withColumn("earlier", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
     budgets = passes.withColumn("budget", F.col("target") - F.col("earlier") * F.col("source_size"))
-    thresholds = (
-        hash_thresholds(sizes, budgets)
-        .groupBy("origin", "source_size", "target")
-        .agg(F.collect_list("threshold").alias("thresholds"))
+    cuts = hash_thresholds(sizes, budgets).withColumn("top_up", F.lit(None).cast(_TOP_UP))
+    if tolerance is not None:
+        cuts = _topped_up(sizes, cuts, tolerance)
+    # Of a source's passes, all but one are full or empty.
+    thresholds = cuts.groupBy("origin", "source_size", "target").agg(
+        F.collect_list("threshold").alias("thresholds"), F.max("top_up").alias("top_up")
     )
     return Mix(docs, sizes, Lookup.of(thresholds), seed)
 
@@ -87,11 +104,13 @@ def hash_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
 
     ``sizes`` has ``origin``, ``hash`` and ``size``; ``budgets`` also has ``source_size``. Each level sums
     words by the next bits of the hash, but only inside the buckets where a budget ran out, until such a
-    bucket holds a single hash.
+    bucket holds a single hash. That hash is added as ``boundary``, with the words ``left`` to take on reaching
+    it; both are null if all or nothing is taken. ``miss`` is the distance between budget and words taken.
     """
     budget, left, words = F.col("budget"), F.col("left"), F.col("words")
     trivial = F.when(budget <= 0, 0).when(budget >= F.col("source_size"), 1 << HASH_BITS)
-    found = [budgets.withColumn("threshold", trivial).where(trivial.isNotNull())]
+    unmet = F.greatest(budget - F.col("source_size"), -budget)
+    found = [budgets.withColumns({"threshold": trivial, "miss": unmet}).where(trivial.isNotNull())]
     searching = budgets.where(trivial.isNull()).withColumns({"parent": F.lit(0).cast("bigint"), "left": budget})
     earlier = Window.partitionBy("origin", "parent").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     for shift in range(HASH_BITS - _BITS_PER_LEVEL, -1, -_BITS_PER_LEVEL):
@@ -108,14 +127,48 @@ def hash_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
             boundaries.join_to(histogram, ["origin", "parent"])
             .withColumn("left", left - F.col("before"))
             .where((left >= 0) & (left < words))
-            .select(*budgets.columns, threshold.alias("threshold"), F.col("bucket").alias("parent"), "left"),
+            .withColumns({"threshold": threshold, "miss": F.least(left, words - left), "boundary": F.col("lowest")})
+            .select(*budgets.columns, "threshold", "miss", "boundary", "left", F.col("bucket").alias("parent")),
             unsettled=F.count_if(F.col("threshold").isNull()),
         )
-        found.append(reached.where(F.col("threshold").isNotNull()).drop("parent", "left"))
+        found.append(reached.where(F.col("threshold").isNotNull()).drop("parent"))
         if not seen["unsettled"]:
             break
-        searching = reached.where(F.col("threshold").isNull()).drop("threshold")
-    return reduce(DataFrame.unionByName, found)
+        searching = reached.where(F.col("threshold").isNull()).drop("threshold", "miss", "boundary")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
+
+
+def _topped_up(sizes: DataFrame, cuts: DataFrame, tolerance: float) -> DataFrame:
+    """Give a ``top_up`` to the cuts that miss by too much, for as long as that brings them closer.
+
+    A try uses only documents no longer than the miss so far, so it halves the miss if there are enough of them.
+    """
+    miss, boundary = F.col("miss"), F.col("boundary")
+    too_far = F.col("improving") & (miss >= 1) & (miss > tolerance * F.col("target"))
+    better = too_far & (F.col("tried.miss") < miss)
+    cuts = cuts.withColumn("improving", boundary.isNotNull())
+    while True:
+        cuts, seen = materialize_and_measure(cuts, too_far=F.count_if(too_far))
+        if not seen["too_far"]:
+            return cuts
+        gaps = Lookup.of(cuts.where(too_far).select("origin", "boundary", "left", F.floor(miss).alias("longest")))
+        is_short = (F.col("hash") > boundary) & (F.col("size") <= F.col("longest"))
+        short = gaps.join_to(sizes, ["origin"], where=is_short)
+        budgets = short.groupBy("origin", "longest", F.col("left").alias("budget"))
+        budgets = materialize(budgets.agg(F.sum("size").alias("source_size")))
+        tried = hash_thresholds(short.select(*sizes.columns), budgets).select("origin", F.struct("*").alias("tried"))
+        top_up = record(after=boundary, before=F.col("tried.threshold"), longest=F.col("tried.longest"))
+        changes = {"threshold": boundary, "top_up": top_up, "miss": F.col("tried.miss")}
+        cuts = (
+            cuts.join(tried, "origin", "left")
+            .withColumn("improving", better)
+            .withColumns({name: F.when(better, new).otherwise(F.col(name)) for name, new in changes.items()})
+            .drop("tried")
+        )
+
+
+def _size(text: str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
 def _origin() -> Column:

@@ -49,7 +49,7 @@ def quality_model(corpus: Corpus) -> LineModel:
 
 def training_mix(docs: DataFrame) -> Mix:
     """One and a half times the words, with sources weighing 3, 1 and 2 in turn, and no document more than twice."""
-    return plan_mix(docs, weights=(3, 1, 2), total_share=1.5, max_repeats=2)
+    return plan_mix(docs, weights=(3, 1, 2), total_share=1.5, max_repeats=2, tolerance=0.01)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,11 @@ def propagate(
 
     Every seed starts with a mass of 1, so scores do not shrink as the graph grows. In each step a host
     keeps ``1 - damping`` of what has just arrived and shares the rest among its edges; without edges the
-    rest is lost. It ends after ``steps`` steps, or when no host has more than ``tolerance`` to share.
+    rest is lost. It ends after ``steps`` steps, or when no host has more than ``tolerance`` to share. What is
+    then still to be shared stays where it is, as in power iteration, so ending loses no mass.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and less than 1")
     source, target = F.col("source"), F.col("target")
     both_ways = F.array(
         record(verdict=F.lit(ALLOW), host=source, receiver=target),
@@ -100,7 +103,9 @@ def propagate(
         # Rounding keeps the order of summation from deciding a tie.
         return F.round((1 - damping) * F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0)), 12)
 
-    arrived = reduce(DataFrame.unionByName, (wave.rows for wave in waves))
+    kept_whole = F.when(F.col("degree") > 0, F.col("mass") / (1 - damping)).otherwise(F.col("mass"))
+    last = waves.pop().rows.withColumn("mass", kept_whole)
+    arrived = reduce(DataFrame.unionByName, (wave.rows for wave in waves), last)
     return arrived.groupBy("host").agg(score(ALLOW).alias("trust"), score(BLOCK).alias("distrust"))
 
 

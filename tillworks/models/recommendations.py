@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.grouping import reduce_by_key, spread_by_key
 from tillworks.operators.joins import Lookup
 from tillworks.operators.products import ProductIds
 from tillworks.operators.purchases import with_buyer
@@ -23,16 +24,18 @@ def recommend(history: DataFrame, catalog: DataFrame, limit: int = 5) -> DataFra
     be among the first few not yet bought on the shop's shelf or on one the buyer has bought from.
     """
     ids = ProductIds(catalog)
+    sales = ids.encode(with_buyer(history).select("ip_address", "product_name"))
     bought, size = materialize_and_measure(
-        ids.encode(with_buyer(history).select("ip_address", "product_name")).distinct(), pairs=F.count("*")
+        reduce_by_key(sales, sales.columns, lambda rows: rows.distinct()), pairs=F.count("*")
     )
     shelves = Lookup.of(_shelves(bought, ids, max(size["pairs"], 1)))
 
     # All later steps are per buyer, who has at most two rows for each catalog product.
+    by_buyer = spread_by_key(bought, ["ip_address"], 2 * size["pairs"])
     taken = F.size("taken")
     first_free = F.slice(F.array_except(F.sequence(F.lit(1), taken + limit), "taken"), 1, limit)
     candidates = (
-        shelves.join_to(bought.repartition("ip_address"), ["product"])
+        shelves.join_to(by_buyer, ["product"])
         .groupBy("ip_address", "shelf")
         .agg(F.collect_list("position").alias("taken"))
         .withColumns({"bought_here": taken, "bought": F.max(taken).over(Window.partitionBy("ip_address"))})

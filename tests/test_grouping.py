@@ -8,6 +8,7 @@ from tests.comparing import assert_rows
 from tests.helpers import catalog_of, purchase, purchases_of, results_of, settings
 from tillworks.models.recommendations import recommend
 from tillworks.operators import grouping
+from tillworks.operators.sessions import address_sessions
 
 TASK_ROWS = 100
 BUYERS = [f"10.0.{number // 250}.{number % 250}" for number in range(1500)]
@@ -37,3 +38,13 @@ def test_recommendations_are_made_for_few_buyers_per_task(spark):
     offers = recommend(history, catalog_of(spark, {"Kettle": "HOME", "Lamp": "HOME"}))
     assert_rows(offers.drop("score"), [(GATEWAY, 1, "Kettle"), *((ip, 1, "Lamp") for ip in BUYERS)])
     assert largest_task(offers) <= TASK_ROWS
+
+
+def test_sessions_are_found_for_few_buyers_per_task(spark):
+    times = ["2024-03-01 12:00:00+0000", "2024-03-01 13:30:00+0100", "2024-03-01 13:00:01+0000"]
+    busy = [purchase(time=time, category=category, ip=GATEWAY) for time, category in zip(times, ["A", "B", None])]
+    sessions = address_sessions(purchases_of(spark, [purchase(ip=ip) for ip in [*BUYERS, "", None]] + busy * 300))
+    noon = 1_709_294_400
+    of_gateway = [(GATEWAY, noon, noon + 1800, 600, 6000.0, 2), (GATEWAY, noon + 3601, noon + 3601, 300, 3000.0, 0)]
+    assert_rows(sessions, [*of_gateway, *((ip, noon, noon, 1, 10.0, 1) for ip in BUYERS)])
+    assert largest_task(sessions) <= 2 * TASK_ROWS

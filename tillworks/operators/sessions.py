@@ -1,6 +1,6 @@
 """Shopping sessions and bursts.
 
-Purchases are first totalled per address and stretch of time, with a partial aggregate before the
+Purchases are first totalled per address and stretch of time, those of a busy address before the
 shuffle. The windows then see rows whose number depends on the calendar, and not on how much an
 address buys: a gateway with a third of all purchases has 48 half hours a day like any other.
 """
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import count_and_spend, floor_div, summed
 from tillworks.functions.times import DAY, MINUTE
+from tillworks.operators.grouping import reduce_by_key
 from tillworks.operators.purchases import with_buyer_and_time
 
 SESSION_GAP_SECONDS = 30 * MINUTE
@@ -46,8 +47,12 @@ def join_fragments(fragments: DataFrame, gap_seconds: int, *aggregates: Column)
 
 def address_sessions(purchases: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each address's sessions; a new one starts after more than ``gap_seconds`` without a purchase."""
-    fragments = session_fragments(with_buyer_and_time(purchases), gap_seconds, "category")
-    return join_fragments(fragments, gap_seconds, F.count_distinct("category").alias("category_count"))
+
+    def sessions_of(rows: DataFrame) -> DataFrame:
+        fragments = session_fragments(with_buyer_and_time(rows), gap_seconds, "category")
+        return join_fragments(fragments, gap_seconds, F.count_distinct("category").alias("category_count"))
+
+    return reduce_by_key(purchases, ["ip_address"], sessions_of)
 
 
 def purchase_bursts(purchases: DataFrame, span_seconds: int = MINUTE, least_purchases: int = 5) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows
 from tests.helpers import catalog_of, purchase, purchases_of, results_of, settings
 from tillworks.models.recommendations import recommend
-from tillworks.operators import grouping
+from tillworks.operators import grouping, purchases
 from tillworks.operators.sessions import address_sessions
 
 TASK_ROWS = 100
@@ -48,3 +48,12 @@ def test_sessions_are_found_for_few_buyers_per_task(spark):
     of_gateway = [(GATEWAY, noon, noon + 1800, 600, 6000.0, 2), (GATEWAY, noon + 3601, noon + 3601, 300, 3000.0, 0)]
     assert_rows(sessions, [*of_gateway, *((ip, noon, noon, 1, 10.0, 1) for ip in BUYERS)])
     assert largest_task(sessions) <= 2 * TASK_ROWS
+
+
+def test_deduplication_holds_few_purchases_per_task(spark):
+    singles = [purchase(ip=ip) for ip in BUYERS]
+    resent = [purchase(None, ip=GATEWAY, dt="2024-02-28"), purchase(None, ip=GATEWAY)]
+    free = [purchase(price=0.0), purchase(price=-0.0)]
+    unique = purchases.deduplicate(purchases_of(spark, singles + resent * 500 + free))
+    assert_rows(unique, [(*resent[0], 1000), (*free[0], 2), *((*row, 1) for row in singles)])
+    assert largest_task(unique) <= 2 * TASK_ROWS

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import epoch_seconds, offset_minutes, utc_text
 from tillworks.operators.feed import with_purchase_seconds
+from tillworks.operators.grouping import reduce_by_key
 from tillworks.operators.joins import Lookup
 from tillworks.schemas import LINE_FIELDS, PURCHASE_COLUMNS
 
+# Copies of a purchase agree in these bit for bit, whereas a price of 0.0 also equals -0.0.
+_TEXT_FIELDS = tuple(name for name in LINE_FIELDS if name != "price")
+
 
 def with_buyer(purchases: DataFrame) -> DataFrame:
     """The purchases that have a buyer: any ``ip_address`` text that is neither null nor empty."""
@@ -35,7 +39,8 @@ def deduplicate(purchases: DataFrame) -> DataFrame:
     """One row per distinct purchase, under its earliest day, with the number of its ``copies``."""
     # The least of dates fits a hash aggregate, where the least of texts would need a sort.
     earliest = F.min(F.col("dt").cast("date")).cast("string")
-    return purchases.groupBy(*LINE_FIELDS).agg(earliest.alias("dt"), F.count("*").alias("copies"))
+    totals = [earliest.alias("dt"), F.count("*").alias("copies")]
+    return reduce_by_key(purchases, _TEXT_FIELDS, lambda rows: rows.groupBy(*LINE_FIELDS).agg(*totals))
 
 
 def absent_from(candidates: DataFrame, purchases: DataFrame) -> DataFrame:

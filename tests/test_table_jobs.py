@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tests.helpers import data_files, frame, purchase, purchases_of, stop_after_renames
+from tests.helpers import data_files, frame, physical_plan, purchase, purchases_of, results_of, stop_after_renames
 from tillworks.functions.lines import purchase_as_line
 from tillworks.jobs import deliveries, loading, upkeep
 from tillworks.schemas import GEO_LOCATIONS, LINE_FIELDS, PURCHASE_LINES, PURCHASES
+from tillworks.sources import tables as stored_tables
 from tillworks.sources.dataset import Dataset
 from tillworks.sources.day_folders import DayFolders
 from tillworks.sources.tables import DayTable, Table, store
@@ -198,6 +199,34 @@ def test_migration_can_be_repeated_and_notices_differing_counts(spark, tmp_path)
         loading.migrate_day_folders(folders, table)
 
 
+def dumped_folders(spark, location, rows) -> DayFolders:
+    folders = DayFolders(spark, location, roll_bytes=1000)
+    folders.append(purchases_of(spark, rows).withColumn("line", purchase_as_line()), day=F.col("dt"))
+    return folders
+
+
+def test_migration_turns_large_days_into_few_files_without_a_shuffle(spark, tmp_path, monkeypatch):
+    parsed = results_of(monkeypatch, loading, "parse_lines")
+    shuffled = results_of(monkeypatch, stored_tables, "spread_by_day")
+    rows = [FIRST, SECOND, THIRD] * 150
+    table = DayTable(spark, tmp_path / "new", loading.MIGRATED_PURCHASES)
+    loading.migrate_day_folders(dumped_folders(spark, tmp_path / "old", rows), table)
+    assert_rows(table.read(), [(*row, row[-1].replace("-", "/")) for row in rows])
+    assert not shuffled and "Exchange" not in physical_plan(parsed[0])
+    assert 3 <= parsed[0].rdd.getNumPartitions() == len(data_files(tmp_path / "new")) <= 6
+
+
+def test_migration_of_large_and_small_days_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loading, "_DAYS_PER_CHANGE", 2)
+    rows = ROWS + [FIRST, THIRD] * 50
+    folders, table = dumped_folders(spark, tmp_path / "old", rows), DayTable(spark, tmp_path / "new", PURCHASES)
+    with stop_after_renames(4):
+        loading.migrate_day_folders(folders, table)
+    assert table.days() == ["2024-01-01", "2024-03-01"]
+    loading.migrate_day_folders(folders, table)
+    assert_rows(table.read(), rows)
+
+
 def test_validation_stores_good_lines_bad_lines_and_a_summary(spark, odd_dir, tmp_path):
     good = "Kettle,20,2024-03-09 12:00:00+0000,HOME,::1"
     lines = feed_of(spark, [good, good.replace("20,", "x,").replace("HOME", "home"), ""])

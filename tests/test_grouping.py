@@ -57,3 +57,16 @@ def test_deduplication_holds_few_purchases_per_task(spark):
     unique = purchases.deduplicate(purchases_of(spark, singles + resent * 500 + free))
     assert_rows(unique, [(*resent[0], 1000), (*free[0], 2), *((*row, 1) for row in singles)])
     assert largest_task(unique) <= 2 * TASK_ROWS
+
+
+def test_the_inventory_holds_few_distinct_rows_per_task(spark, monkeypatch):
+    distinct = results_of(monkeypatch, purchases, "with_purchase_seconds")
+    rows = [purchase(ip=ip) for ip in BUYERS] + [purchase(time=None, dt="2024-03-03")] * 1000
+    noon = 1_709_294_400
+    days = [
+        ("2024-03-01", 1500, 1500, 0, 0, noon, noon),
+        ("2024-03-02", 0, 0, 0, 0, None, None),
+        ("2024-03-03", 1000, 1, 1000, 1000, None, None),
+    ]
+    assert_rows(purchases.daily_inventory(purchases_of(spark, rows)), days)
+    assert largest_task(distinct[0]) <= 2 * TASK_ROWS

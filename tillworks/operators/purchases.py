@@ -76,9 +76,12 @@ def daily_inventory(purchases: DataFrame) -> DataFrame:
         "incomplete_rows": F.sum(F.when(has_null, copies)),
         "bad_time_rows": F.sum(F.when(seconds.isNull(), copies)),
     }
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PURCHASE_COLUMNS).agg(F.count("*").alias("copies"))
+
     days = (
-        purchases.groupBy(*PURCHASE_COLUMNS)
-        .agg(F.count("*").alias("copies"))
+        reduce_by_key(purchases, [*_TEXT_FIELDS, "dt"], count_copies)
         .transform(with_purchase_seconds)
         .groupBy("dt")
         .agg(

@@ -6,9 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tests.helpers import data_files, frame, physical_plan, purchase, purchases_of, results_of, stop_after_renames
+from tests.helpers import (
+    data_files,
+    frame,
+    physical_plan,
+    purchase,
+    purchases_of,
+    results_of,
+    settings,
+    stop_after_renames,
+)
 from tillworks.functions.lines import purchase_as_line
 from tillworks.jobs import deliveries, loading, upkeep
+from tillworks.operators import joins
+from tillworks.operators.purchases import absent_from
 from tillworks.schemas import GEO_LOCATIONS, LINE_FIELDS, PURCHASE_LINES, PURCHASES
 from tillworks.sources import tables as stored_tables
 from tillworks.sources.dataset import Dataset
@@ -27,6 +38,11 @@ def table(spark, tmp_path) -> DayTable:
     return stored
 
 
+@pytest.fixture
+def rejected(spark, tmp_path) -> Table:
+    return Table(spark, tmp_path / "quarantine", loading.REJECTED_LINES)
+
+
 def as_line(row) -> str:
     return ",".join("" if value is None else str(value) for value in row[:5])
 
@@ -106,6 +122,43 @@ def test_merging_inserts_absent_rows_once(spark, table, tmp_path):
     assert [path[:13] for path in data_files(tmp_path / "purchases").keys() ^ before] == ["dt=2024-03-03"]
 
 
+def test_merging_broadcasts_no_hash_for_a_day_that_the_table_lacks(spark, table, rejected, monkeypatch):
+    lookups = results_of(monkeypatch, joins, "materialize_and_measure")
+    new = [purchase(price=float(price), time="2024-03-09 12:00:00+0000") for price in range(5)]
+    loading.merge_feed(table, feed_of(spark, map(as_line, [FIRST, *new, *new])), rejected)
+    assert_rows(table.read(), [*ROWS, *new])
+    assert sum(hashes.count() for hashes, _ in lookups) == 1
+
+
+@pytest.mark.parametrize("count, is_broadcast", [(10, True), (40, False)])
+def test_hashes_of_candidates_may_take_a_quarter_of_the_broadcast_limit(spark, table, count, is_broadcast):
+    new = [purchase(f"Lamp {number}") for number in range(1, count)]
+    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: "1000"}):
+        absent = absent_from(purchases_of(spark, [FIRST, *new]), table.read())
+    assert ("BroadcastHashJoin" in physical_plan(absent)) == is_broadcast
+    assert_rows(absent, new)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1000000"])
+def test_merging_compares_nulls_empty_texts_and_zeros_by_value(spark, table, rejected, broadcast_limit):
+    # These odd rows are made up for the test.
+    stored = [purchase(price=None), purchase(price=-0.0), purchase(None), purchase(category="")]
+    known = [purchase(price=None), purchase(price=0.0), purchase(category="")]
+    new = [purchase(""), purchase("Kettle "), purchase("", None, "2024-03-09", "", "")]
+    table.append(purchases_of(spark, stored))
+    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        loading.merge_feed(table, feed_of(spark, map(as_line, [*known, *new] * 2)), rejected)
+    assert_rows(table.read(), [*ROWS, *stored, *new])
+
+
+@pytest.mark.parametrize("lines", [[], [None, "", "undated", "2024-03-01"]])
+def test_merging_a_feed_without_purchases_changes_no_file(spark, table, rejected, tmp_path, lines):
+    before = data_files(tmp_path / "purchases")
+    loading.merge_feed(table, feed_of(spark, lines), rejected)
+    assert data_files(tmp_path / "purchases") == before
+    assert_rows(rejected.read().select("line"), [(line,) for line in lines])
+
+
 @pytest.mark.parametrize("renames", range(5))
 def test_refiling_survives_a_stop_at_every_step(table, tmp_path, renames):
     untouched = data_files(tmp_path / "purchases/dt=2024-03-01")

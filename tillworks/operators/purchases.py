@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import epoch_seconds, offset_minutes, utc_text
 from tillworks.operators.feed import with_purchase_seconds
 from tillworks.operators.grouping import reduce_by_key
-from tillworks.operators.joins import Lookup
+from tillworks.operators.joins import GrowingLookup, Lookup
 from tillworks.schemas import LINE_FIELDS, PURCHASE_COLUMNS
 
 # Copies of a purchase agree in these bit for bit, whereas a price of 0.0 also equals -0.0.
@@ -43,17 +43,19 @@ def deduplicate(purchases: DataFrame) -> DataFrame:
     return reduce_by_key(purchases, _TEXT_FIELDS, lambda rows: rows.groupBy(*LINE_FIELDS).agg(*totals))
 
 
-def absent_from(candidates: DataFrame, purchases: DataFrame) -> DataFrame:
+def absent_from(candidates: DataFrame, purchases: DataFrame, stored_days: set[str] | None = None) -> DataFrame:
     """The distinct candidates that no purchase equals, null being equal to null.
 
     A grouping of both sides takes the place of an anti join, because it merges the copies of a row
     before the shuffle. If the candidates' hashes fit in memory, only purchases that have one of
-    them are shuffled at all.
+    them are shuffled at all. If all purchases are known to lie in ``stored_days``, the candidates of
+    other days need no hash.
     """
     # Adding zero turns a price of -0.0 into 0.0, which it equals.
     values = [F.col(name) + 0.0 if name == "price" else F.col(name) for name in PURCHASE_COLUMNS]
     row_hash = F.xxhash64(*values).alias("row_hash")
-    hashes = Lookup.of(candidates.select(row_hash))
+    comparable = candidates if stored_days is None else candidates.where(F.col("dt").isin(stored_days))
+    hashes = GrowingLookup.of(comparable.select(row_hash))
     if hashes.fits_in_memory:
         purchases = hashes.join_to(purchases.select("*", row_hash), ["row_hash"], "semi")
     return (

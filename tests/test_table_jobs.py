@@ -1,5 +1,6 @@
 """Jobs that change stored tables: they touch only what they must, and can be repeated and resumed."""
 
+from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
@@ -139,12 +140,41 @@ def test_hashes_of_candidates_may_take_a_quarter_of_the_broadcast_limit(spark, t
     assert_rows(absent, new)
 
 
+def lamps_of(day: str) -> list[tuple]:
+    return [purchase(f"Lamp {number}", time=f"{day} 12:00:00+0000") for number in range(250)]
+
+
+def test_merging_shuffles_only_quiet_days_a_second_time(spark, table, rejected, tmp_path, monkeypatch, as_if_large):
+    busy = [*lamps_of("2024-03-01"), *lamps_of("2024-03-09")]
+    quiet = [*lamps_of("2024-03-02")[:10], *lamps_of("2024-03-10")[:10]]
+    lines = feed_of(spark, map(as_line, [*busy, *quiet, *[FIRST, busy[-1]] * 100, SECOND, quiet[0]]))
+    rebalanced, before = results_of(monkeypatch, type(lines), "hint"), data_files(tmp_path / "purchases")
+    loading.merge_feed(table, lines, rejected)
+    assert_rows(table.read(), [*ROWS, *busy, *quiet])
+    assert [rows.count() for rows in rebalanced] == [len(quiet)]
+
+    after = data_files(tmp_path / "purchases")
+    files = Counter(path[3:13] for path in after.keys() ^ before)
+    assert [files[day] for day in ("2024-03-02", "2024-03-03", "2024-03-10")] == [1, 0, 1]
+    loading.merge_feed(table, lines, rejected)
+    assert data_files(tmp_path / "purchases") == after
+
+
+def test_a_feed_spread_over_many_days_gets_one_file_per_day(spark, table, rejected, tmp_path, as_if_large):
+    new = [row for month in (4, 5) for day in range(10, 30) for row in lamps_of(f"2024-0{month}-{day}")[:5]]
+    before = data_files(tmp_path / "purchases")
+    loading.merge_feed(table, feed_of(spark, map(as_line, new)), rejected)
+    assert_rows(table.read(), [*ROWS, *new])
+    assert len(data_files(tmp_path / "purchases")) == len(before) + 40
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "1000000"])
-def test_merging_compares_nulls_empty_texts_and_zeros_by_value(spark, table, rejected, broadcast_limit):
+@pytest.mark.parametrize("busy_day", ["2024-03-01", "2024-03-09"])
+def test_merging_compares_nulls_empty_texts_and_zeros_by_value(spark, table, rejected, busy_day, broadcast_limit):
     # These odd rows are made up for the test.
     stored = [purchase(price=None), purchase(price=-0.0), purchase(None), purchase(category="")]
     known = [purchase(price=None), purchase(price=0.0), purchase(category="")]
-    new = [purchase(""), purchase("Kettle "), purchase("", None, "2024-03-09", "", "")]
+    new = [purchase(""), purchase("Kettle "), purchase("", None, "2024-03-09", "", ""), *lamps_of(busy_day)]
     table.append(purchases_of(spark, stored))
     with settings(spark, {joins.BROADCAST_LIMIT_SETTING: broadcast_limit}):
         loading.merge_feed(table, feed_of(spark, map(as_line, [*known, *new] * 2)), rejected)

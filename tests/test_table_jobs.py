@@ -1,7 +1,8 @@
 """Jobs that change stored tables: they touch only what they must, and can be repeated and resumed."""
 
 from collections import Counter
-from datetime import datetime, timezone
+from contextlib import ExitStack
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tests.helpers import (
     results_of,
     settings,
     stop_after_renames,
+    unreadable,
 )
 from tillworks.functions.lines import purchase_as_line
 from tillworks.jobs import deliveries, loading, upkeep
@@ -310,6 +312,71 @@ def test_migration_of_large_and_small_days_resumes_after_a_stop(spark, tmp_path,
     assert_rows(table.read(), rows)
 
 
+def after_each_append(monkeypatch, table: DayTable, action) -> None:
+    append = table.append
+
+    def append_and_act(*arguments, **options):
+        append(*arguments, **options)
+        action()
+
+    monkeypatch.setattr(table, "append", append_and_act)
+
+
+def test_migration_does_not_read_the_folders_again_after_converting_them(spark, tmp_path, monkeypatch):
+    rows = ROWS + [FIRST] * 50
+    folders, table = dumped_folders(spark, tmp_path / "old", rows), DayTable(spark, tmp_path / "new", PURCHASES)
+    with ExitStack() as stack:
+        after_each_append(monkeypatch, table, lambda: stack.enter_context(unreadable(tmp_path.rglob("Log*.csv"))))
+        loading.migrate_day_folders(folders, table)
+    assert_rows(table.read(), rows)
+
+
+def test_migration_counts_every_folder_of_a_long_history_exactly(spark, tmp_path, monkeypatch, as_if_large):
+    counted = results_of(monkeypatch, loading, "_convert_and_count")
+    counts = {date(2024, 1, 1) + timedelta(count): count for count in range(1, loading._DAYS_PER_CHANGE + 2)}
+    rows = [purchase(dt=day.isoformat()) for day, count in counts.items() for _ in range(count)]
+    folders, table = dumped_folders(spark, tmp_path / "old", rows), DayTable(spark, tmp_path / "new", PURCHASES)
+    loading.migrate_day_folders(folders, table)
+    assert counted[0] | counted[1] == {f"{day:%Y/%m/%d}": count for day, count in counts.items()}
+
+
+def test_migration_notices_rows_that_do_not_reach_the_table(spark, tmp_path, monkeypatch):
+    rows = [*ROWS, purchase(price=None)]
+    folders, table = dumped_folders(spark, tmp_path / "old", rows), DayTable(spark, tmp_path / "new", PURCHASES)
+    append = table.append
+    monkeypatch.setattr(table, "append", lambda parsed, **options: append(parsed.dropna(subset="price"), **options))
+    with pytest.raises(RuntimeError, match="on 2024-01-01, 2024-03-01$"):
+        loading.migrate_day_folders(folders, table)
+
+
+def test_migration_notices_lines_that_land_while_it_runs(spark, tmp_path, monkeypatch):
+    late = [THIRD, purchase(time="2024-03-09 12:00:00+0000")]
+    folders, table = dumped_folders(spark, tmp_path / "old", ROWS), DayTable(spark, tmp_path / "new", PURCHASES)
+    after_each_append(monkeypatch, table, lambda: dumped_folders(spark, tmp_path / "old", late))
+    with pytest.raises(RuntimeError, match="on 2024-03-03, 2024-03-09$"):
+        loading.migrate_day_folders(folders, table)
+
+
+# These odd lines are made up for the test.
+@pytest.mark.parametrize(
+    "text, rows",
+    [
+        (None, []),
+        ("", []),
+        ("\n\n", [("", None, None, None, None)] * 2),
+        ("\\N,\\N,\\N,\\N,\\N\n,,,,\n", [(None,) * 5, ("", None, "", "", "")]),
+    ],
+)
+def test_migration_takes_empty_folders_empty_lines_and_nulls(spark, tmp_path, text, rows):
+    (folder := tmp_path / "old/2024/03/01").mkdir(parents=True)
+    if text is not None:
+        (folder / "Log.csv").write_text(text)
+    table = DayTable(spark, tmp_path / "new", PURCHASES)
+    for _ in range(2):
+        loading.migrate_day_folders(DayFolders(spark, tmp_path / "old"), table)
+        assert_rows(table.read(), [(*row, "2024-03-01") for row in rows])
+
+
 def test_validation_stores_good_lines_bad_lines_and_a_summary(spark, odd_dir, tmp_path):
     good = "Kettle,20,2024-03-09 12:00:00+0000,HOME,::1"
     lines = feed_of(spark, [good, good.replace("20,", "x,").replace("HOME", "home"), ""])

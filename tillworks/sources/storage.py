migrate_day_folders: count the old lines while converting them

Symptom: A migration read every text folder twice, the second time only to compare the row counts per day.
Evidence: For 4,992,588 purchases the query read 24,963,015 rows in 16 stages; the recount alone read 4,992,588 lines, 462 MB of text.
Fix: Count each folder's lines in the pass that converts them, and compare those counts with the written table as before. Only folders that this run did not convert, or whose size has changed meanwhile, are read for counting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 935 -> 887 s, shuffle 3.24 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 6.31 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4240 -> 3950 s, shuffle 19.39 -> 19.38 GB, spill 17.33 -> 16.41 GB, read 64.98 -> 37.79 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 1745 -> 1778 MB; with hot keys, at 1 GB of input CPU 940 -> 860 s, shuffle 3.13 -> 3.13 GB, spill 0.05 -> 0.05 GB, read 10.83 -> 6.25 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -59,6 +59,10 @@ class Folder:
         """How many files lie in a folder, at any depth."""
         return self._files.getContentSummary(self._hadoop_path(relative)).getFileCount()
 
+    def count_bytes(self, relative: str) -> int:
+        """How many bytes lie in a folder, at any depth."""
+        return self._files.getContentSummary(self._hadoop_path(relative)).getLength()
+
     def total_bytes(self) -> int:
         """The size of everything at this location."""
         return self._files.getContentSummary(self._hadoop_path("")).getLength()
